@@ -35,14 +35,18 @@ def checked_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
 
 
 def day_counts(df: DataFrame, keys: Sequence[str], day: str, extra: Sequence[str] = (),
-               count_name: str = "n") -> DataFrame:
-    """One row per (keys, day, extra) with the number of input rows."""
-    return df.groupBy(*keys, day, *extra).agg(F.count(F.lit(1)).alias(count_name))
+               count_name: str = "n", weight: str | None = None) -> DataFrame:
+    """One row per (keys, day, extra) with the number of input rows.
+
+    When ``weight`` names a count column of pre-aggregated input, its sum is used.
+    """
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    return df.groupBy(*keys, day, *extra).agg(n.cast("long").alias(count_name))
 
 
 def window_pairs(orders: DataFrame, claims: DataFrame, keys: Sequence[str], order_day: str,
                  service_date: str, min_days: int | None, max_days: int | None,
-                 order_extra: Sequence[str] = ()) -> DataFrame:
+                 order_extra: Sequence[str] = (), claim_weight: str | None = None) -> DataFrame:
     """Weighted order-claim pairs of a range join, without materializing pairs.
 
     Returns one row per (order group, claim day) that pairs, plus one row per
@@ -50,9 +54,11 @@ def window_pairs(orders: DataFrame, claims: DataFrame, keys: Sequence[str], orde
     ``order_extra``, ``days`` (service date minus order day, NULL if unpaired),
     ``weight`` (number of raw pair rows, or of unpaired orders) and ``paired``.
     Summing ``weight`` counts rows exactly as the raw left join would.
+    ``claim_weight`` names a row-count column when ``claims`` is pre-aggregated.
     """
     o = day_counts(orders, keys, order_day, order_extra, "n_o")
-    c = day_counts(claims.where(F.col(service_date).isNotNull()), keys, service_date, (), "n_c")
+    c = day_counts(claims.where(F.col(service_date).isNotNull()), keys, service_date, (), "n_c",
+                   claim_weight)
     for k in keys:
         c = c.where(F.col(k).isNotNull())
     c = c.withColumnRenamed(service_date, "_sd")
