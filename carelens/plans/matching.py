@@ -317,11 +317,13 @@ def outcome_flags(w: Warehouse, orders: DataFrame, claims: DataFrame, max_days:
 
 
 def _signature_join(orders: DataFrame, flags: DataFrame) -> DataFrame:
+    """Attach each order row's outcome by a null-safe join on its signature columns."""
+    f = flags.select(*[F.col(c).alias(f"_f_{c}") for c in SIGNATURE], "outcome")
     cond = None
     for c in SIGNATURE:
-        e = orders[c].eqNullSafe(flags[c])
+        e = F.col(c).eqNullSafe(F.col(f"_f_{c}"))
         cond = e if cond is None else cond & e
-    return orders.join(flags, cond, "left").select(orders["*"], flags["outcome"])
+    return orders.join(f, cond, "left").drop(*[f"_f_{c}" for c in SIGNATURE])
 
 
 def outcome_totals(flags: DataFrame) -> DataFrame:
@@ -487,11 +489,11 @@ def order_tracking_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
         "link_key", "order_day", F.col("txn_id").alias("claim_txn_id"),
         F.col("first_date").alias("claim_service_date"))
     st = statuses(m.orders.select("link_key", "order_day").distinct().withColumn("order_number", F.lit(None)),
-                  m.claims, as_of).select("link_key", "order_day", "status")
+                  m.claims, as_of).select(F.col("link_key").alias("_sk"), F.col("order_day").alias("_sd"), "status")
     rows = (_signature_join(m.orders, flags.drop("n"))
             .join(first, ["link_key", "order_day"], "left"))
-    cond = rows["link_key"].eqNullSafe(st["link_key"]) & rows["order_day"].eqNullSafe(st["order_day"])
-    rows = rows.join(st, cond, "left").select(rows["*"], st["status"])
+    cond = F.col("link_key").eqNullSafe(F.col("_sk")) & F.col("order_day").eqNullSafe(F.col("_sd"))
+    rows = rows.join(st, cond, "left").drop("_sk", "_sd")
     report = rows.select(
         "order_number", "order_day", "facility_name", "provider_name", "claim_txn_id", "claim_service_date",
         F.datediff("claim_service_date", "order_day").cast("int").alias("days_to_claim"),
