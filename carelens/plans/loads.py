@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from carelens.config import run_id, work_dir
 from carelens.functions import rules as R
+from carelens.operators.changes import apply_changes
 from carelens.sources.snapshots import read_snapshot
 from carelens.sources.tables import Warehouse
 
@@ -44,14 +45,16 @@ def latest_order_versions(staged: DataFrame) -> DataFrame:
 
 
 def crosswalk_after_changes(patient_xwalk: DataFrame) -> DataFrame:
-    """The surviving mapping per (source patient, billing patient) after applying all versions."""
-    pick = F.struct("last_updated", "active", "match_confidence", "match_method", "source_mrn", "billing_mrn",
-                    "source_system")
-    best = patient_xwalk.groupBy("source_patient_id", "billing_patient_id").agg(F.max(pick).alias("_b"))
-    return (best.where(F.col("_b.active"))
-            .select("source_patient_id", "billing_patient_id",
-                    *[F.col(f"_b.{c}").alias(c) for c in ("source_mrn", "billing_mrn", "match_method",
-                                                          "match_confidence", "source_system", "last_updated")]))
+    """The surviving mapping per (source patient, billing patient) after applying all versions.
+
+    Later ``last_updated`` wins; ties go to the active row, then the greater
+    confidence, then the greater method. An inactive winner deletes the mapping.
+    """
+    out = apply_changes(None, patient_xwalk, ["source_patient_id", "billing_patient_id"],
+                        ["last_updated", "active", "match_confidence", "match_method"],
+                        deleted=~F.col("active"))
+    return out.select("source_patient_id", "billing_patient_id", "source_mrn", "billing_mrn", "match_method",
+                      "match_confidence", "source_system", "last_updated")
 
 
 def order_log_clean_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,10 +8,12 @@
 * :func:`order_lifecycle` and :func:`order_date_parse_audit` expose bottlenecks
   and unreadable dates.
 
-Scoring never forms pairs that cannot pass: a line either shares the order's
-code (equi-join on patient, location and code) or falls in the 180-day window
-(equi-join on patient, location and one of the window's days); only crosswalk
-rows whose confidence alone reaches the threshold join every line.
+Scoring forms only pairs that can pass, split by what the crosswalk confidence
+still requires: nothing (every line of the patient at the location), one test
+(the same code at any date, or another code on one of the window's days), or
+both tests (the same code on one of the window's days). The window is an
+equi-join on an exploded day key, so no range comparison runs inside a hot
+patient's lines.
 """
 
 from __future__ import annotations
@@ -70,20 +72,32 @@ def scored(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFram
     one = (threshold - wcode) / wc              # one of code or timing
     both = (threshold - wcode - wtime) / wc     # code and timing
     keys = ["billing_patient_id", "billing_facility_id"]
+    # confidence high enough alone: every line of the patient at the location passes
     every = links.where(conf >= F.lit(alone)).join(lines, keys, "inner")
-    rest = links.where(conf < F.lit(alone))
-    by_code = rest.where(conf >= F.lit(both)).join(
-        lines, (rest["billing_patient_id"] == lines["billing_patient_id"])
-        & (rest["billing_facility_id"] == lines["billing_facility_id"]) & (rest["code"] == lines["line_code"]),
-        "inner").select(rest["*"], lines["txn_id"], lines["line_code"], lines["service_date"])
+    # one test needed: the same code at any date, or another code inside the window
+    one_test = (conf >= F.lit(one)) & (conf < F.lit(alone))
+    mid = links.where(one_test)
+    by_code = mid.join(
+        lines, (mid["billing_patient_id"] == lines["billing_patient_id"])
+        & (mid["billing_facility_id"] == lines["billing_facility_id"]) & (mid["code"] == lines["line_code"]),
+        "inner").select(mid["*"], lines["txn_id"], lines["line_code"], lines["service_date"])
+    # inside the window: one row per candidate day, so the join key includes the service date;
+    # rows needing both tests also put the code in the key
     day0 = F.to_date("order_date")
-    by_day = (rest.where(conf >= F.lit(one))
-              .select("*", F.explode(F.sequence(day0, F.date_add(day0, WINDOW_DAYS))).alias("service_date"))
-              .join(lines, [*keys, "service_date"], "inner")
-              .where(~F.coalesce(F.col("line_code") == F.col("code"), F.lit(False))))
+
+    def window_days(df: DataFrame) -> DataFrame:
+        return df.select("*", F.explode(F.sequence(day0, F.date_add(day0, WINDOW_DAYS))).alias("service_date"))
+
+    other_code = window_days(mid).join(lines, [*keys, "service_date"], "inner").where(
+        ~F.coalesce(F.col("line_code") == F.col("code"), F.lit(False)))
+    both_tests = window_days(links.where((conf >= F.lit(both)) & (conf < F.lit(one))))
+    same_code = both_tests.join(lines.withColumn("code", F.col("line_code")), [*keys, "service_date", "code"],
+                                "inner")
     cols = ["order_id", "patient_id", "order_date", "code", "txn_id", "line_code", "service_date",
             "billing_patient_id", "match_confidence"]
-    pairs = every.select(*cols).unionByName(by_code.select(*cols)).unionByName(by_day.select(*cols))
+    pairs = every.select(*cols)
+    for part in (by_code, other_code, same_code):
+        pairs = pairs.unionByName(part.select(*cols))
     code_match = F.coalesce(F.col("line_code") == F.col("code"), F.lit(False)).cast("int")
     start = F.col("service_date").cast("timestamp_ntz")
     timing = F.coalesce((start >= F.col("order_date"))
