@@ -58,15 +58,6 @@ def run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local folders can be listed from Python."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a Hadoop path exists (works for local and shared file systems)."""
     jvm = spark.sparkContext._jvm
@@ -88,3 +79,11 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
 def state_key(*parts) -> str:
     """Stable short folder name for a job's state, derived from its inputs."""
     return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(jpath, True)

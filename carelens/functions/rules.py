@@ -6,7 +6,6 @@ stays inside Catalyst and whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -23,11 +22,6 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def day_lit(value) -> Column:
-    """Date literal of ``value`` (a date, datetime or ISO text)."""
-    return F.lit(as_date(value))
-
-
 def months_before(as_of, months: int) -> Column:
     """as_of's calendar date minus ``months`` months, as a date literal."""
     d = as_date(as_of)
@@ -86,13 +80,6 @@ def pct(numerator, denominator) -> Column:
     return F.when(d > 0, ((F.lit(20000) * n + d) / (F.lit(2) * d)).cast("long") / F.lit(100.0))
 
 
-def pct_of_decimal(numerator, denominator) -> Column:
-    """Like :func:`pct` for a numerator that may be negative or fractional."""
-    n = col(numerator).cast("decimal(38,6)")
-    d = col(denominator).cast("decimal(38,6)")
-    return F.when(d != 0, F.round(n * 100 / d, 2).cast("double"))
-
-
 def month_start(d) -> Column:
     return F.trunc(col(d), "month")
 
@@ -129,8 +116,3 @@ def code_range(prefix: str, start: int, end: int, width: int = 4) -> list[str]:
 
 def in_codes(code, codes: Iterable[str]) -> Column:
     return F.coalesce(col(code).isin(list(codes)), F.lit(False))
-
-
-def ts_lit(value: dt.datetime) -> Column:
-    """Zone-free timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")

@@ -2,9 +2,10 @@
 
 Each round sends every node's label to its neighbours and keeps the minimum
 (a join and a grouped ``min``, both partial-aggregated), until no label
-changes. Labels only decrease, so the loop always ends; each round's labels
-are checkpointed to the session's checkpoint folder, which cuts the lineage
-and lets a long loop survive lost executors.
+changes. Labels only decrease, so the loop always ends. Each round's labels
+are stored as Parquet in the shared work folder and read back, which cuts the
+lineage, computes every round once and lets a long loop survive lost
+executors; a round's folder is removed once the next round is stored.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.config import remove_own_path, run_id, work_dir
+
 
 def min_label_components(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``src``, ``dst``) with the least seed label it reaches.
@@ -19,18 +22,29 @@ def min_label_components(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     ``seeds`` has columns ``node`` and ``label`` (long); unseeded nodes start
     without a label. Returns ``node``, ``label``.
     """
-    both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint())
+    spark = edges.sparkSession
+    root = work_dir(spark, "components", run_id())
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    both = store(edges.select("src", "dst")
+                 .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                 .where(F.col("src") != F.col("dst")).distinct(), "edges")
     nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = nodes.join(seeds.select("node", "label"), "node", "left").checkpoint()
+    labels = store(nodes.join(seeds.select("node", "label"), "node", "left"), "round=0")
+    n = 0
     while True:
         sent = (both.join(labels.where(F.col("label").isNotNull()), both["src"] == labels["node"])
                 .select(both["dst"].alias("node"), labels["label"]))
-        new = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        new = store(labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label")), f"round={n + 1}")
         old = labels.select("node", F.col("label").alias("_old"))
         changed = (new.join(old, "node")
                    .where(F.col("label").isNotNull() & (F.col("_old").isNull() | (F.col("label") < F.col("_old"))))
                    .limit(1).count())
-        labels = new
+        if n > 0:
+            remove_own_path(spark, f"{root}/round={n - 1}")
+        labels, n = new, n + 1
         if changed == 0:
             return labels

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carelens.config import DEFAULT_AS_OF, as_timestamp, work_dir
 from carelens.functions import rules as R
@@ -242,12 +241,6 @@ def denial_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return denials(Warehouse(spark, source_dir).claim_txn)
 
 
-RUN_SCHEMA = T.StructType([
-    T.StructField("as_of", T.TimestampNTZType()),
-    T.StructField("unparsable_order_dates", T.LongType()),
-])
-
-
 def dme_fulfillment_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                            output_dir: str | None = None) -> DataFrame:
     """Nightly job: store the detail snapshot for ``as_of`` and return the summary read from it.

@@ -23,14 +23,12 @@ from carelens.config import DEFAULT_AS_OF, as_date, as_timestamp, work_dir
 from carelens.functions import rules as R
 from carelens.operators.joins import checked_broadcast, exists_in_window, first_in_window, window_pairs
 from carelens.plans.fulfillment import ORDER_TYPE_EQUIPMENT
-from carelens.sources.snapshots import read_snapshot, write_run, write_snapshot
+from carelens.sources.snapshots import materialize, read_snapshot, write_run, write_snapshot
 from carelens.sources.tables import Warehouse
 
 MAX_DAYS = 180
 PENDING_STATUSES = ["Pending", "Under Review", "Appealed"]
 
-ORDER_EXTRACT_COLUMNS = ["order_number", "order_day", "provider_name", "facility_state", "facility_name",
-                         "mrn", "mrn_normalized", "patient_name", "link_key", "source_system_key"]
 CLAIM_EXTRACT_COLUMNS = ["txn_id", "claim_id", "service_date", "patient_number", "mrn_normalized",
                          "facility_state", "facility_name", "procedure_code", "source_system", "link_key"]
 
@@ -455,9 +453,9 @@ def fulfillment_status(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
 
 def _outcomes(spark: SparkSession, source_dir: str, as_of) -> tuple[MatchInputs, DataFrame]:
     m = MatchInputs(spark, source_dir, as_of)
-    # Signatures are few compared with orders; checkpointing them lets the
+    # Signatures are few compared with orders; storing them once lets the
     # reports below reuse one computation and cuts the lineage.
-    flags = outcome_flags(m.w, m.orders, m.claims).checkpoint()
+    flags = materialize(outcome_flags(m.w, m.orders, m.claims), "outcome_flags")
     return m, flags
 
 

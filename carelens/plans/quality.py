@@ -28,7 +28,7 @@ from carelens.config import (DEFAULT_AS_OF, DEFAULT_REPORT_DATE, as_date, as_tim
 from carelens.functions import rules as R
 from carelens.operators.joins import checked_broadcast
 from carelens.plans import facilities, matching
-from carelens.sources.snapshots import read_snapshot, write_run, write_snapshot
+from carelens.sources.snapshots import materialize, read_snapshot, write_run, write_snapshot
 from carelens.sources.tables import Warehouse
 
 D = decimal.Decimal
@@ -329,7 +329,7 @@ def quality_alerts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
     """One row per breached data-quality threshold for this as_of."""
     m = matching.MatchInputs(spark, source_dir, as_of)
     # every check reads the same per-order first claims; compute them once
-    first = matching.first_claims(m.orders, m.claims).checkpoint()
+    first = materialize(matching.first_claims(m.orders, m.claims), "first_claims")
     rate = first.agg(F.count(F.lit(1)).alias("t"), F.coalesce(F.sum("matched"), F.lit(0)).alias("m")).select(
         R.pct("m", "t").alias("match_rate"))
     by_month = matching.order_rates(first.withColumn("order_month", R.month_start("order_day")), "order_month")

@@ -41,3 +41,17 @@ def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         r = r.schema(schema)
     return r.parquet(path)
+
+
+def materialize(df: DataFrame, label: str, root: str | None = None) -> DataFrame:
+    """Compute ``df`` once into Parquet under the shared work folder and return the stored copy.
+
+    This cuts the lineage like a checkpoint, but computes the input a single
+    time, and the stored copy survives the loss of the executors that made it.
+    """
+    from carelens.config import run_id, work_dir
+
+    spark = df.sparkSession
+    path = f"{root}/{label}" if root else work_dir(spark, "stages", run_id(), label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
