@@ -221,7 +221,8 @@ def lifecycle(staged: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     ts = F.lit(as_timestamp(as_of)).cast("timestamp_ntz")
     to_auth = whole_days(F.col("order_date"), F.col("authorization_date"))
     to_delivery = whole_days(F.col("order_date"), F.col("actual_delivery_date"))
-    open_status = F.coalesce(~F.col("order_status").isin(["Delivered", "Cancelled", "Denied"]), F.lit(True))
+    # as in SQL, a NULL status is not known to be open, so it is never overdue
+    open_status = F.coalesce(~F.col("order_status").isin(["Delivered", "Cancelled", "Denied"]), F.lit(False))
     overdue = (F.col("expected_delivery_date") < ts) & F.col("actual_delivery_date").isNull() & open_status
     return cur.groupBy("order_status", "vendor_id").agg(
         F.count(F.lit(1)).alias("orders"),

@@ -9,5 +9,5 @@ SELECT order_status, vendor_id, count(*)::BIGINT AS orders,
        quantile_cont(floor(date_diff('second', order_date, authorization_date) / 86400.0), 0.5) AS median_days_to_auth,
        quantile_cont(floor(date_diff('second', order_date, actual_delivery_date) / 86400.0), 0.5) AS median_days_to_delivery,
        count(*) FILTER (WHERE expected_delivery_date < TIMESTAMP '2026-07-01 12:00:00' AND actual_delivery_date IS NULL
-                        AND coalesce(order_status NOT IN ('Delivered', 'Cancelled', 'Denied'), true))::BIGINT AS overdue
+                        AND order_status NOT IN ('Delivered', 'Cancelled', 'Denied'))::BIGINT AS overdue
 FROM cur GROUP BY order_status, vendor_id
