@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carelens.config import run_id, work_dir
 from carelens.functions import rules as R
+from carelens.operators.joins import checked_broadcast
 from carelens.sources.snapshots import read_snapshot
 from carelens.sources.tables import Warehouse
 
@@ -57,6 +58,23 @@ def lag_profile(claim_txn: DataFrame) -> DataFrame:
         F.percentile(d, F.lit(0.95)).cast("double").alias("p95_lag_days"))
 
 
+def denial_rates(claim_txn: DataFrame, dim_procedure: DataFrame) -> DataFrame:
+    """Lines, denied lines and denial rate per procedure code and service month."""
+    proc = checked_broadcast(dim_procedure.select("procedure_key", "procedure_code"))
+    c = claim_txn.select("procedure_key", R.month_start("service_date").alias("service_month"), "line_status")
+    g = (c.join(proc, "procedure_key", "left")
+         .groupBy("procedure_code", "service_month")
+         .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("line_status") == "Denied").alias("denied_lines")))
+    return g.select("procedure_code", "service_month", "lines", "denied_lines",
+                    R.pct("denied_lines", "lines").alias("denial_rate_pct"))
+
+
+def denial_rate_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of denied lines per procedure code and service month, to spot codes needing prior authorization."""
+    w = Warehouse(spark, source_dir)
+    return denial_rates(w.claim_txn, w.dim_procedure)
+
+
 def claim_duplicate_check(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per group of duplicate postings; extra copies are written to a quarantine list."""
     claims = Warehouse(spark, source_dir).claim_txn

@@ -415,6 +415,12 @@ def match_rate_by_month(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     return order_rates(f, "order_month")
 
 
+def provider_fill_rates(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Order-level fill rate and median latency per ordering provider within each order facility."""
+    return order_rates(first_claim_match(spark, source_dir, as_of), "provider_name", "facility_state",
+                       "facility_name")
+
+
 def facilities_to_review(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, bottom_n: int = 10,
                          min_orders: int = 10) -> DataFrame:
     return review_list(match_rate_by_facility(spark, source_dir, as_of), bottom_n, min_orders)

@@ -31,3 +31,11 @@ def test_tracking_report_agrees_with_parts(spark, tmp_path):
     expected = {r.status: r.n for r in matching.fulfillment_status(spark, SF).groupBy("status").count()
                 .withColumnRenamed("count", "n").collect()}
     assert statuses == expected
+
+
+@pytest.mark.parametrize("folder", [SF, ODD])
+def test_added_reports_match_reference_sql(spark, folder):
+    from carelens.plans import billing
+    con = duck_for(folder)
+    assert_same(matching.provider_fill_rates(spark, folder), con, load("provider_fill_rates"))
+    assert_same(billing.denial_rate_by_code(spark, folder), con, load("denial_rate_by_code"))
