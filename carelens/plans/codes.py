@@ -56,7 +56,7 @@ HIGH_PRIORITY_CODES = CPAP_SUPPLY_CODES + R.code_range("A", 4604, 4608)
 MEDIUM_PRIORITY_CODES = R.code_range("A", 4611, 4620)
 
 
-def _starts_with_any(code, prefixes) -> "F.Column":
+def starts_with_any(code, prefixes) -> "F.Column":
     c = R.col(code)
     cond = None
     for p in prefixes:
@@ -217,12 +217,12 @@ def _usage(spark, source_dir, as_of, code_filter, location=False, months=12):
 
 
 def code_inventory(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    f = _starts_with_any("procedure_code", INVENTORY_PREFIXES) | R.is_core_code("procedure_code")
+    f = starts_with_any("procedure_code", INVENTORY_PREFIXES) | R.is_core_code("procedure_code")
     return inventory(_usage(spark, source_dir, as_of, f, location=True))
 
 
 def excluded_code_volume(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, min_claims: int = 10) -> DataFrame:
-    return excluded_volume(_usage(spark, source_dir, as_of, _starts_with_any("procedure_code", EXCLUDED_PREFIXES)),
+    return excluded_volume(_usage(spark, source_dir, as_of, starts_with_any("procedure_code", EXCLUDED_PREFIXES)),
                            min_claims)
 
 
@@ -241,7 +241,7 @@ def code_expansion_impact(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
 def code_priorities(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, top: int = 25) -> DataFrame:
     w = Warehouse(spark, source_dir)
     usage = code_usage(w.claim_txn, w.dim_procedure, None, None, as_of, 12,
-                       _starts_with_any("procedure_code", EXCLUDED_PREFIXES))
+                       starts_with_any("procedure_code", EXCLUDED_PREFIXES))
     return priorities(usage, top)
 
 

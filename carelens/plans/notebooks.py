@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.config import DEFAULT_AS_OF, as_timestamp, work_dir
+from carelens.functions import rules as R
 from carelens.plans import codes, facilities, matching
-from carelens.sources.snapshots import read_snapshot, run_key
+from carelens.sources.snapshots import materialize, read_snapshot, run_key
+from carelens.sources.tables import Warehouse
 
 
 def _store_all(spark: SparkSession, review: str, as_of, reports: dict[str, Callable[[], DataFrame]],
@@ -33,31 +35,47 @@ def _store_all(spark: SparkSession, review: str, as_of, reports: dict[str, Calla
 
 def match_rate_validation(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                           output_dir: str | None = None) -> DataFrame:
-    """Extracts, pair summary, timing windows and per-facility rates of the match-rate review."""
+    """Extracts, pair summary, timing windows and per-facility rates of the match-rate review.
+
+    The order extract and the day-level claims are stored once and every report
+    reads the stored copies.
+    """
     m = matching.MatchInputs(spark, source_dir, as_of)
     w = m.w
+    orders = materialize(m.orders, "orders")
+    claims = materialize(m.claims, "claim_days")
     reports = {
-        "order_extract": lambda: m.orders,
+        "order_extract": lambda: orders,
         "claim_extract": lambda: matching.claim_rows(w.claim_txn, w.dim_patient, w.dim_location,
                                                      w.dim_procedure, as_of),
-        "match_summary": lambda: matching.pair_summary(m.orders, m.claims),
-        "match_windows": lambda: matching.pair_windows(m.orders, m.claims),
-        "facility_match_rates": lambda: matching.pair_rates_by_facility(m.orders, m.claims),
-        "latency_distribution": lambda: matching.latency(matching.first_claims(m.orders, m.claims)),
+        "match_summary": lambda: matching.pair_summary(orders, claims),
+        "match_windows": lambda: matching.pair_windows(orders, claims),
+        "facility_match_rates": lambda: matching.pair_rates_by_facility(orders, claims),
+        "latency_distribution": lambda: matching.latency(matching.first_claims(orders, claims)),
     }
     return _store_all(spark, "match_rate_validation", as_of, reports, output_dir)
 
 
 def code_coverage_review(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                          output_dir: str | None = None) -> DataFrame:
-    """Inventory, excluded volume, supply grades, K codes and expansion impact of the coverage review."""
+    """Inventory, excluded volume, supply grades, K codes and expansion impact of the coverage review.
+
+    The 12-month claim usage per (code, patient, location) is stored once; each
+    report filters it to its codes.
+    """
+    w = Warehouse(spark, source_dir)
+    usage = materialize(codes.code_usage(w.claim_txn, w.dim_procedure, w.dim_patient, w.dim_location, as_of),
+                        "code_usage")
+    code = F.col("procedure_code")
+    inventory = codes.starts_with_any(code, codes.INVENTORY_PREFIXES) | R.is_core_code(code)
+    excluded = codes.starts_with_any(code, codes.EXCLUDED_PREFIXES)
     reports = {
-        "code_inventory": lambda: codes.code_inventory(spark, source_dir, as_of),
-        "excluded_code_volume": lambda: codes.excluded_code_volume(spark, source_dir, as_of),
-        "supply_code_confidence": lambda: codes.supply_code_confidence(spark, source_dir, as_of),
-        "mobility_code_breakdown": lambda: codes.mobility_code_breakdown(spark, source_dir, as_of),
-        "code_expansion_impact": lambda: codes.code_expansion_impact(spark, source_dir, as_of),
-        "code_priorities": lambda: codes.code_priorities(spark, source_dir, as_of),
+        "code_inventory": lambda: codes.inventory(usage.where(inventory)),
+        "excluded_code_volume": lambda: codes.excluded_volume(usage.where(excluded)),
+        "supply_code_confidence": lambda: codes.supply_confidence(usage.where(code.startswith("A"))),
+        "mobility_code_breakdown": lambda: codes.mobility(usage.where(code.startswith("K"))),
+        "code_expansion_impact": lambda: codes.expansion(usage),
+        "code_priorities": lambda: codes.priorities(usage.where(excluded)),
     }
     return _store_all(spark, "code_coverage_review", as_of, reports, output_dir)
 
