@@ -4,7 +4,8 @@
   patient by tiered rules (exact MRN, birth date + last name, SSN, fuzzy name
   within a birth date) and sends the rest to an exception queue.
 * :func:`patient_identity_clusters` groups records tied together by the
-  crosswalk and shared person ids, exposing merged and conflicting identities.
+  crosswalk and shared person ids, exposing merged and conflicting identities
+  (person contraction, then label propagation over the merged persons only).
 * :func:`record_linkage_weights` estimates Fellegi-Sunter agreement weights
   for the identifying fields.
 
@@ -26,7 +27,7 @@ from carelens.config import run_id, work_dir
 from carelens.functions import rules as R
 from carelens.operators.graph import min_label_components
 from carelens.operators.text import edit_candidates
-from carelens.sources.snapshots import read_snapshot
+from carelens.sources.snapshots import materialize, read_snapshot
 from carelens.sources.tables import Warehouse
 
 D = decimal.Decimal
@@ -84,25 +85,46 @@ def resolve(patient: DataFrame, dim_patient: DataFrame, max_edits: int = FUZZY_E
 
 
 def identity_graph(patient_xwalk: DataFrame, dim_patient: DataFrame) -> DataFrame:
-    """Node, cluster and cluster sizes for every record tied to another one."""
+    """Node, cluster and cluster sizes for every record tied to another one.
+
+    Records of one person are contracted to their least key (one aggregate).
+    Only where a clinical patient maps to records of several persons do those
+    persons merge; that much smaller graph of person heads goes through
+    minimum-label propagation. Every component contains a billing key, and its
+    least billing key is the least head, which becomes the cluster id.
+    """
     src_id = F.col("source_patient_id").try_cast("long")
     xw = (patient_xwalk.where(F.col("active") & src_id.isNotNull() & F.col("billing_patient_id").isNotNull())
-          .select(F.concat(F.lit("source:"), src_id.cast("string")).alias("src"),
-                  F.concat(F.lit("billing:"), F.col("billing_patient_id").cast("string")).alias("dst")))
-    persons = dim_patient.where(F.col("person_id").isNotNull()).select("person_id", "patient_key")
-    # a star to the least key of each person links all of its keys without listing pairs
-    heads = persons.groupBy("person_id").agg(F.min("patient_key").alias("_head"))
-    pe = (persons.join(heads, "person_id").where(F.col("patient_key") != F.col("_head"))
-          .select(F.concat(F.lit("billing:"), F.col("patient_key").cast("string")).alias("src"),
-                  F.concat(F.lit("billing:"), F.col("_head").cast("string")).alias("dst")))
-    edges = xw.unionByName(pe)
-    seeds = (edges.select(F.col("dst").alias("node")).unionByName(edges.select(F.col("src").alias("node")))
-             .where(F.col("node").startswith("billing:")).distinct()
-             .select("node", F.split("node", ":")[1].cast("long").alias("label")))
-    labels = min_label_components(edges, seeds)
-    parts = F.split("node", ":")
-    nodes = labels.select(parts[0].alias("node_type"), parts[1].cast("long").alias("node_id"),
-                          F.col("label").alias("cluster_id"))
+          .select(src_id.alias("source_id"), F.col("billing_patient_id").alias("patient_key")).distinct())
+    persons = dim_patient.where(F.col("person_id").isNotNull()).select("person_id", "patient_key").distinct()
+    groups = persons.groupBy("person_id").agg(F.min("patient_key").alias("head"), F.count(F.lit(1)).alias("_n"))
+    head_of = persons.join(groups, "person_id").select("patient_key", "head", "_n")
+    # billing nodes: keys in the crosswalk, and keys sharing a person with another key
+    billing = (xw.select("patient_key")
+               .unionByName(head_of.where(F.col("_n") > 1).select("patient_key")).distinct()
+               .join(head_of.select("patient_key", "head"), "patient_key", "left")
+               .select("patient_key", F.coalesce("head", "patient_key").alias("head")))
+    billing = materialize(billing, "identity_heads")
+    src_heads = xw.join(billing, "patient_key").select("source_id", "head").distinct()
+    first = src_heads.groupBy("source_id").agg(F.min("head").alias("_h0"))
+    merges = (src_heads.join(first, "source_id").where(F.col("head") != F.col("_h0"))
+              .select(F.col("_h0").cast("string").alias("src"), F.col("head").cast("string").alias("dst")))
+    merges = materialize(merges, "identity_merges")
+    heads = billing.select("head").distinct()
+    if merges.limit(1).count() > 0:
+        seeds = (merges.select(F.col("src").alias("node")).unionByName(merges.select(F.col("dst").alias("node")))
+                 .distinct().select("node", F.col("node").cast("long").alias("label")))
+        comp = min_label_components(merges, seeds, label_node=lambda label: label.cast("string"))
+        comp = comp.select(F.col("node").cast("long").alias("head"), F.col("label").alias("cluster_id"))
+        head_label = heads.join(comp, "head", "left").select(
+            "head", F.coalesce("cluster_id", "head").alias("cluster_id"))
+    else:
+        head_label = heads.select("head", F.col("head").alias("cluster_id"))
+    b_nodes = billing.join(head_label, "head").select(
+        F.lit("billing").alias("node_type"), F.col("patient_key").alias("node_id"), "cluster_id")
+    s_nodes = first.join(head_label, F.col("_h0") == F.col("head")).select(
+        F.lit("source").alias("node_type"), F.col("source_id").alias("node_id"), "cluster_id")
+    nodes = b_nodes.unionByName(s_nodes)
     sizes = nodes.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"),
                                             F.count_if(F.col("node_type") == "billing").alias("billing_keys"))
     return nodes.join(sizes, "cluster_id").select("node_type", "node_id", "cluster_id", "cluster_size",
