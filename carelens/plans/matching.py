@@ -354,7 +354,8 @@ def store_daily_metrics(spark: SparkSession, metrics: DataFrame, as_of, root: st
     """Write this run's daily rows, then replace their dates in the wide metrics table."""
     run_path = write_run(metrics, f"{root}/runs", as_timestamp(as_of))
     rows = read_snapshot(spark, run_path)
-    write_snapshot(rows, f"{root}/table", partition_by=["metric_date"])
+    # one row per day: gather each day into one task so every date folder gets one file
+    write_snapshot(rows.repartition("metric_date"), f"{root}/table", partition_by=["metric_date"])
     return rows
 
 

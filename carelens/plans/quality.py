@@ -160,7 +160,7 @@ def quality_metrics(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk:
 
 def store_metrics(spark: SparkSession, metrics: DataFrame, root: str, metric_date) -> DataFrame:
     """Replace ``metric_date``'s rows of the metrics table with ``metrics`` and read them back."""
-    write_snapshot(metrics, root, partition_by=["metric_date"])
+    write_snapshot(metrics.repartition("metric_date"), root, partition_by=["metric_date"])
     table = read_snapshot(spark, root)
     return (table.where(F.col("metric_date") == F.lit(as_date(metric_date)))
             .select("metric_date", "metric_name", "metric_value"))
