@@ -1,14 +1,19 @@
 """Incremental load of the staged order feed with Structured Streaming.
 
-New feed files are read as a stream with the declared schema. Each micro-batch
-(``foreachBatch``) splits rows into valid and invalid by the feed's rules,
-writes the invalid ones with their broken rules to a quarantine folder, upserts
-the valid ones into the current-order table (a new complete version per
-batch) and refreshes the daily quality metrics for the batch's load days.
-
-Restarts are safe: the stream checkpoint records which files were consumed,
-and a batch that is replayed rewrites the same quarantine folder and the same
-table version from the previous version, so no row is lost or counted twice.
+New feed files are read as a stream with the declared schema and checked
+against the feed's rules. Two streaming queries consume them:
+
+* ``quarantine``: appends the rows that break a rule, with the rules they
+  break, and refreshes the daily quality metrics for the batch's load days;
+* ``current``: a streaming aggregation keeps, per order, the valid row with the
+  greatest (load date, status, order date) in the state store. In update mode
+  each micro-batch emits only the orders that received rows, and that batch of
+  changes is written under its batch id, so a batch costs the size of the
+  batch, not of the table.
+
+The current-order table is the latest change per order. Restarts are safe:
+each query's checkpoint records consumed files and aggregation state, and a
+replayed batch rewrites the same folder with the same rows.
 """
 
 from __future__ import annotations
@@ -16,41 +21,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.config import state_key, work_dir
+from carelens.config import path_exists, state_key, work_dir
 from carelens.plans.quality import quality_metrics, staged_rules, store_metrics, valid_rows, with_broken_rules
 from carelens.sources.tables import SCHEMAS, Warehouse
-from carelens.streaming.versions import latest_version, read_version, write_version
 
 STAGED_COLUMNS = [f.name for f in SCHEMAS["staged_orders"].fields]
+_RANKED = ["load_date", "order_status", "order_date"]
+_OTHERS = [c for c in STAGED_COLUMNS if c not in ("order_id", *_RANKED)]
 
 
-def latest_valid_rows(rows: DataFrame) -> DataFrame:
-    """One row per order_id: greatest load_date, then order_status, then order_date."""
-    others = [c for c in STAGED_COLUMNS if c not in ("order_id", "load_date", "order_status", "order_date")]
-    best = rows.groupBy("order_id").agg(F.max(F.struct("load_date", "order_status", "order_date", *others)).alias("_b"))
-    return best.select("order_id", *[F.col(f"_b.{c}").alias(c) for c in STAGED_COLUMNS if c != "order_id"]).select(
-        *STAGED_COLUMNS)
+def _best_row() -> F.Column:
+    """Struct whose maximum is the latest version: load date, then status, then order date."""
+    return F.struct(*_RANKED, *_OTHERS)
 
 
-def make_batch_handler(spark: SparkSession, state: str, warehouse: Warehouse):
-    current_root = f"{state}/current"
+def _expand(best: DataFrame) -> DataFrame:
+    return best.select("order_id", *[F.col(f"_b.{c}").alias(c) for c in STAGED_COLUMNS if c != "order_id"]).select(
+        *STAGED_COLUMNS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = with_broken_rules(batch, staged_rules()).persist()
-        checked.where(F.size("broken_rules") > 0).write.mode("overwrite").parquet(
-            f"{state}/quarantine/batch={batch_id}")
-        valid = valid_rows(checked).select(*STAGED_COLUMNS)
-        prev = latest_version(spark, current_root, before=batch_id)
-        rows = valid if prev is None else read_version(spark, current_root, prev, SCHEMAS["staged_orders"]).unionByName(valid)
-        write_version(latest_valid_rows(rows), current_root, batch_id)
-        first_day = valid.agg(F.min(F.to_date("load_date"))).first()[0]
-        if first_day is not None:
-            m = quality_metrics(valid, warehouse.patient_xwalk, warehouse.facility_xwalk, warehouse.code_ref,
-                                first_day)
-            store_metrics(spark, m, f"{state}/quality_metrics", first_day)
-        checked.unpersist()
 
-    return handle
+def latest_valid_rows(rows: DataFrame) -> DataFrame:
+    """One row per order_id: greatest load_date, then order_status, then order_date (batch form)."""
+    return _expand(rows.groupBy("order_id").agg(F.max(_best_row()).alias("_b")))
 
 
 def incremental_order_load(spark: SparkSession, source_dir: str, state_dir: str | None = None,
@@ -65,13 +57,38 @@ def incremental_order_load(spark: SparkSession, source_dir: str, state_dir: str
     """
     feed = feed_dir or source_dir
     state = state_dir or work_dir(spark, "incremental_order_load", state_key(feed, pattern))
-    stream = (spark.readStream.schema(SCHEMAS["staged_orders"])
-              .option("pathGlobFilter", pattern).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(feed))
-    query = (stream.writeStream.foreachBatch(make_batch_handler(spark, state, Warehouse(spark, source_dir)))
-             .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    last = latest_version(spark, f"{state}/current")
-    if last is None:
+    w = Warehouse(spark, source_dir)
+
+    def read_feed() -> DataFrame:
+        return with_broken_rules(spark.readStream.schema(SCHEMAS["staged_orders"])
+                                 .option("pathGlobFilter", pattern).option("maxFilesPerTrigger", files_per_batch)
+                                 .parquet(feed), staged_rules())
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        batch.where(F.size("broken_rules") > 0).write.mode("overwrite").parquet(
+            f"{state}/quarantine/batch={batch_id}")
+        valid = valid_rows(batch)
+        first_day = valid.agg(F.min(F.to_date("load_date"))).first()[0]
+        if first_day is not None:
+            m = quality_metrics(valid, w.patient_xwalk, w.facility_xwalk, w.code_ref, first_day)
+            store_metrics(spark, m, f"{state}/quality_metrics", first_day)
+
+    def publish(changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{state}/changes/batch={batch_id}")
+
+    q1 = (read_feed().writeStream.foreachBatch(quarantine)
+          .option("checkpointLocation", f"{state}/checkpoint/quarantine").trigger(availableNow=True).start())
+    latest = valid_rows(read_feed()).groupBy("order_id").agg(F.max(_best_row()).alias("_b"))
+    q2 = (latest.writeStream.outputMode("update").foreachBatch(publish)
+          .option("checkpointLocation", f"{state}/checkpoint/current").trigger(availableNow=True).start())
+    q1.awaitTermination()
+    q2.awaitTermination()
+    return current_orders(spark, state)
+
+
+def current_orders(spark: SparkSession, state: str) -> DataFrame:
+    """The current-order table: the latest emitted version of every order."""
+    if not path_exists(spark, f"{state}/changes"):
         return spark.createDataFrame([], SCHEMAS["staged_orders"])
-    return read_version(spark, f"{state}/current", last, SCHEMAS["staged_orders"])
+    changes = spark.read.parquet(f"{state}/changes")
+    return _expand(changes.groupBy("order_id").agg(F.max("_b").alias("_b")))

@@ -34,6 +34,11 @@ def test_order_stream_in_many_batches_and_replay(spark, tmp_path):
     assert_same(got, duck_for(ODD), load("incremental_order_load"))
     again = orders.incremental_order_load(spark, ODD, state_dir=state, feed_dir=str(feed), pattern="*.parquet")
     assert_same(again, duck_for(ODD), load("incremental_order_load"))
+    quarantined = spark.read.parquet(f"{state}/quarantine").count()
+    from carelens.plans.quality import staged_rules, with_broken_rules
+    from pyspark.sql import functions as F
+    invalid = with_broken_rules(spark.read.parquet(f"{ODD}/staged_orders.parquet"), staged_rules())
+    assert quarantined == invalid.where(F.size("broken_rules") > 0).count()
 
 
 def test_claim_totals_stream_equals_batch(spark, tmp_path):
