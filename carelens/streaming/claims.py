@@ -20,7 +20,9 @@ from carelens.functions import rules as R
 from carelens.plans.fulfillment import claim_rollup
 from carelens.sources.snapshots import read_snapshot
 from carelens.sources.tables import SCHEMAS, Warehouse
-from carelens.streaming.versions import latest_version, read_version, write_version
+from carelens.operators.changes import apply_changes
+from carelens.streaming.versions import (complete_versions, latest_version, read_version, version_name,
+                                          write_version)
 
 LATE_DAYS = 60
 
@@ -53,21 +55,28 @@ def monthly_claim_totals_stream(spark: SparkSession, source_dir: str, state_dir:
 
 
 WATERMARK_SCHEMA = T.StructType([T.StructField("posted_through", T.TimestampNTZType())])
+ROLLUP_COLUMNS = ["patient_number", "facility_state", "facility", "latest_procedure_code", "latest_service_date"]
 
 
 def claim_incremental_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                               state_dir: str | None = None, posted_through=None) -> DataFrame:
     """Merge transactions posted since the stored watermark into the stored claim rollup.
 
-    ``posted_through`` limits the run to transactions posted up to that moment
-    (default: everything available). The rollup version is written before its
-    watermark; a run that stops in between leaves the old watermark in place,
-    so the next run recomputes the same version instead of merging twice.
+    The stored rollup is a change log: refresh ``n`` writes ``changes/v=n`` with
+    the recomputed rows of the patients its new transactions touch, plus a
+    deletion marker for touched patients that no longer have a row. The current
+    rollup is the latest change per patient number, so a refresh costs the
+    touched patients, not the whole rollup. ``posted_through`` limits a run to
+    transactions posted up to that moment (default: everything available).
+
+    The change version is written before its watermark; a run that stops in
+    between leaves the old watermark, so the next run rewrites the same version
+    instead of merging twice.
     """
     as_of = as_timestamp(as_of)
     w = Warehouse(spark, source_dir)
     state = state_dir or work_dir(spark, "claim_rollup_refresh", state_key(source_dir, as_of))
-    rollup_root, mark_root = f"{state}/rollup", f"{state}/watermark"
+    changes_root, mark_root = f"{state}/changes", f"{state}/watermark"
     last = latest_version(spark, mark_root)
     claims = w.claim_txn
     if posted_through is not None:
@@ -80,23 +89,31 @@ def claim_incremental_refresh(spark: SparkSession, source_dir: str, as_of=DEFAUL
         mark = read_version(spark, mark_root, last, WATERMARK_SCHEMA).first()[0]
         new_rows = claims.where(F.col("posted_at") > F.lit(mark).cast("timestamp_ntz"))
     new_mark = new_rows.agg(F.max("posted_at")).first()[0]
-    if last is not None and new_mark is None:
-        return read_version(spark, rollup_root, last)
-    if last is None:
-        merged = claim_rollup(claims, w.dim_patient, w.dim_location, w.dim_procedure, as_of)
-    else:
-        numbers = w.dim_patient.select("patient_key", "patient_number")
-        touched = (new_rows.select("patient_key").distinct().join(numbers, "patient_key")
-                   .select("patient_number").distinct())
-        # NULL patient numbers form one rollup group, so the touched set matches null-safely
-        t = touched.select(F.col("patient_number").alias("_t"))
-        keys = numbers.join(t, numbers["patient_number"].eqNullSafe(t["_t"]), "left_semi").select("patient_key")
-        fresh = claim_rollup(claims.join(keys, "patient_key", "left_semi"), w.dim_patient, w.dim_location,
-                             w.dim_procedure, as_of)
-        old = read_version(spark, rollup_root, last)
-        merged = old.join(t, old["patient_number"].eqNullSafe(t["_t"]), "left_anti").unionByName(fresh)
-    n = 0 if last is None else last + 1
-    write_version(merged, rollup_root, n)
-    mark_value = new_mark if new_mark is not None else mark
-    write_version(spark.createDataFrame([(mark_value,)], WATERMARK_SCHEMA), mark_root, n)
-    return read_version(spark, rollup_root, n)
+    if last is None or new_mark is not None:
+        n = 0 if last is None else last + 1
+        if last is None:
+            changes = claim_rollup(claims, w.dim_patient, w.dim_location, w.dim_procedure, as_of)
+            changes = changes.withColumn("deleted", F.lit(False))
+        else:
+            numbers = w.dim_patient.select("patient_key", "patient_number")
+            touched = (new_rows.select("patient_key").distinct().join(numbers, "patient_key")
+                       .select(F.col("patient_number").alias("_t")).distinct())
+            # NULL patient numbers form one rollup group, so the touched set matches null-safely
+            keys = numbers.join(touched, numbers["patient_number"].eqNullSafe(touched["_t"]), "left_semi")
+            fresh = claim_rollup(claims.join(keys.select("patient_key"), "patient_key", "left_semi"),
+                                 w.dim_patient, w.dim_location, w.dim_procedure, as_of)
+            gone = (touched.join(fresh, touched["_t"].eqNullSafe(fresh["patient_number"]), "left_anti")
+                    .select(F.col("_t").alias("patient_number"),
+                            *[F.lit(None).cast(t).alias(c) for c, t in
+                              (("facility_state", "string"), ("facility", "string"),
+                               ("latest_procedure_code", "string"), ("latest_service_date", "date"))]))
+            changes = (fresh.withColumn("deleted", F.lit(False))
+                       .unionByName(gone.withColumn("deleted", F.lit(True))))
+        write_version(changes.withColumn("version", F.lit(n)), changes_root, n)
+        write_version(spark.createDataFrame([(new_mark if new_mark is not None else mark,)], WATERMARK_SCHEMA),
+                      mark_root, n)
+        last = n
+    log = spark.read.parquet(*[f"{changes_root}/{version_name(v)}"
+                               for v in complete_versions(spark, changes_root) if v <= last])
+    return apply_changes(None, log, ["patient_number"], ["version"], deleted=F.col("deleted")).select(
+        *ROLLUP_COLUMNS)

@@ -63,3 +63,13 @@ def test_incremental_refresh_equals_full_recompute(spark, tmp_path):
     # a rerun with nothing new keeps the stored rollup
     again = claims.claim_incremental_refresh(spark, ODD, state_dir=state)
     assert_same(again, duck_for(ODD), load("claim_incremental_refresh"))
+
+
+def test_refresh_after_a_stop_between_writes_merges_once(spark, tmp_path):
+    state = str(tmp_path / "rollup")
+    claims.claim_incremental_refresh(spark, ODD, state_dir=state, posted_through=dt.datetime(2025, 9, 1))
+    # a later run that stopped after writing its changes but before its watermark: made-up leftover rows
+    leftover = spark.read.parquet(f"{state}/changes/v=000000000000").limit(5)
+    leftover.write.mode("overwrite").parquet(f"{state}/changes/v=000000000001")
+    out = claims.claim_incremental_refresh(spark, ODD, state_dir=state)
+    assert_same(out, duck_for(ODD), load("claim_incremental_refresh"))
