@@ -39,3 +39,12 @@ def test_added_reports_match_reference_sql(spark, folder):
     con = duck_for(folder)
     assert_same(matching.provider_fill_rates(spark, folder), con, load("provider_fill_rates"))
     assert_same(billing.denial_rate_by_code(spark, folder), con, load("denial_rate_by_code"))
+
+
+@pytest.mark.parametrize("folder", [SF, ODD])
+def test_composite_reports_match_reference_sql(spark, tmp_path, folder):
+    from carelens.plans import quality
+    con = duck_for(folder)
+    assert_same(quality.quality_alerts(spark, folder), con, load("quality_alerts"))
+    assert_same(matching.order_tracking_report(spark, folder, output_dir=str(tmp_path / "t")), con,
+                load("order_tracking_report"))
