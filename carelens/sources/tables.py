@@ -9,6 +9,7 @@ clinical system (``order_log.order_date``) stay text here and are parsed once by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -68,27 +69,31 @@ SCHEMAS: dict[str, T.StructType] = {
         ("effective_date", D), ("expiration_date", D)),
 }
 
-# Tables whose size is fixed by the business (facilities, code lists), not by
-# the volume of activity. Only these may be broadcast, and only after a row
-# count check (see carelens.operators.joins.checked_broadcast).
-REFERENCE_TABLES = frozenset({"facility", "dim_location", "dim_procedure", "code_ref", "facility_xwalk"})
-
-
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema."""
+    """Read one source table with its declared schema.
+
+    ``source_dir`` is a folder of Parquet tables, or ``catalog:<database>``
+    (``catalog:`` alone for the current database and temporary views) to read
+    tables registered in the Spark catalog; catalog tables are cast to the
+    declared schema so every job sees the same types.
+    """
+    if source_dir.startswith("catalog:"):
+        database = source_dir[len("catalog:"):]
+        df = spark.table(f"{database}.{name}" if database else name)
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
 class Warehouse:
-    """Lazy access to every source table of one extract folder.
+    """Lazy access to every source table of one extract.
 
     ``Warehouse(spark, path).claim_txn`` reads ``path/claim_txn.parquet`` with
-    its declared schema. Frames are created on first use and reused, so a job
-    that reads a table twice plans one scan node per use but one schema.
+    its declared schema (or the catalog table, for ``catalog:<database>``).
+    Frames are created on first use and reused.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carelens.operators.changes import apply_changes
+from carelens.plans import fulfillment
 from carelens.operators.joins import first_in_window, window_pairs
 from carelens.sources.views import register_reports, register_sources
 from conftest import SF
@@ -52,3 +53,10 @@ def test_views_answer_sql(spark):
     n = spark.sql("SELECT count(*) FROM fulfillment_summary WHERE dme_filled = 1").first()[0]
     m = spark.sql("SELECT count(*) FROM claim_txn").first()[0]
     assert n >= 0 and m > 0
+
+
+def test_catalog_source_gives_the_same_report(spark):
+    register_sources(spark, SF)
+    from_catalog = sorted(map(tuple, fulfillment.fulfillment_summary(spark, "catalog:").collect()), key=repr)
+    from_files = sorted(map(tuple, fulfillment.fulfillment_summary(spark, SF).collect()), key=repr)
+    assert from_catalog == from_files
