@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carelens.config import as_date
+from carelens.config import as_date, as_timestamp
 
 # Procedure code excluded from the core equipment set although it starts with L
 # (an implanted neurostimulator electrode, not equipment).
@@ -116,3 +116,12 @@ def code_range(prefix: str, start: int, end: int, width: int = 4) -> list[str]:
 
 def in_codes(code, codes: Iterable[str]) -> Column:
     return F.coalesce(col(code).isin(list(codes)), F.lit(False))
+
+
+def ts_literal(value) -> Column:
+    """Zone-free timestamp literal of a datetime, date or ISO text.
+
+    Built from text so that neither the Python process's nor the session's
+    time zone can shift it.
+    """
+    return F.lit(as_timestamp(value).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -255,6 +255,6 @@ def dme_fulfillment_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     detail_path = write_run(details(*_rollups(w, as_of)), f"{root}/details", as_of)
     bad = (w.order_log.where(F.col("order_date").isNotNull() & R.order_day("order_date").isNull())
            .agg(F.count(F.lit(1)).alias("unparsable_order_dates"))
-           .select(F.lit(as_of).cast("timestamp_ntz").alias("as_of"), "unparsable_order_dates"))
+           .select(R.ts_literal(as_of).alias("as_of"), "unparsable_order_dates"))
     write_run(bad, f"{root}/parse_counts", as_of)
     return summary(read_snapshot(spark, detail_path))

@@ -133,7 +133,7 @@ def quality_metrics(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk:
     lookup rows inflate both counts, as a left join would.
     """
     day = as_date(report_date)
-    orders = staged.where(F.col("load_date") >= F.lit(day).cast("timestamp_ntz")).select(
+    orders = staged.where(F.col("load_date") >= R.ts_literal(day)).select(
         "patient_id", "facility_id", "code")
     pk = patient_xwalk.groupBy(F.col("source_patient_id").alias("patient_id")).agg(F.count(F.lit(1)).alias("_p"))
     fk = checked_broadcast(facility_xwalk.groupBy(F.col("source_facility_id").alias("facility_id"))
@@ -218,7 +218,7 @@ def whole_days(start: Column, end: Column) -> Column:
 
 def lifecycle(staged: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     cur = latest_versions(staged)
-    ts = F.lit(as_timestamp(as_of)).cast("timestamp_ntz")
+    ts = R.ts_literal(as_of)
     to_auth = whole_days(F.col("order_date"), F.col("authorization_date"))
     to_delivery = whole_days(F.col("order_date"), F.col("actual_delivery_date"))
     # as in SQL, a NULL status is not known to be open, so it is never overdue
@@ -289,7 +289,7 @@ def duplicate_mapping_test(patient_xwalk: DataFrame, as_of=DEFAULT_AS_OF) -> Dat
     n = dup.agg(F.count(F.lit(1)).cast("int").alias("error_count"))
     return n.select(F.lit("PatientCrosswalkAccuracy").alias("test_name"),
                     F.when(F.col("error_count") > 0, "FAIL").otherwise("PASS").alias("result"),
-                    "error_count", F.lit(as_timestamp(as_of)).cast("timestamp_ntz").alias("test_date"))
+                    "error_count", R.ts_literal(as_of).alias("test_date"))
 
 
 def duplicate_crosswalk_check(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,

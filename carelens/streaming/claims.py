@@ -82,12 +82,12 @@ def claim_incremental_refresh(spark: SparkSession, source_dir: str, as_of=DEFAUL
     if posted_through is not None:
         # rows without a posting time belong to the first load
         claims = claims.where(F.col("posted_at").isNull()
-                              | (F.col("posted_at") <= F.lit(as_timestamp(posted_through)).cast("timestamp_ntz")))
+                              | (F.col("posted_at") <= R.ts_literal(posted_through)))
     if last is None:
         new_rows, mark = claims, None
     else:
         mark = read_version(spark, mark_root, last, WATERMARK_SCHEMA).first()[0]
-        new_rows = claims.where(F.col("posted_at") > F.lit(mark).cast("timestamp_ntz"))
+        new_rows = claims.where(F.col("posted_at") > R.ts_literal(mark))
     new_mark = new_rows.agg(F.max("posted_at")).first()[0]
     if last is None or new_mark is not None:
         n = 0 if last is None else last + 1
