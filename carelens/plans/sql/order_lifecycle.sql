@@ -1,8 +1,22 @@
--- Orders per status and vendor from the latest version of each order, with lifecycle days.
+-- Orders per status and vendor from the latest version of each order, with lifecycle days
+-- (versions tied on load date are ordered by status, order date, then the other columns, greatest first).
 WITH cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY load_date DESC, order_status DESC NULLS LAST,
-                                 order_date DESC NULLS LAST) AS rn
+                                 order_date DESC NULLS LAST, patient_id DESC NULLS LAST,
+                                 mrn DESC NULLS LAST,
+                                 facility_id DESC NULLS LAST,
+                                 provider_id DESC NULLS LAST,
+                                 order_type DESC NULLS LAST,
+                                 category DESC NULLS LAST,
+                                 code DESC NULLS LAST,
+                                 quantity DESC NULLS LAST,
+                                 rental_or_purchase DESC NULLS LAST,
+                                 vendor_id DESC NULLS LAST,
+                                 authorization_status DESC NULLS LAST,
+                                 authorization_date DESC NULLS LAST,
+                                 expected_delivery_date DESC NULLS LAST,
+                                 actual_delivery_date DESC NULLS LAST) AS rn
     FROM staged_orders) WHERE rn = 1
 )
 SELECT order_status, vendor_id, count(*)::BIGINT AS orders,
