@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from carelens.config import (DEFAULT_AS_OF, DEFAULT_REPORT_DATE, as_date, as_timestamp, work_dir)
 from carelens.functions import rules as R
+from carelens.operators.changes import apply_changes
 from carelens.operators.joins import checked_broadcast
 from carelens.plans import facilities, matching
 from carelens.sources.snapshots import materialize, read_snapshot, write_run, write_snapshot
@@ -206,10 +207,8 @@ def valid_rows(checked: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- lifecycle and parse audit
 def latest_versions(staged: DataFrame) -> DataFrame:
     """The latest row per order_id: greatest load_date, then status, then order date."""
-    cols = [c for c in staged.columns if c not in ("order_id", "load_date", "order_status", "order_date")]
-    best = staged.groupBy("order_id").agg(
-        F.max(F.struct("load_date", "order_status", "order_date", *cols)).alias("_b"))
-    return best.select("order_id", *[F.col(f"_b.{c}").alias(c) for c in staged.columns if c != "order_id"])
+    return apply_changes(None, staged, ["order_id"], ["load_date", "order_status", "order_date"]).select(
+        *staged.columns)
 
 
 def whole_days(start: Column, end: Column) -> Column:
