@@ -19,6 +19,7 @@ patient's lines.
 from __future__ import annotations
 
 import decimal
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -301,22 +302,38 @@ def duplicate_crosswalk_check(spark: SparkSession, source_dir: str, as_of=DEFAUL
     return result
 
 
+@dataclass(frozen=True)
+class AlertThresholds:
+    """Limits of the data-quality alerts (percent points and days)."""
+
+    match_rate_critical: float = 70.0
+    match_rate_warning: float = 80.0
+    p90_days: float = 60.0
+    facility_spread: float = 20.0
+    mapped_orders: float = 95.0
+    monthly_drop: float = -10.0
+    min_facility_orders: int = 10
+
+
 def alerts(rate: DataFrame, lat: DataFrame, by_facility: DataFrame, coverage: DataFrame, trend_rows: DataFrame,
-           min_orders: int = 10) -> DataFrame:
+           limits: AlertThresholds = AlertThresholds()) -> DataFrame:
+    t = limits
+    nothing = F.lit(None).cast("date")
     r = rate.select(F.col("match_rate").alias("v"))
-    critical = r.where(F.col("v") < 70).select(F.lit("match_rate_critical").alias("alert"),
-                                               F.lit(None).cast("date").alias("period"), "v", F.lit(70.0).alias("t"))
-    warning = r.where((F.col("v") >= 70) & (F.col("v") < 80)).select(
-        F.lit("match_rate_warning"), F.lit(None).cast("date"), "v", F.lit(80.0))
-    p90 = lat.select(F.col("p90_days").alias("v")).where(F.col("v") > 60).select(
-        F.lit("p90_latency"), F.lit(None).cast("date"), "v", F.lit(60.0))
-    spread = (by_facility.where(F.col("orders") >= min_orders)
+    critical = r.where(F.col("v") < t.match_rate_critical).select(
+        F.lit("match_rate_critical").alias("alert"), nothing.alias("period"), "v", F.lit(t.match_rate_critical))
+    warning = r.where((F.col("v") >= t.match_rate_critical) & (F.col("v") < t.match_rate_warning)).select(
+        F.lit("match_rate_warning"), nothing, "v", F.lit(t.match_rate_warning))
+    p90 = lat.select(F.col("p90_days").alias("v")).where(F.col("v") > t.p90_days).select(
+        F.lit("p90_latency"), nothing, "v", F.lit(t.p90_days))
+    spread = (by_facility.where(F.col("orders") >= t.min_facility_orders)
               .agg((F.max("match_rate_pct") - F.min("match_rate_pct")).alias("v"))
-              .where(F.col("v") > 20).select(F.lit("facility_spread"), F.lit(None).cast("date"), "v", F.lit(20.0)))
+              .where(F.col("v") > t.facility_spread)
+              .select(F.lit("facility_spread"), nothing, "v", F.lit(t.facility_spread)))
     mapped = (coverage.agg((F.sum("mapped_orders") * 100.0 / F.sum("orders")).alias("v"))
-              .where(F.col("v") < 95).select(F.lit("mapped_orders"), F.lit(None).cast("date"), "v", F.lit(95.0)))
-    drops = trend_rows.where(F.col("change_pts") <= -10).select(
-        F.lit("monthly_drop"), F.col("order_month"), F.col("change_pts"), F.lit(-10.0))
+              .where(F.col("v") < t.mapped_orders).select(F.lit("mapped_orders"), nothing, "v", F.lit(t.mapped_orders)))
+    drops = trend_rows.where(F.col("change_pts") <= t.monthly_drop).select(
+        F.lit("monthly_drop"), F.col("order_month"), F.col("change_pts"), F.lit(t.monthly_drop))
     out = None
     for part in (critical, warning, p90, spread, mapped, drops):
         part = part.toDF("alert", "period", "value", "threshold").select(
@@ -325,7 +342,8 @@ def alerts(rate: DataFrame, lat: DataFrame, by_facility: DataFrame, coverage: Da
     return out
 
 
-def quality_alerts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def quality_alerts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                   limits: AlertThresholds = AlertThresholds()) -> DataFrame:
     """One row per breached data-quality threshold for this as_of."""
     m = matching.MatchInputs(spark, source_dir, as_of)
     # every check reads the same per-order first claims; compute them once
@@ -336,7 +354,7 @@ def quality_alerts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
     w = Warehouse(spark, source_dir)
     return alerts(rate, matching.latency(first), matching.order_rates(first, "facility_state", "facility_name"),
                   facilities.xwalk_coverage(w.order_log, w.facility, w.facility_xwalk, as_of),
-                  matching.trend(by_month))
+                  matching.trend(by_month), limits)
 
 
 def order_lifecycle(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -6,7 +6,7 @@
   month; the state is one row per (month, status) and stays small.
 * :func:`claim_incremental_refresh` refreshes the stored patient claim rollup
   from transactions posted after the last run's watermark: it recomputes only
-  the patients those transactions touch and merges them into a new version.
+  the patients those transactions touch and appends their rows to a change log.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 
 from carelens.config import DEFAULT_AS_OF, as_timestamp, state_key, work_dir
 from carelens.functions import rules as R
+from carelens.operators.changes import apply_changes
 from carelens.plans.fulfillment import claim_rollup
 from carelens.sources.snapshots import read_snapshot
 from carelens.sources.tables import SCHEMAS, Warehouse
-from carelens.operators.changes import apply_changes
 from carelens.streaming.versions import (complete_versions, latest_version, read_version, version_name,
                                           write_version)
 
