@@ -88,4 +88,5 @@ def claim_duplicate_check(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def billing_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from service to posting per service month: counts by lag band, maximum and P95."""
     return lag_profile(Warehouse(spark, source_dir).claim_txn)

@@ -217,28 +217,34 @@ def _usage(spark, source_dir, as_of, code_filter, location=False, months=12):
 
 
 def code_inventory(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Core, supply, temporary and enteral codes billed in 12 months: volume, patients, facilities, dates."""
     f = starts_with_any("procedure_code", INVENTORY_PREFIXES) | R.is_core_code("procedure_code")
     return inventory(_usage(spark, source_dir, as_of, f, location=True))
 
 
 def excluded_code_volume(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, min_claims: int = 10) -> DataFrame:
+    """Excluded A, K and B codes with enough claims, their share of excluded volume and a keyword category."""
     return excluded_volume(_usage(spark, source_dir, as_of, starts_with_any("procedure_code", EXCLUDED_PREFIXES)),
                            min_claims)
 
 
 def supply_code_confidence(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """A codes graded by how surely they are equipment supplies, with totals per grade."""
     return supply_confidence(_usage(spark, source_dir, as_of, F.col("procedure_code").startswith("A")))
 
 
 def mobility_code_breakdown(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, min_claims: int = 5) -> DataFrame:
+    """K codes with enough claims, their patients and a wheelchair or mobility category."""
     return mobility(_usage(spark, source_dir, as_of, F.col("procedure_code").startswith("K")), min_claims)
 
 
 def code_expansion_impact(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Patients reached by the current core code set and by the expanded set, and the increase."""
     return expansion(_usage(spark, source_dir, as_of, None))
 
 
 def code_priorities(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, top: int = 25) -> DataFrame:
+    """The ``top`` excluded codes by 12-month volume with an inclusion priority."""
     w = Warehouse(spark, source_dir)
     usage = code_usage(w.claim_txn, w.dim_procedure, None, None, as_of, 12,
                        starts_with_any("procedure_code", EXCLUDED_PREFIXES))
@@ -246,6 +252,7 @@ def code_priorities(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, t
 
 
 def governed_code_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim lines whose code is included and in effect on the service date in the code reference."""
     w = Warehouse(spark, source_dir)
     return governed(w.claim_txn, w.dim_procedure, w.code_ref)
 

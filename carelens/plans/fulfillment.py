@@ -204,6 +204,7 @@ def _rollups(w: Warehouse, as_of):
 
 
 def patient_order_rollup(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row per order link key with the maxima of last year's equipment orders."""
     w = Warehouse(spark, source_dir)
     return order_rollup(w.order_log, w.patient, w.facility, as_of).select(
         "link_key", "facility_state", "facility_name", "provider_name", "patient_number",
@@ -212,32 +213,39 @@ def patient_order_rollup(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
 
 
 def patient_claim_rollup(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row per billing patient number with the maxima of last year's eligible core-code claims."""
     w = Warehouse(spark, source_dir)
     return claim_rollup(w.claim_txn, w.dim_patient, w.dim_location, w.dim_procedure, as_of)
 
 
 def fulfillment_details(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The fulfillment detail report: every order rollup row with its linked claim code."""
     return details(*_rollups(Warehouse(spark, source_dir), as_of))
 
 
 def fulfillment_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ordered and filled flags per state, facility, provider and patient."""
     return summary(fulfillment_details(spark, source_dir, as_of))
 
 
 def fulfillment_rates(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Filled over ordered patients with subtotals by state, facility and provider and a grand total."""
     return rates(fulfillment_summary(spark, source_dir, as_of))
 
 
 def timing_violations(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Linked rollup rows, and those whose claim service date precedes the order day."""
     return timing(*_rollups(Warehouse(spark, source_dir), as_of))
 
 
 def latest_claim_per_patient(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Code, state and facility of each patient's most recent eligible core-code claim."""
     w = Warehouse(spark, source_dir)
     return latest_claim(w.claim_txn, w.dim_patient, w.dim_location, w.dim_procedure, as_of)
 
 
 def denial_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Denied lines, claims and amounts by denial reason and category, with each group's share of lines."""
     return denials(Warehouse(spark, source_dir).claim_txn)
 
 

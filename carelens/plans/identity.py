@@ -188,10 +188,12 @@ def resolve_patient_identity(spark: SparkSession, source_dir: str, output_dir: s
 
 
 def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clinical and billing records tied together by the crosswalk and shared person ids, with cluster sizes."""
     w = Warehouse(spark, source_dir)
     return identity_graph(w.patient_xwalk, w.dim_patient)
 
 
 def record_linkage_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agreement weights of name and birth-date fields for scoring fuzzy identity matches."""
     w = Warehouse(spark, source_dir)
     return linkage_weights(w.patient, w.dim_patient, w.patient_xwalk)

@@ -361,41 +361,49 @@ def store_daily_metrics(spark: SparkSession, metrics: DataFrame, as_of, root: st
 
 # ---------------------------------------------------------------- jobs on a source folder
 def order_extract(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, months: int = 18) -> DataFrame:
+    """Equipment orders of the last ``months`` months with link key, patient name and normalized MRN."""
     w = Warehouse(spark, source_dir)
     return order_rows(w.order_log, w.patient, w.facility, as_of, months)
 
 
 def claim_extract(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, months: int = 18) -> DataFrame:
+    """Core-code claim transactions of the last ``months`` months with link key and patient attributes."""
     w = Warehouse(spark, source_dir)
     return claim_rows(w.claim_txn, w.dim_patient, w.dim_location, w.dim_procedure, as_of, months)
 
 
 def match_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, max_days: int = MAX_DAYS) -> DataFrame:
+    """Share of order-claim pairs linked within ``max_days`` days, with mean, median and P90 days (pairs counted)."""
     m = MatchInputs(spark, source_dir, as_of)
     return pair_summary(m.orders, m.claims, max_days)
 
 
 def match_windows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Order-claim pairs of the link key by timing bucket (0-90, 91-180 days, before the order) with bucket rates."""
     m = MatchInputs(spark, source_dir, as_of)
     return pair_windows(m.orders, m.claims)
 
 
 def facility_match_rates(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, min_rows: int = 10) -> DataFrame:
+    """Pair-level match rate per order state and facility, for groups with at least ``min_rows`` rows."""
     m = MatchInputs(spark, source_dir, as_of)
     return pair_rates_by_facility(m.orders, m.claims, min_rows)
 
 
 def first_claim_match(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                       max_days: int = MAX_DAYS) -> DataFrame:
+    """Every extracted order with its first linked claim within ``max_days`` days (forward as-of join)."""
     m = MatchInputs(spark, source_dir, as_of)
     return first_claims(m.orders, m.claims, max_days)
 
 
 def latency_distribution(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Order-level percentiles of days to first claim and the shares filled within 0-90 and 91-180 days."""
     return latency(first_claim_match(spark, source_dir, as_of))
 
 
 def match_rate_check(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Validation row: extracted orders, orders with a first claim within 180 days, and the rate."""
     f = first_claim_match(spark, source_dir, as_of)
     agg = f.agg(F.count(F.lit(1)).alias("total_orders"),
                 F.coalesce(F.sum("matched"), F.lit(0)).cast("long").alias("matched_orders"))
@@ -404,14 +412,17 @@ def match_rate_check(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def match_rate_by_facility(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Order-level fill rate and median days to first claim per order state and facility."""
     return order_rates(first_claim_match(spark, source_dir, as_of), "facility_state", "facility_name")
 
 
 def match_rate_by_provider(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Order-level fill rate and median days to first claim per ordering provider."""
     return order_rates(first_claim_match(spark, source_dir, as_of), "provider_name")
 
 
 def match_rate_by_month(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Order-level fill rate and median days to first claim per order month (recent months still open)."""
     f = first_claim_match(spark, source_dir, as_of).withColumn("order_month", R.month_start("order_day"))
     return order_rates(f, "order_month")
 
@@ -424,15 +435,18 @@ def provider_fill_rates(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
 
 def facilities_to_review(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, bottom_n: int = 10,
                          min_orders: int = 10) -> DataFrame:
+    """The ``bottom_n`` facilities with the lowest order-level fill rate, for a review of their mapping."""
     return review_list(match_rate_by_facility(spark, source_dir, as_of), bottom_n, min_orders)
 
 
 def volume_rate_correlation(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                             min_orders: int = 10) -> DataFrame:
+    """Population correlation between facility order volume and fill rate (NULL without variance)."""
     return correlation(match_rate_by_facility(spark, source_dir, as_of), min_orders)
 
 
 def match_rate_trend(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly fill rate with the change from the previous calendar month."""
     return trend(match_rate_by_month(spark, source_dir, as_of))
 
 
@@ -448,12 +462,14 @@ def approx_latency_percentiles(spark: SparkSession, source_dir: str, as_of=DEFAU
 
 
 def link_strategy_comparison(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Order-level fill rate under three link rules: state + MRN, state + normalized MRN, system + normalized MRN."""
     m = MatchInputs(spark, source_dir, as_of)
     return strategies(m.orders, m.claims)
 
 
 def fulfillment_status(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                        max_days: int = MAX_DAYS) -> DataFrame:
+    """Each extracted order classed filled, pending, denied or not filled from its linked claims' statuses."""
     m = MatchInputs(spark, source_dir, as_of)
     return statuses(m.orders, m.claims, as_of, max_days)
 

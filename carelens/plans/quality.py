@@ -247,12 +247,14 @@ def parse_audit(order_log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs on a source folder
 def scored_matches(spark: SparkSession, source_dir: str, threshold=D("0.70")) -> DataFrame:
+    """Staged orders scored against billed lines through both crosswalks; pairs at or above ``threshold``."""
     w = Warehouse(spark, source_dir)
     return scored(w.staged_orders, w.patient_xwalk, w.facility_xwalk, w.claim_txn, w.dim_procedure, w.code_ref,
                   threshold)
 
 
 def category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged orders, those with a scored claim match and the claims found, per equipment category."""
     w = Warehouse(spark, source_dir)
     return category_cover(w.staged_orders, scored_matches(spark, source_dir))
 
@@ -358,8 +360,10 @@ def quality_alerts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def order_lifecycle(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Latest staged-order versions per status and vendor: counts, days to authorization and delivery, overdue."""
     return lifecycle(Warehouse(spark, source_dir).staged_orders, as_of)
 
 
 def order_date_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-log date texts that are missing, blank or unreadable, per order type."""
     return parse_audit(Warehouse(spark, source_dir).order_log)
