@@ -359,6 +359,30 @@ def quality_alerts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                   matching.trend(by_month), limits)
 
 
+def delivery_performance(staged: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per vendor and category: delivered orders, days from order to delivery, late deliveries, claim matches."""
+    cur = latest_versions(staged)
+    matched = matches.select("order_id").distinct().withColumn("_m", F.lit(True))
+    days = whole_days(F.col("order_date"), F.col("actual_delivery_date"))
+    delivered = F.col("actual_delivery_date").isNotNull()
+    late = delivered & (F.col("actual_delivery_date") > F.col("expected_delivery_date"))
+    g = cur.join(matched, "order_id", "left").groupBy("vendor_id", "category").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(delivered).alias("delivered"),
+        F.percentile(F.when(delivered, days), F.lit(0.5)).cast("double").alias("median_days_to_delivery"),
+        F.percentile(F.when(delivered, days), F.lit(0.9)).cast("double").alias("p90_days_to_delivery"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("late_deliveries"),
+        F.count_if(F.coalesce(F.col("_m"), F.lit(False))).alias("with_claim_match"))
+    return g.select("vendor_id", "category", "orders", "delivered", "median_days_to_delivery",
+                    "p90_days_to_delivery", "late_deliveries", R.pct("late_deliveries", "delivered").alias("late_pct"),
+                    "with_claim_match", R.pct("with_claim_match", "orders").alias("claim_match_pct"))
+
+
+def vendor_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery speed and lateness per vendor and equipment category, with the share of orders a claim confirms."""
+    w = Warehouse(spark, source_dir)
+    return delivery_performance(w.staged_orders, scored_matches(spark, source_dir))
+
+
 def order_lifecycle(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Latest staged-order versions per status and vendor: counts, days to authorization and delivery, overdue."""
     return lifecycle(Warehouse(spark, source_dir).staged_orders, as_of)

@@ -1,5 +1,5 @@
 import pytest
-from conftest import ODD, SF, assert_same
+from conftest import ODD, SF, assert_same, duck_for
 
 from carelens.plans import quality as Q
 from carelens.plans.sql import load
@@ -26,3 +26,8 @@ def test_alerts_run(spark):
     rows = Q.quality_alerts(spark, SF).collect()
     assert all(r.alert in {"match_rate_critical", "match_rate_warning", "p90_latency", "facility_spread",
                            "mapped_orders", "monthly_drop"} for r in rows)
+
+
+@pytest.mark.parametrize("folder", [SF, ODD])
+def test_vendor_delivery_performance_matches_reference_sql(spark, folder):
+    assert_same(Q.vendor_delivery_performance(spark, folder), duck_for(folder), load("vendor_delivery_performance"))
