@@ -8,8 +8,9 @@
    bucket. Within a bucket each one is first compared with the best-connected
    member only, so a large group costs one comparison per member.
 4. Buckets that still hold several components afterwards are compared in
-   blocks by signature, and the promising pairs between components are
-   confirmed too, so no link between components is left out.
+   blocks by signature. Promising pairs between components are gathered into
+   groups, and within a group all sets of different components are compared, so
+   no link between components is left out and no list of pairs is made.
 5. Confirmed links are joined into components by large-star and small-star.
 
 Each confirmation compares the full sets of both texts.
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from carelens.config import remove_own_path, run_id, work_dir
 from carelens.llm.components import star_components
-from carelens.llm.pairs import Columns, block_pairs
+from carelens.llm.pairs import Columns, block_pairs, local_roots
 from carelens.llm.words import chunks, mix, shingle_sets
 
 BANDS, ROWS = 40, 6
@@ -108,9 +109,16 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return both.mapInArrow(compare, pairs.select("src", "dst").schema)
 
 
-def _promising(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components within a bucket whose signatures agree about as often as linked sets' do."""
-    id_type = members.schema["id"].dataType
+def _joined(schema: T.StructType, left: Columns, right: Columns, same: bool, i: np.ndarray, j: np.ndarray) -> Columns:
+    """One edge per linked row of a block, from it to the least row that it reaches through the links i-j."""
+    ids = left["id"] if same else np.concatenate([left["id"], right["id"]])
+    root = local_roots(len(ids), i, j if same else j + len(left["id"]))
+    some = np.unique(np.concatenate([i, j if same else j + len(left["id"])]))
+    return dict(zip(schema.names, (ids[some], ids[root[some]])))
+
+
+def _promising(members: DataFrame, percent: int, schema: T.StructType) -> DataFrame:
+    """Edges that tie together rows of different components whose signatures agree about as often as linked sets' do."""
     slack = 5.5 * (percent / 100 * (1 - percent / 100)) ** 0.5  # standard deviations that a linked pair may fall short
 
     def score(_: int, left: Columns, right: Columns, same: bool) -> Columns:
@@ -122,11 +130,62 @@ def _promising(members: DataFrame, percent: int) -> DataFrame:
             apart = np.flatnonzero(right["component"][lo:] != left["component"][i]) + lo
             near = apart[(b[apart] == a[i]).sum(axis=1) >= least]
             found_i.append(np.full(len(near), i)), found_j.append(near)
-        return {"src": left["id"][np.concatenate(found_i)], "dst": right["id"][np.concatenate(found_j)]}
+        return _joined(schema, left, right, same, np.concatenate(found_i), np.concatenate(found_j))
+
+    return block_pairs(members, "band", ["id", "component", "sketch"], score, schema)
+
+
+def linked_sets(a: list[np.ndarray], b: list[np.ndarray], wanted: np.ndarray, percent: int) -> np.ndarray:
+    """Which ``wanted`` pairs of the sets ``a`` and ``b`` share at least ``percent`` of their union (a matrix)."""
+    sizes_a, sizes_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
+    low, high = np.minimum.outer(sizes_a, sizes_b), np.maximum.outer(sizes_a, sizes_b)
+    wanted = wanted & (100 * low >= percent * high)
+    rows, cols = np.flatnonzero(wanted.any(axis=1)), np.flatnonzero(wanted.any(axis=0))
+    out = np.zeros_like(wanted)
+    if not len(rows):
+        return out
+    # runs that occur in one set only are shared by no pair
+    of_rows, of_cols = (np.repeat(np.arange(len(k)), n[k]) for k, n in ((rows, sizes_a), (cols, sizes_b)))
+    runs = np.concatenate([a[k] for k in rows] + [b[k] for k in cols])
+    _, run, count = np.unique(runs, return_inverse=True, return_counts=True)
+    number = np.cumsum(count > 1) - 1
+    common = count[run] > 1
+    run = number[run]
+    shared = np.zeros((len(rows), len(cols)), np.float32)
+    for lo in range(0, int(number[-1]) + 1, 2048):
+        inside = common & (run >= lo) & (run < lo + 2048)
+        sides = []
+        for owner, part, size in ((of_rows, slice(0, len(of_rows)), len(rows)), (of_cols, slice(len(of_rows), None), len(cols))):
+            has = np.zeros((size, 2048), np.float32)
+            has[owner[inside[part]], run[part][inside[part]] - lo] = 1
+            sides.append(has)
+        shared += sides[0] @ sides[1].T
+    total = np.add.outer(sizes_a[rows], sizes_b[cols])
+    out[np.ix_(rows, cols)] = 100 * shared.astype(np.int64) >= percent * (total - shared.astype(np.int64))
+    return out & wanted
+
+
+def _links_within(groups: DataFrame, texts: DataFrame, words: int, percent: int, schema: T.StructType) -> DataFrame:
+    """Edges for all links between components within each group, found on the full sets."""
+    rows = groups.join(texts, "id").select("id", "component", "group", "text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s.tobytes() for _, _, data, offsets in chunks(batch.column(3)) for s in shingle_sets(data, offsets, words)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sets, pa.binary())],
+                                             names=["id", "component", "group", "runs"])
+
+    id_type = groups.schema["id"].dataType
+    sets = rows.mapInArrow(cut, T.StructType([T.StructField("id", id_type), T.StructField("component", id_type),
+                                              T.StructField("group", T.LongType()), T.StructField("runs", T.BinaryType())]))
+
+    def score(_: int, left: Columns, right: Columns, same: bool) -> Columns:
+        a, b = ([np.frombuffer(x, np.uint64) for x in side["runs"]] for side in (left, right))
+        apart = left["component"][:, None] != right["component"][None, :]
+        i, j = np.nonzero(linked_sets(a, b, np.triu(apart, 1) if same else apart, percent))
+        return _joined(schema, left, right, same, i, j)
 
-    schema = T.StructType([T.StructField("src", id_type), T.StructField("dst", id_type)])
-    return block_pairs(members, "band", ["id", "component", "sketch"], score, schema).select(
-        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    return block_pairs(sets, "group", ["id", "component", "runs"], score, schema, block=512)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -177,10 +236,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
     still = placed.join(mixed, "band", "left_semi")
     sketches = signed.select("id", "sketch").dropDuplicates(["id"])
-    pairs = store(_promising(still.join(sketches, "id"), percent), "pairs")
-    more = store(_confirm(pairs, shared, words, percent), "links=1")
+    edge = links.schema
+    near = star_components(_promising(still.join(sketches, "id"), percent, edge))
+    groups = near.select(F.col("node").alias("id"), F.xxhash64("component").alias("group")).join(
+        placed.select("id", "component").distinct(), "id")
+    more = store(_links_within(groups, shared, words, percent, edge), "links=1")
     components = store(star_components(links.unionByName(more)), "components")
-    for name in ("members", "texts", "pairs"):
+    for name in ("members", "texts"):
         remove_own_path(spark, f"{root}/{name}")
 
     of_class = classes.join(components, classes["head"] == components["node"], "left").select(

@@ -15,6 +15,20 @@ BLOCK = 1024
 Columns = dict[str, np.ndarray]
 
 
+def local_roots(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Least place that each of ``size`` places reaches through the links i-j."""
+    root = np.arange(size)
+    while True:
+        low = np.minimum(root[i], root[j])
+        new = root.copy()
+        np.minimum.at(new, i, low)
+        np.minimum.at(new, j, low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
 def block_pairs(members: DataFrame, key: str, columns: list[str],
                 score: Callable[[int, Columns, Columns, bool], Columns], schema: T.StructType,
                 block: int = BLOCK) -> DataFrame:

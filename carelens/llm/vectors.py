@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from carelens.config import run_id, work_dir
 from carelens.llm.components import star_components
-from carelens.llm.pairs import Columns, block_pairs
+from carelens.llm.pairs import Columns, block_pairs, local_roots
 
 BUCKET_ROWS = 512
 ERROR_BOUND = 4.75  # standard errors of the estimate
@@ -100,20 +100,6 @@ def encode(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("v")).mapInArrow(run, schema)
 
 
-def _roots(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Least place that each of ``size`` places reaches through the links i-j."""
-    root = np.arange(size)
-    while True:
-        low = np.minimum(root[i], root[j])
-        new = root.copy()
-        np.minimum.at(new, i, low)
-        np.minimum.at(new, j, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                       threshold: float = 0.9) -> DataFrame:
     """``id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
@@ -185,7 +171,7 @@ def vector_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: st
         links = np.bincount(i, both["copies"][j], len(both["id"])) + np.bincount(j, both["copies"][i], len(both["id"]))
         some = np.flatnonzero(links)
         return {"id": both["id"][some], "links": links[some].astype(np.int64),
-                "near": both["id"][_roots(len(links), i, j)[some]]}
+                "near": both["id"][local_roots(len(links), i, j)[some]]}
 
     id_type = coded.schema["id"].dataType
     schema = T.StructType([T.StructField("id", id_type), T.StructField("links", T.LongType()),
