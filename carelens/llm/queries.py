@@ -100,7 +100,8 @@ def curve_sharding(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for every page, by host and path rules and by the page's aliases."""
-    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, action string")
+    listed = (F.struct(*(F.lit(v).alias(n) for n, v in zip(("host", "path", "action"), r))) for r in URL_RULES)
+    rules = spark.range(1).select(F.inline(F.array(*listed)))
     return url_filter.judge_urls(_read(spark, folder, "pages"), rules).withColumnRenamed("id", "page_id")
 
 
