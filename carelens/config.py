@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,6 +59,14 @@ def run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def result_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """New folder for one call's stored result, so that no later call replaces what an earlier one returned.
+
+    Folders of one job and source sort by time; the last is the newest.
+    """
+    return work_dir(spark, job, state_key(source_dir), f"v={time.time_ns():020d}-{run_id()}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a Hadoop path exists (works for local and shared file systems)."""
     jvm = spark.sparkContext._jvm
@@ -66,6 +75,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

@@ -17,23 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BROADCAST_ROWS: dict[int, int] = {}
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be at most ``max_rows``.
-
-    The count is taken once per distinct plan. A larger side is returned
-    unchanged so the planner falls back to a shuffle join.
-    """
-    key = df.semanticHash()
-    n = _BROADCAST_ROWS.get(key)
-    if n is None:
-        n = df.count()
-        _BROADCAST_ROWS[key] = n
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def day_counts(df: DataFrame, keys: Sequence[str], day: str, extra: Sequence[str] = (),
                count_name: str = "n", weight: str | None = None) -> DataFrame:
     """One row per (keys, day, extra) with the number of input rows.

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.config import run_id, work_dir
+from carelens.config import result_dir
 from carelens.functions import rules as R
-from carelens.operators.joins import checked_broadcast
 from carelens.sources.snapshots import read_snapshot
 from carelens.sources.tables import Warehouse
 
@@ -60,7 +59,7 @@ def lag_profile(claim_txn: DataFrame) -> DataFrame:
 
 def denial_rates(claim_txn: DataFrame, dim_procedure: DataFrame) -> DataFrame:
     """Lines, denied lines and denial rate per procedure code and service month."""
-    proc = checked_broadcast(dim_procedure.select("procedure_key", "procedure_code"))
+    proc = dim_procedure.select("procedure_key", "procedure_code")
     c = claim_txn.select("procedure_key", R.month_start("service_date").alias("service_month"), "line_status")
     g = (c.join(proc, "procedure_key", "left")
          .groupBy("procedure_code", "service_month")
@@ -78,7 +77,7 @@ def denial_rate_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
 def claim_duplicate_check(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per group of duplicate postings; extra copies are written to a quarantine list."""
     claims = Warehouse(spark, source_dir).claim_txn
-    root = output_dir or work_dir(spark, "claim_duplicates", run_id())
+    root = output_dir or result_dir(spark, "claim_duplicates", source_dir)
     groups_path = f"{root}/groups"
     # the groups are materialized once and reused by the report and the quarantine join
     duplicate_groups(claims).write.mode("overwrite").parquet(groups_path)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from carelens.config import DEFAULT_AS_OF
 from carelens.functions import rules as R
-from carelens.operators.joins import checked_broadcast
 from carelens.sources.tables import Warehouse
 
 # Prefix categories of the code inventory, by first letter.
@@ -80,14 +79,14 @@ def code_usage(claim_txn: DataFrame, dim_procedure: DataFrame, dim_patient: Data
     proc = dim_procedure.select("procedure_key", "procedure_code", "procedure_description")
     if code_filter is not None:
         proc = proc.where(code_filter)
-    usage = (c.join(checked_broadcast(proc), "procedure_key", "inner")
+    usage = (c.join(proc, "procedure_key", "inner")
              .groupBy("procedure_key", "procedure_code", "procedure_description", "patient_key", "location_key")
              .agg(F.count(F.lit(1)).alias("n"), F.min("service_date").alias("first_date"),
                   F.max("service_date").alias("last_date")))
     if dim_patient is not None:
         usage = usage.join(dim_patient.select("patient_key", "patient_number"), "patient_key", "left")
     if dim_location is not None:
-        usage = usage.join(checked_broadcast(dim_location.select("location_key", "facility")),
+        usage = usage.join(dim_location.select("location_key", "facility"),
                            "location_key", "left")
     return usage
 
@@ -186,10 +185,10 @@ def governed(claim_txn: DataFrame, dim_procedure: DataFrame, code_ref: DataFrame
     periods = (code_ref.where(F.col("include_in_analysis"))
                .groupBy("code").agg(F.collect_list(F.struct("effective_date", "expiration_date", "category"))
                                     .alias("_periods")))
-    proc = checked_broadcast(dim_procedure.select("procedure_key", "procedure_code"))
+    proc = dim_procedure.select("procedure_key", "procedure_code")
     c = (claim_txn.select("txn_id", "claim_id", "patient_key", "procedure_key", "service_date")
          .join(proc, "procedure_key", "inner")
-         .join(checked_broadcast(periods), F.col("procedure_code") == F.col("code"), "inner"))
+         .join(periods, F.col("procedure_code") == F.col("code"), "inner"))
     sd = F.col("service_date")
     live = F.filter("_periods", lambda p: (p["effective_date"] <= sd)
                     & (p["expiration_date"].isNull() | (p["expiration_date"] >= sd)))
@@ -262,8 +261,8 @@ def approx_code_patient_counts(spark: SparkSession, source_dir: str) -> DataFram
     w = Warehouse(spark, source_dir)
     c = (w.claim_txn.where(F.col("claim_id").isNotNull())
          .groupBy("procedure_key", "patient_key", "location_key").agg(F.count(F.lit(1)).alias("n")))
-    proc = checked_broadcast(w.dim_procedure.select("procedure_key", "procedure_code"))
+    proc = w.dim_procedure.select("procedure_key", "procedure_code")
     usage = (c.join(proc, "procedure_key", "left")
              .join(w.dim_patient.select("patient_key", "patient_number"), "patient_key", "left")
-             .join(checked_broadcast(w.dim_location.select("location_key", "facility")), "location_key", "left"))
+             .join(w.dim_location.select("location_key", "facility"), "location_key", "left"))
     return approx_counts(usage)

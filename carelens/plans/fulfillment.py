@@ -18,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.config import DEFAULT_AS_OF, as_timestamp, work_dir
+from carelens.config import DEFAULT_AS_OF, as_timestamp, result_dir
 from carelens.functions import rules as R
-from carelens.operators.joins import checked_broadcast
 from carelens.sources.snapshots import read_snapshot, write_run
 from carelens.sources.tables import Warehouse
 
@@ -57,8 +56,8 @@ def order_rollup(order_log: DataFrame, patient: DataFrame, facility: DataFrame,
         F.col("preferred_phone_number").alias("preferred_number"),
         F.col("preferred_phone").alias("phone_type"),
         F.col("ok_to_leave_detailed_message").alias("message_ok"))
-    fac = checked_broadcast(facility.select(
-        "facility_id", "facility_state", F.col("name").alias("facility_name")))
+    fac = facility.select(
+        "facility_id", "facility_state", F.col("name").alias("facility_name"))
     joined = (per_pf.join(pat, "patient_id", "left").join(fac, "facility_id", "left")
               .withColumn("link_key", R.link_key("facility_state", "mrn")))
     return joined.groupBy("link_key").agg(
@@ -82,11 +81,9 @@ def eligible_claim_lines(claim_txn: DataFrame, dim_location: DataFrame, dim_proc
     """Claim lines with a claim id, service on or after as_of - 12 months, a core code
     and an active region. Patient eligibility is applied after pre-aggregation."""
     cutoff = R.months_before(as_of, 12)
-    proc = checked_broadcast(dim_procedure.where(R.is_core_code("procedure_code"))
-                             .select("procedure_key", "procedure_code"))
-    loc = checked_broadcast(dim_location.where(F.col("region_active") == 1)
-                            .select("location_key", F.col("state").alias("loc_state"),
-                                    F.col("facility").alias("loc_facility")))
+    proc = dim_procedure.where(R.is_core_code("procedure_code")).select("procedure_key", "procedure_code")
+    loc = dim_location.where(F.col("region_active") == 1).select(
+        "location_key", F.col("state").alias("loc_state"), F.col("facility").alias("loc_facility"))
     return (claim_txn
             .where(F.col("claim_id").isNotNull() & (F.col("service_date") >= cutoff))
             .join(proc, "procedure_key", "inner")
@@ -162,10 +159,14 @@ def summary(detail_rows: DataFrame) -> DataFrame:
 
 def rates(summary_rows: DataFrame) -> DataFrame:
     """Filled over ordered by state, facility and provider with subtotals and a grand total."""
-    g = summary_rows.rollup("facility_state", "facility_name", "provider_name").agg(
-        F.sum("dme_ordered").cast("long").alias("ordered"),
-        F.sum("dme_filled").cast("long").alias("filled"),
-        F.grouping_id().alias("_gid"))
+    sums = [F.coalesce(F.sum(c).cast("long"), F.lit(0)).alias(n)
+            for c, n in (("dme_ordered", "ordered"), ("dme_filled", "filled"))]
+    names = ["facility_state", "facility_name", "provider_name"]
+    by_group = summary_rows.rollup(*names).agg(*sums, F.grouping_id().alias("_gid")).where("_gid < 7")
+    # an empty input has no groups, but still a grand total
+    total = summary_rows.agg(*sums).select(*(F.lit(None).cast("string").alias(n) for n in names), "ordered", "filled",
+                                           F.lit(7).alias("_gid"))
+    g = by_group.unionByName(total)
     level = (F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2)
              .when(F.col("_gid") == 3, 1).otherwise(0))
     return g.select(level.cast("int").alias("level"), "facility_state", "facility_name",
@@ -258,7 +259,7 @@ def dme_fulfillment_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     of every report.
     """
     as_of = as_timestamp(as_of)
-    root = output_dir or work_dir(spark, "fulfillment_report")
+    root = output_dir or result_dir(spark, "fulfillment_report", source_dir)
     w = Warehouse(spark, source_dir)
     detail_path = write_run(details(*_rollups(w, as_of)), f"{root}/details", as_of)
     bad = (w.order_log.where(F.col("order_date").isNotNull() & R.order_day("order_date").isNull())

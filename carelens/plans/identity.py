@@ -23,7 +23,7 @@ import decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.config import run_id, work_dir
+from carelens.config import result_dir
 from carelens.functions import rules as R
 from carelens.operators.graph import min_label_components
 from carelens.operators.text import edit_candidates
@@ -180,7 +180,7 @@ def linkage_weights(patient: DataFrame, dim_patient: DataFrame, patient_xwalk: D
 def resolve_patient_identity(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolved identities; flagged rows are also written as the manual-review queue."""
     w = Warehouse(spark, source_dir)
-    root = output_dir or work_dir(spark, "identity_resolution", run_id())
+    root = output_dir or result_dir(spark, "identity_resolution", source_dir)
     resolve(w.patient, w.dim_patient).write.mode("overwrite").parquet(f"{root}/resolved")
     out = read_snapshot(spark, f"{root}/resolved")
     out.where(F.col("flagged") == 1).write.mode("overwrite").parquet(f"{root}/review_queue")

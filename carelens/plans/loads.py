@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.config import run_id, work_dir
+from carelens.config import result_dir, run_id
 from carelens.functions import rules as R
 from carelens.operators.changes import apply_changes
 from carelens.sources.snapshots import read_snapshot
@@ -59,7 +59,7 @@ def crosswalk_after_changes(patient_xwalk: DataFrame) -> DataFrame:
 
 def order_log_clean_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean rows by order month and unreadable-date rows to quarantine; returns every distinct row."""
-    root = output_dir or work_dir(spark, "order_log_clean")
+    root = output_dir or result_dir(spark, "order_log_clean", source_dir)
     rows = clean_order_log(Warehouse(spark, source_dir).order_log)
     (rows.where(F.col("date_ok")).withColumn("order_month", R.month_start("order_day"))
      .write.mode("overwrite").partitionBy("order_month").parquet(f"{root}/clean"))
@@ -72,13 +72,13 @@ def order_log_clean_load(spark: SparkSession, source_dir: str, output_dir: str |
 
 def current_staged_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a new snapshot of the current-order table and return it."""
-    path = f"{output_dir or work_dir(spark, 'current_staged_orders')}/snapshot={run_id()}"
+    path = f"{output_dir or result_dir(spark, 'current_staged_orders', source_dir)}/snapshot={run_id()}"
     latest_order_versions(Warehouse(spark, source_dir).staged_orders).write.mode("overwrite").parquet(path)
     return read_snapshot(spark, path)
 
 
 def apply_crosswalk_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the crosswalk after all changes as a new snapshot and return it."""
-    path = f"{output_dir or work_dir(spark, 'patient_xwalk_snapshots')}/snapshot={run_id()}"
+    path = f"{output_dir or result_dir(spark, 'patient_xwalk_snapshots', source_dir)}/snapshot={run_id()}"
     crosswalk_after_changes(Warehouse(spark, source_dir).patient_xwalk).write.mode("overwrite").parquet(path)
     return read_snapshot(spark, path)

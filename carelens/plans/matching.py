@@ -19,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.config import DEFAULT_AS_OF, as_date, as_timestamp, work_dir
+from carelens.config import DEFAULT_AS_OF, as_date, as_timestamp, result_dir
 from carelens.functions import rules as R
-from carelens.operators.joins import checked_broadcast, exists_in_window, first_in_window, window_pairs
+from carelens.operators.joins import exists_in_window, first_in_window, window_pairs
 from carelens.plans.fulfillment import ORDER_TYPE_EQUIPMENT
 from carelens.sources.snapshots import materialize, read_snapshot, write_run, write_snapshot
 from carelens.sources.tables import Warehouse
@@ -43,8 +43,7 @@ def order_rows(order_log: DataFrame, patient: DataFrame, facility: DataFrame, as
                  R.order_day("order_date").alias("order_day"))
          .where(F.col("order_day") > R.months_before(as_of, months)))
     pat = patient.select("patient_id", "mrn", "first_name", "last_name", "source_system_key")
-    fac = checked_broadcast(facility.select("facility_id", "facility_state",
-                                            F.col("name").alias("facility_name")))
+    fac = facility.select("facility_id", "facility_state", F.col("name").alias("facility_name"))
     j = o.join(pat, "patient_id", "left").join(fac, "facility_id", "left")
     return j.select(
         "order_number", "order_day", "provider_name", "facility_state", "facility_name", "mrn",
@@ -55,16 +54,15 @@ def order_rows(order_log: DataFrame, patient: DataFrame, facility: DataFrame, as
 
 
 def _claim_base(claim_txn: DataFrame, dim_procedure: DataFrame, as_of, months: int) -> DataFrame:
-    proc = checked_broadcast(dim_procedure.where(R.is_core_code("procedure_code"))
-                             .select("procedure_key", "procedure_code"))
+    proc = dim_procedure.where(R.is_core_code("procedure_code")).select("procedure_key", "procedure_code")
     return (claim_txn
             .where(F.col("claim_id").isNotNull() & (F.col("service_date") > R.months_before(as_of, months)))
             .join(proc, "procedure_key", "inner"))
 
 
 def _with_claim_dims(df: DataFrame, dim_patient: DataFrame, dim_location: DataFrame) -> DataFrame:
-    loc = checked_broadcast(dim_location.select("location_key", F.col("state").alias("facility_state"),
-                                                F.col("facility").alias("facility_name")))
+    loc = dim_location.select("location_key", F.col("state").alias("facility_state"),
+                              F.col("facility").alias("facility_name"))
     pat = dim_patient.select("patient_key", "patient_number", "source_system", "source_system_key")
     return (df.join(loc, "location_key", "left").join(pat, "patient_key", "left")
             .withColumn("mrn_normalized", R.normalize_mrn("patient_number"))
@@ -229,7 +227,8 @@ def trend(by_month: DataFrame) -> DataFrame:
                            F.col("match_rate_pct").alias("prior_rate_pct"))
     j = by_month.select("order_month", "match_rate_pct").join(prev, "order_month", "left")
     return j.select("order_month", "match_rate_pct", "prior_rate_pct",
-                    (F.col("match_rate_pct") - F.col("prior_rate_pct")).alias("change_pts"))
+                    (F.col("match_rate_pct").cast("decimal(5,2)") - F.col("prior_rate_pct").cast("decimal(5,2)"))
+                    .cast("double").alias("change_pts"))
 
 
 def strategies(orders: DataFrame, claims: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
@@ -291,11 +290,10 @@ def outcome_flags(w: Warehouse, orders: DataFrame, claims: DataFrame, max_days:
                               payload=[], tie="txn_id").select("link_key", "order_day", F.lit(1).alias("_t"))
     numbers = (w.dim_patient.select(R.normalize_mrn("patient_number").alias("mrn_normalized"))
                .where(F.col("mrn_normalized").isNotNull()).distinct().withColumn("_p", F.lit(1)))
-    places = checked_broadcast(
-        w.dim_location.select(R.norm_name("facility").alias("_fn"), F.col("state").alias("facility_state"))
-        .where(F.col("_fn").isNotNull() & F.col("facility_state").isNotNull()).distinct()
-        .withColumn("_f", F.lit(1)))
-    proc = checked_broadcast(w.dim_procedure.where(R.is_core_code("procedure_code")).select("procedure_key"))
+    places = (w.dim_location.select(R.norm_name("facility").alias("_fn"), F.col("state").alias("facility_state"))
+              .where(F.col("_fn").isNotNull() & F.col("facility_state").isNotNull()).distinct()
+              .withColumn("_f", F.lit(1)))
+    proc = w.dim_procedure.where(R.is_core_code("procedure_code")).select("procedure_key")
     coded_keys = (w.claim_txn.where(F.col("claim_id").isNotNull())
                   .join(proc, "procedure_key", "left_semi").select("patient_key").distinct())
     coded = (coded_keys.join(w.dim_patient.select("patient_key", "patient_number"), "patient_key")
@@ -476,8 +474,7 @@ def fulfillment_status(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
 
 def _outcomes(spark: SparkSession, source_dir: str, as_of) -> tuple[MatchInputs, DataFrame]:
     m = MatchInputs(spark, source_dir, as_of)
-    # Signatures are few compared with orders; storing them once lets the
-    # reports below reuse one computation and cuts the lineage.
+    # stored once, so that every report below reuses one computation
     flags = materialize(outcome_flags(m.w, m.orders, m.claims), "outcome_flags")
     return m, flags
 
@@ -489,7 +486,7 @@ def unmatched_reasons(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     The daily totals are also written to the wide daily metrics table.
     """
     _, flags = _outcomes(spark, source_dir, as_of)
-    store_daily_metrics(spark, daily_metrics(flags), as_of, output_dir or work_dir(spark, "daily_match_metrics"))
+    store_daily_metrics(spark, daily_metrics(flags), as_of, output_dir or result_dir(spark, "daily_match_metrics", source_dir))
     return outcome_totals(flags)
 
 
@@ -498,7 +495,7 @@ def daily_match_metrics(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     """Wide daily quality rows, stored in the metrics table partitioned by metric_date."""
     _, flags = _outcomes(spark, source_dir, as_of)
     return store_daily_metrics(spark, daily_metrics(flags), as_of,
-                               output_dir or work_dir(spark, "daily_match_metrics"))
+                               output_dir or result_dir(spark, "daily_match_metrics", source_dir))
 
 
 def order_tracking_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -519,7 +516,7 @@ def order_tracking_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
         "order_number", "order_day", "facility_name", "provider_name", "claim_txn_id", "claim_service_date",
         F.datediff("claim_service_date", "order_day").cast("int").alias("days_to_claim"),
         "status", "outcome", R.month_start("order_day").alias("order_month"))
-    root = output_dir or work_dir(spark, "order_tracking")
+    root = output_dir or result_dir(spark, "order_tracking", source_dir)
     path = f"{root}/run={as_timestamp(as_of).strftime('%Y-%m-%dT%H-%M-%S')}"
     report.write.mode("overwrite").partitionBy("order_month").parquet(path)
     return read_snapshot(spark, path).drop("order_month").select(

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.config import DEFAULT_AS_OF, as_timestamp, work_dir
+from carelens.config import DEFAULT_AS_OF, as_timestamp, result_dir
 from carelens.functions import rules as R
 from carelens.plans import codes, facilities, matching
 from carelens.sources.snapshots import materialize, read_snapshot, run_key
@@ -21,8 +21,8 @@ from carelens.sources.tables import Warehouse
 
 
 def _store_all(spark: SparkSession, review: str, as_of, reports: dict[str, Callable[[], DataFrame]],
-               output_dir: str | None) -> DataFrame:
-    root = f"{output_dir or work_dir(spark, review)}/run={run_key(as_timestamp(as_of))}"
+               output_dir: str) -> DataFrame:
+    root = f"{output_dir}/run={run_key(as_timestamp(as_of))}"
     index = None
     for name, build in reports.items():
         path = f"{root}/{name}"
@@ -53,7 +53,7 @@ def match_rate_validation(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
         "facility_match_rates": lambda: matching.pair_rates_by_facility(orders, claims),
         "latency_distribution": lambda: matching.latency(matching.first_claims(orders, claims)),
     }
-    return _store_all(spark, "match_rate_validation", as_of, reports, output_dir)
+    return _store_all(spark, "match_rate_validation", as_of, reports, output_dir or result_dir(spark, "match_rate_validation", source_dir))
 
 
 def code_coverage_review(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -77,13 +77,13 @@ def code_coverage_review(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
         "code_expansion_impact": lambda: codes.expansion(usage),
         "code_priorities": lambda: codes.priorities(usage.where(excluded)),
     }
-    return _store_all(spark, "code_coverage_review", as_of, reports, output_dir)
+    return _store_all(spark, "code_coverage_review", as_of, reports, output_dir or result_dir(spark, "code_coverage_review", source_dir))
 
 
 def facility_mapping_audit(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                            output_dir: str | None = None) -> DataFrame:
     """Both inventories, name statistics, unmatched list, enforcement impact and crosswalk proposal."""
-    root = f"{output_dir or work_dir(spark, 'facility_mapping_audit')}/run={run_key(as_timestamp(as_of))}"
+    root = f"{output_dir or result_dir(spark, 'facility_mapping_audit', source_dir)}/run={run_key(as_timestamp(as_of))}"
     # the two inventories feed every later report: store them first and reuse the stored copies
     e_path, d_path = f"{root}/order_facility_inventory", f"{root}/claim_facility_inventory"
     facilities.order_facility_inventory(spark, source_dir, as_of).write.mode("overwrite").parquet(e_path)
@@ -95,7 +95,7 @@ def facility_mapping_audit(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
         "mapping_enforcement_impact": lambda: facilities.mapping_enforcement_impact(spark, source_dir, as_of),
         "facility_crosswalk_proposal": lambda: facilities.crosswalk_proposal(e, d),
     }
-    stored = _store_all(spark, "facility_mapping_audit", as_of, reports, output_dir)
+    stored = _store_all(spark, "facility_mapping_audit", as_of, reports, output_dir or result_dir(spark, "facility_mapping_audit", source_dir))
     inv = None
     for name, path in (("order_facility_inventory", e_path), ("claim_facility_inventory", d_path)):
         row = read_snapshot(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(

@@ -12,8 +12,7 @@ Scoring forms only pairs that can pass, split by what the crosswalk confidence
 still requires: nothing (every line of the patient at the location), one test
 (the same code at any date, or another code on one of the window's days), or
 both tests (the same code on one of the window's days). The window is an
-equi-join on an exploded day key, so no range comparison runs inside a hot
-patient's lines.
+equi-join on half-year periods, at most two per order, and a check of the days.
 """
 
 from __future__ import annotations
@@ -21,14 +20,13 @@ from __future__ import annotations
 import decimal
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelens.config import (DEFAULT_AS_OF, DEFAULT_REPORT_DATE, as_date, as_timestamp, work_dir)
+from carelens.config import DEFAULT_AS_OF, DEFAULT_REPORT_DATE, as_date, as_timestamp, result_dir
 from carelens.functions import rules as R
 from carelens.operators.changes import apply_changes
-from carelens.operators.joins import checked_broadcast
 from carelens.plans import facilities, matching
 from carelens.sources.snapshots import materialize, read_snapshot, write_run, write_snapshot
 from carelens.sources.tables import Warehouse
@@ -52,9 +50,9 @@ def _order_links(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: Da
                  code_ref: DataFrame) -> DataFrame:
     px = patient_xwalk.select(F.col("source_patient_id").alias("patient_id"), "billing_patient_id",
                               "match_confidence")
-    fx = checked_broadcast(facility_xwalk.select(F.col("source_facility_id").alias("facility_id"),
-                                                 "billing_facility_id"))
-    cr = checked_broadcast(code_ref.where(F.col("include_in_analysis")).select(F.col("code")))
+    fx = facility_xwalk.select(F.col("source_facility_id").alias("facility_id"),
+                                                 "billing_facility_id")
+    cr = code_ref.where(F.col("include_in_analysis")).select(F.col("code"))
     return (staged.select("order_id", "patient_id", "facility_id", "order_date", "code")
             .join(px, "patient_id", "inner").join(fx, "facility_id", "inner").join(cr, "code", "inner"))
 
@@ -64,10 +62,14 @@ def scored(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFram
     threshold = D(str(threshold))
     wc, wcode, wtime = SCORE_WEIGHTS
     links = _order_links(staged, patient_xwalk, facility_xwalk, code_ref)
-    proc = checked_broadcast(dim_procedure.select("procedure_key", F.col("procedure_code").alias("line_code")))
+    proc = dim_procedure.select("procedure_key", F.col("procedure_code").alias("line_code"))
     lines = (claim_txn.select("txn_id", F.col("patient_key").alias("billing_patient_id"),
                               F.col("location_key").alias("billing_facility_id"), "procedure_key", "service_date")
+             .join(links.select("billing_patient_id", "billing_facility_id").distinct(),
+                   ["billing_patient_id", "billing_facility_id"], "left_semi")
              .join(proc, "procedure_key", "left").drop("procedure_key"))
+    # the only scan of the transactions: lines that no order links to are never needed
+    lines = materialize(lines, "linked_lines")
     conf = F.col("match_confidence")
     # the least confidence at which each kind of pair can still pass
     alone = threshold / wc                      # no test needed
@@ -83,18 +85,23 @@ def scored(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFram
         lines, (mid["billing_patient_id"] == lines["billing_patient_id"])
         & (mid["billing_facility_id"] == lines["billing_facility_id"]) & (mid["code"] == lines["line_code"]),
         "inner").select(mid["*"], lines["txn_id"], lines["line_code"], lines["service_date"])
-    # inside the window: one row per candidate day, so the join key includes the service date;
+    # inside the window: periods as long as the window, so an order's window touches two at most;
     # rows needing both tests also put the code in the key
     day0 = F.to_date("order_date")
 
-    def window_days(df: DataFrame) -> DataFrame:
-        return df.select("*", F.explode(F.sequence(day0, F.date_add(day0, WINDOW_DAYS))).alias("service_date"))
+    def period(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / F.lit(WINDOW_DAYS + 1))
 
-    other_code = window_days(mid).join(lines, [*keys, "service_date"], "inner").where(
-        ~F.coalesce(F.col("line_code") == F.col("code"), F.lit(False)))
-    both_tests = window_days(links.where((conf >= F.lit(both)) & (conf < F.lit(one))))
-    same_code = both_tests.join(lines.withColumn("code", F.col("line_code")), [*keys, "service_date", "code"],
-                                "inner")
+    def in_window(orders: DataFrame, code_key: list[str]) -> DataFrame:
+        periods = F.array_distinct(F.array(period(day0), period(F.date_add(day0, WINDOW_DAYS))))
+        dated = lines.where(F.col("service_date").isNotNull()).withColumn("period", period(F.col("service_date")))
+        dated = dated.withColumn("code", F.col("line_code")) if code_key else dated
+        return (orders.where(day0.isNotNull()).withColumn("period", F.explode(periods))
+                .join(dated, [*keys, "period", *code_key], "inner")
+                .where(F.col("service_date").between(day0, F.date_add(day0, WINDOW_DAYS))))
+
+    other_code = in_window(mid, []).where(~F.coalesce(F.col("line_code") == F.col("code"), F.lit(False)))
+    same_code = in_window(links.where((conf >= F.lit(both)) & (conf < F.lit(one))), ["code"])
     cols = ["order_id", "patient_id", "order_date", "code", "txn_id", "line_code", "service_date",
             "billing_patient_id", "match_confidence"]
     pairs = every.select(*cols)
@@ -124,7 +131,37 @@ def category_cover(staged: DataFrame, matches: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- daily metrics
 def _rate_decimal(num: Column, den: Column) -> Column:
-    return F.when(den > 0, F.round(num.cast("decimal(38,6)") * 100 / den, 2)).cast("decimal(5,2)")
+    return R.pct(num, den).cast("decimal(5,2)")
+
+
+def _lookup_matches(orders: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFrame, code_ref: DataFrame,
+                    *by: str) -> DataFrame:
+    """Joined and matched rows (``pd`` and ``pn`` for patients, ``f`` and ``c`` likewise) of orders and each lookup."""
+    pk = patient_xwalk.groupBy(F.col("source_patient_id").alias("patient_id")).agg(F.count(F.lit(1)).alias("_p"))
+    fk = facility_xwalk.groupBy(F.col("source_facility_id").alias("facility_id")).agg(F.count(F.lit(1)).alias("_f"))
+    ck = code_ref.where(F.col("include_in_analysis")).groupBy("code").agg(F.count(F.lit(1)).alias("_c"))
+    j = orders.join(pk, "patient_id", "left").join(fk, "facility_id", "left").join(ck, "code", "left")
+    return j.groupBy(*by).agg(*(F.coalesce(F.sum(F.coalesce(f"_{k}", F.lit(missing))), F.lit(0)).alias(f"{k}{part}")
+                                for k in "pfc" for part, missing in (("d", 1), ("n", 0))))
+
+
+def _metric_rows(counts: DataFrame, day: Column) -> DataFrame:
+    names = (("Patient_Match_Rate", "p"), ("Facility_Match_Rate", "f"), ("HCPCS_Coverage_Rate", "c"))
+    rows = F.array(*(F.struct(F.lit(name).alias("metric_name"), _rate_decimal(F.col(f"{k}n"), F.col(f"{k}d")).alias("v"))
+                     for name, k in names))
+    return counts.select(day.alias("metric_date"), F.explode(rows).alias("m")).select(
+        "metric_date", "m.metric_name", F.col("m.v").alias("metric_value"))
+
+
+def metrics_by_load_day(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFrame,
+                        code_ref: DataFrame) -> DataFrame:
+    """:func:`quality_metrics` for every load day of ``staged``, from one pass over it."""
+    orders = staged.select(F.to_date("load_date").alias("day"), "patient_id", "facility_id", "code").where("day is not null")
+    counts = _lookup_matches(orders, patient_xwalk, facility_xwalk, code_ref, "day")
+    # a day's metrics cover the orders loaded on it and later; there is one row per day
+    later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return _metric_rows(counts.select("day", *(F.sum(c).over(later).alias(c) for c in counts.columns if c != "day")),
+                        F.col("day"))
 
 
 def quality_metrics(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFrame, code_ref: DataFrame,
@@ -137,27 +174,7 @@ def quality_metrics(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk:
     day = as_date(report_date)
     orders = staged.where(F.col("load_date") >= R.ts_literal(day)).select(
         "patient_id", "facility_id", "code")
-    pk = patient_xwalk.groupBy(F.col("source_patient_id").alias("patient_id")).agg(F.count(F.lit(1)).alias("_p"))
-    fk = checked_broadcast(facility_xwalk.groupBy(F.col("source_facility_id").alias("facility_id"))
-                           .agg(F.count(F.lit(1)).alias("_f")))
-    ck = checked_broadcast(code_ref.where(F.col("include_in_analysis")).groupBy("code")
-                           .agg(F.count(F.lit(1)).alias("_c")))
-    j = orders.join(pk, "patient_id", "left").join(fk, "facility_id", "left").join(ck, "code", "left")
-
-    def parts(c):
-        k = F.col(c)
-        return (F.coalesce(F.sum(F.coalesce(k, F.lit(1))), F.lit(0)),
-                F.coalesce(F.sum(F.coalesce(k, F.lit(0))), F.lit(0)))
-
-    (pd_, pn), (fd, fn), (cd, cn) = parts("_p"), parts("_f"), parts("_c")
-    agg = j.agg(pd_.alias("pd"), pn.alias("pn"), fd.alias("fd"), fn.alias("fn"), cd.alias("cd"), cn.alias("cn"))
-    rows = agg.select(F.explode(F.array(
-        F.struct(F.lit("Patient_Match_Rate").alias("metric_name"), _rate_decimal(F.col("pn"), F.col("pd")).alias("v")),
-        F.struct(F.lit("Facility_Match_Rate").alias("metric_name"), _rate_decimal(F.col("fn"), F.col("fd")).alias("v")),
-        F.struct(F.lit("HCPCS_Coverage_Rate").alias("metric_name"), _rate_decimal(F.col("cn"), F.col("cd")).alias("v")),
-    )).alias("m"))
-    return rows.select(F.lit(day).alias("metric_date"), F.col("m.metric_name").alias("metric_name"),
-                       F.col("m.v").alias("metric_value"))
+    return _metric_rows(_lookup_matches(orders, patient_xwalk, facility_xwalk, code_ref), F.lit(day))
 
 
 def store_metrics(spark: SparkSession, metrics: DataFrame, root: str, metric_date) -> DataFrame:
@@ -264,17 +281,18 @@ def daily_quality_metrics(spark: SparkSession, source_dir: str, report_date=DEFA
     """Metrics for orders loaded since ``report_date``, stored in the table partitioned by metric_date."""
     w = Warehouse(spark, source_dir)
     m = quality_metrics(w.staged_orders, w.patient_xwalk, w.facility_xwalk, w.code_ref, report_date)
-    return store_metrics(spark, m, output_dir or work_dir(spark, "quality_metrics"), report_date)
+    return store_metrics(spark, m, output_dir or result_dir(spark, "quality_metrics", source_dir), report_date)
 
 
 def constraint_violations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Violation counts per rule; rows breaking any rule go to a quarantine table with their rules."""
+    """Violation counts per rule; offending rows go to a quarantine table with their rules, valid rows on to ``valid``."""
     w = Warehouse(spark, source_dir)
-    root = output_dir or work_dir(spark, "constraint_quarantine")
+    root = output_dir or result_dir(spark, "constraint_quarantine", source_dir)
     staged = with_broken_rules(w.staged_orders, staged_rules())
     xwalk = with_broken_rules(w.patient_xwalk, xwalk_rules())
-    staged.where(F.size("broken_rules") > 0).write.mode("overwrite").parquet(f"{root}/staged_orders")
-    xwalk.where(F.size("broken_rules") > 0).write.mode("overwrite").parquet(f"{root}/patient_xwalk")
+    for name, rows in (("staged_orders", staged), ("patient_xwalk", xwalk)):
+        rows.where(F.size("broken_rules") > 0).write.mode("overwrite").parquet(f"{root}/{name}")
+        valid_rows(rows).write.mode("overwrite").parquet(f"{root}/valid/{name}")
     q_staged = read_snapshot(spark, f"{root}/staged_orders")
     q_xwalk = read_snapshot(spark, f"{root}/patient_xwalk")
     return violation_counts(q_staged, "staged_orders").unionByName(violation_counts(q_xwalk, "patient_xwalk"))
@@ -298,9 +316,10 @@ def duplicate_crosswalk_check(spark: SparkSession, source_dir: str, as_of=DEFAUL
                               output_dir: str | None = None) -> DataFrame:
     """Test result row for duplicate active mappings, appended to the test results table."""
     row = duplicate_mapping_test(Warehouse(spark, source_dir).patient_xwalk, as_of)
-    path = write_run(row, f"{output_dir or work_dir(spark, 'test_results')}/runs", as_timestamp(as_of))
+    root = output_dir or result_dir(spark, "test_results", source_dir)
+    path = write_run(row, f"{root}/runs", as_timestamp(as_of))
     result = read_snapshot(spark, path, TEST_RESULT_SCHEMA)
-    result.write.mode("append").parquet(f"{output_dir or work_dir(spark, 'test_results')}/table")
+    result.write.mode("append").parquet(f"{root}/table")
     return result
 
 
@@ -321,6 +340,8 @@ def alerts(rate: DataFrame, lat: DataFrame, by_facility: DataFrame, coverage: Da
            limits: AlertThresholds = AlertThresholds()) -> DataFrame:
     t = limits
     nothing = F.lit(None).cast("date")
+    # rates have two places; as decimals their differences meet a limit exactly
+    points = F.col("match_rate_pct").cast("decimal(5,2)")
     r = rate.select(F.col("match_rate").alias("v"))
     critical = r.where(F.col("v") < t.match_rate_critical).select(
         F.lit("match_rate_critical").alias("alert"), nothing.alias("period"), "v", F.lit(t.match_rate_critical))
@@ -329,12 +350,12 @@ def alerts(rate: DataFrame, lat: DataFrame, by_facility: DataFrame, coverage: Da
     p90 = lat.select(F.col("p90_days").alias("v")).where(F.col("v") > t.p90_days).select(
         F.lit("p90_latency"), nothing, "v", F.lit(t.p90_days))
     spread = (by_facility.where(F.col("orders") >= t.min_facility_orders)
-              .agg((F.max("match_rate_pct") - F.min("match_rate_pct")).alias("v"))
-              .where(F.col("v") > t.facility_spread)
+              .agg((F.max(points) - F.min(points)).alias("v"))
+              .where(F.col("v") > F.lit(D(str(t.facility_spread))))
               .select(F.lit("facility_spread"), nothing, "v", F.lit(t.facility_spread)))
     mapped = (coverage.agg((F.sum("mapped_orders") * 100.0 / F.sum("orders")).alias("v"))
               .where(F.col("v") < t.mapped_orders).select(F.lit("mapped_orders"), nothing, "v", F.lit(t.mapped_orders)))
-    drops = trend_rows.where(F.col("change_pts") <= t.monthly_drop).select(
+    drops = trend_rows.where(F.col("change_pts").cast("decimal(5,2)") <= F.lit(D(str(t.monthly_drop)))).select(
         F.lit("monthly_drop"), F.col("order_month"), F.col("change_pts"), F.lit(t.monthly_drop))
     out = None
     for part in (critical, warning, p90, spread, mapped, drops):

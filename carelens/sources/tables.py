@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelens.config import is_folder, path_exists
+
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
@@ -88,6 +90,28 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def stream_table(spark: SparkSession, source_dir: str, name: str, files_per_batch: int,
+                 feed_dir: str | None = None) -> DataFrame:
+    """Stream of the table that :func:`read_table` reads, stored as one file or as a folder of part files.
+
+    ``feed_dir`` names another folder of files with the same columns. A table
+    that does not exist is an error.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if not feed_dir and source_dir.startswith("catalog:"):
+        database = source_dir[len("catalog:"):]
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch).table(
+            f"{database}.{name}" if database else name)
+    path = feed_dir or table_path(source_dir, name)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no feed at {path}")
+    if not is_folder(spark, path):
+        # a stream watches folders, so a single file is picked out of its own
+        folder, _, file = path.rpartition("/")
+        return reader.option("pathGlobFilter", file).parquet(folder)
+    return reader.parquet(path)
+
+
 class Warehouse:
     """Lazy access to every source table of one extract.
 

@@ -20,7 +20,7 @@ from carelens.functions import rules as R
 from carelens.operators.changes import apply_changes
 from carelens.plans.fulfillment import claim_rollup
 from carelens.sources.snapshots import read_snapshot
-from carelens.sources.tables import SCHEMAS, Warehouse
+from carelens.sources.tables import Warehouse, stream_table
 from carelens.streaming.versions import (complete_versions, latest_version, read_version, version_name,
                                           write_version)
 
@@ -35,13 +35,13 @@ def claim_totals(claims: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
 
 
 def monthly_claim_totals_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None,
-                                feed_dir: str | None = None, pattern: str = "claim_txn*.parquet",
-                                files_per_batch: int = 1) -> DataFrame:
-    """Run the streaming totals over every posted file not yet consumed and return the totals table."""
-    feed = feed_dir or source_dir
-    state = state_dir or work_dir(spark, "monthly_claim_totals", state_key(feed, pattern))
-    stream = (spark.readStream.schema(SCHEMAS["claim_txn"]).option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(feed))
+                                feed_dir: str | None = None, files_per_batch: int = 64) -> DataFrame:
+    """Run the streaming totals over every posted file not yet consumed and return the totals table.
+
+    The feed is the claim_txn table of ``source_dir``, or the files in ``feed_dir``.
+    """
+    state = state_dir or work_dir(spark, "monthly_claim_totals", state_key(feed_dir or source_dir))
+    stream = stream_table(spark, source_dir, "claim_txn", files_per_batch, feed_dir)
     table = f"{state}/totals"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +54,8 @@ def monthly_claim_totals_stream(spark: SparkSession, source_dir: str, state_dir:
     return read_snapshot(spark, table)
 
 
-WATERMARK_SCHEMA = T.StructType([T.StructField("posted_through", T.TimestampNTZType())])
+WATERMARK_SCHEMA = T.StructType([T.StructField("posted_through", T.TimestampNTZType()),
+                                 T.StructField("as_of", T.TimestampNTZType())])
 ROLLUP_COLUMNS = ["patient_number", "facility_state", "facility", "latest_procedure_code", "latest_service_date"]
 
 
@@ -66,7 +67,9 @@ def claim_incremental_refresh(spark: SparkSession, source_dir: str, as_of=DEFAUL
     the recomputed rows of the patients its new transactions touch, plus a
     deletion marker for touched patients that no longer have a row. The current
     rollup is the latest change per patient number, so a refresh costs the
-    touched patients, not the whole rollup. ``posted_through`` limits a run to
+    touched patients, not the whole rollup. When ``as_of`` moves, patients with
+    claims between the old and the new start of the report period are touched too.
+    ``posted_through`` limits a run to
     transactions posted up to that moment (default: everything available).
 
     The change version is written before its watermark; a run that stops in
@@ -75,7 +78,7 @@ def claim_incremental_refresh(spark: SparkSession, source_dir: str, as_of=DEFAUL
     """
     as_of = as_timestamp(as_of)
     w = Warehouse(spark, source_dir)
-    state = state_dir or work_dir(spark, "claim_rollup_refresh", state_key(source_dir, as_of))
+    state = state_dir or work_dir(spark, "claim_rollup_refresh", state_key(source_dir))
     changes_root, mark_root = f"{state}/changes", f"{state}/watermark"
     last = latest_version(spark, mark_root)
     claims = w.claim_txn
@@ -83,15 +86,21 @@ def claim_incremental_refresh(spark: SparkSession, source_dir: str, as_of=DEFAUL
         # rows without a posting time belong to the first load
         claims = claims.where(F.col("posted_at").isNull()
                               | (F.col("posted_at") <= R.ts_literal(posted_through)))
-    if last is None:
-        new_rows, mark = claims, None
-    else:
-        mark = read_version(spark, mark_root, last, WATERMARK_SCHEMA).first()[0]
-        new_rows = claims.where(F.col("posted_at") > R.ts_literal(mark))
-    new_mark = new_rows.agg(F.max("posted_at")).first()[0]
-    if last is None or new_mark is not None:
+    mark, before = (None, None) if last is None else read_version(spark, mark_root, last, WATERMARK_SCHEMA).first()
+    new_rows = claims
+    if mark is not None:
+        # rows without a posting time may be new in any run, so their patients are always recomputed
+        new = F.col("posted_at").isNull() | (F.col("posted_at") > R.ts_literal(mark))
+        if before != as_of:
+            # claims that the moved report period lets in or drops
+            cutoffs = [R.months_before(t, 12) for t in (before, as_of)]
+            new |= F.col("service_date").between(F.least(*cutoffs), F.greatest(*cutoffs))
+        new_rows = claims.where(new)
+    new_mark, rows = new_rows.agg(F.max("posted_at"), F.count(F.lit(1))).first()
+    new_mark = max((m for m in (mark, new_mark) if m is not None), default=None)
+    if mark is None or rows:
         n = 0 if last is None else last + 1
-        if last is None:
+        if mark is None:
             changes = claim_rollup(claims, w.dim_patient, w.dim_location, w.dim_procedure, as_of)
             changes = changes.withColumn("deleted", F.lit(False))
         else:
@@ -110,8 +119,7 @@ def claim_incremental_refresh(spark: SparkSession, source_dir: str, as_of=DEFAUL
             changes = (fresh.withColumn("deleted", F.lit(False))
                        .unionByName(gone.withColumn("deleted", F.lit(True))))
         write_version(changes.withColumn("version", F.lit(n)), changes_root, n)
-        write_version(spark.createDataFrame([(new_mark if new_mark is not None else mark,)], WATERMARK_SCHEMA),
-                      mark_root, n)
+        write_version(spark.createDataFrame([(new_mark, as_of)], WATERMARK_SCHEMA), mark_root, n)
         last = n
     log = spark.read.parquet(*[f"{changes_root}/{version_name(v)}"
                                for v in complete_versions(spark, changes_root) if v <= last])

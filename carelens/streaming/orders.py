@@ -1,19 +1,15 @@
 """Incremental load of the staged order feed with Structured Streaming.
 
-New feed files are read as a stream with the declared schema and checked
-against the feed's rules. Two streaming queries consume them:
-
-* ``quarantine``: appends the rows that break a rule, with the rules they
-  break, and refreshes the daily quality metrics for the batch's load days;
-* ``current``: a streaming aggregation keeps, per order, the valid row with the
-  greatest (load date, status, order date) in the state store. In update mode
-  each micro-batch emits only the orders that received rows, and that batch of
-  changes is written under its batch id, so a batch costs the size of the
-  batch, not of the table.
-
-The current-order table is the latest change per order. Restarts are safe:
-each query's checkpoint records consumed files and aggregation state, and a
-replayed batch rewrites the same folder with the same rows.
+New feed files are read once, as a stream with the declared schema, and checked
+against the feed's rules. Each micro-batch writes, under its batch id:
+
+* ``quarantine``: the rows that break a rule, with the rules they break;
+* ``changes``: the latest valid version of every order in the batch;
+* ``received``: the columns that the daily quality metrics need, of all rows.
+
+No streaming state is kept: the current-order table is the latest change per
+order. Restarts are safe, since the checkpoint records consumed files and a
+replayed batch rewrites its own folders with the same rows.
 """
 
 from __future__ import annotations
@@ -22,73 +18,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.config import path_exists, state_key, work_dir
-from carelens.plans.quality import quality_metrics, staged_rules, store_metrics, valid_rows, with_broken_rules
-from carelens.sources.tables import SCHEMAS, Warehouse
+from carelens.plans.quality import metrics_by_load_day, staged_rules, valid_rows, with_broken_rules
+from carelens.sources.snapshots import write_snapshot
+from carelens.sources.tables import SCHEMAS, Warehouse, stream_table
 
 STAGED_COLUMNS = [f.name for f in SCHEMAS["staged_orders"].fields]
 _RANKED = ["load_date", "order_status", "order_date"]
 _OTHERS = [c for c in STAGED_COLUMNS if c not in ("order_id", *_RANKED)]
 
 
-def _best_row() -> F.Column:
-    """Struct whose maximum is the latest version: load date, then status, then order date."""
-    return F.struct(*_RANKED, *_OTHERS)
-
-
-def _expand(best: DataFrame) -> DataFrame:
-    return best.select("order_id", *[F.col(f"_b.{c}").alias(c) for c in STAGED_COLUMNS if c != "order_id"]).select(
-        *STAGED_COLUMNS)
-
-
 def latest_valid_rows(rows: DataFrame) -> DataFrame:
-    """One row per order_id: greatest load_date, then order_status, then order_date (batch form)."""
-    return _expand(rows.groupBy("order_id").agg(F.max(_best_row()).alias("_b")))
+    """One row per order_id: greatest load_date, then order_status, then order_date, then the other columns."""
+    best = rows.groupBy("order_id").agg(F.max(F.struct(*_RANKED, *_OTHERS)).alias("_b"))
+    return best.select(*[F.col(c if c == "order_id" else f"_b.{c}").alias(c) for c in STAGED_COLUMNS])
 
 
 def incremental_order_load(spark: SparkSession, source_dir: str, state_dir: str | None = None,
-                           feed_dir: str | None = None, pattern: str = "staged_orders*.parquet",
-                           files_per_batch: int = 1) -> DataFrame:
+                           feed_dir: str | None = None, files_per_batch: int = 64) -> DataFrame:
     """Consume every feed file not yet loaded and return the current valid version of every order.
 
-    ``feed_dir`` (default: ``source_dir``) is watched for files matching
-    ``pattern``; the crosswalks and code list for the metrics come from
-    ``source_dir``. State lives under ``state_dir`` (default: a folder in the
-    session's checkpoint dir named after the feed).
+    The feed is the staged_orders table of ``source_dir``, or the files in
+    ``feed_dir``; the crosswalks and code list for the metrics come from
+    ``source_dir``. The daily quality metrics are renewed for every load date
+    that the new files touch. State lives under ``state_dir`` (default: a folder
+    in the session's checkpoint dir named after the feed).
     """
-    feed = feed_dir or source_dir
-    state = state_dir or work_dir(spark, "incremental_order_load", state_key(feed, pattern))
-    w = Warehouse(spark, source_dir)
-
-    def read_feed() -> DataFrame:
-        return with_broken_rules(spark.readStream.schema(SCHEMAS["staged_orders"])
-                                 .option("pathGlobFilter", pattern).option("maxFilesPerTrigger", files_per_batch)
-                                 .parquet(feed), staged_rules())
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.size("broken_rules") > 0).write.mode("overwrite").parquet(
-            f"{state}/quarantine/batch={batch_id}")
-        valid = valid_rows(batch)
-        first_day = valid.agg(F.min(F.to_date("load_date"))).first()[0]
-        if first_day is not None:
-            m = quality_metrics(valid, w.patient_xwalk, w.facility_xwalk, w.code_ref, first_day)
-            store_metrics(spark, m, f"{state}/quality_metrics", first_day)
-
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{state}/changes/batch={batch_id}")
-
-    q1 = (read_feed().writeStream.foreachBatch(quarantine)
-          .option("checkpointLocation", f"{state}/checkpoint/quarantine").trigger(availableNow=True).start())
-    latest = valid_rows(read_feed()).groupBy("order_id").agg(F.max(_best_row()).alias("_b"))
-    q2 = (latest.writeStream.outputMode("update").foreachBatch(publish)
-          .option("checkpointLocation", f"{state}/checkpoint/current").trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
+    state = state_dir or work_dir(spark, "incremental_order_load", state_key(feed_dir or source_dir))
+    feed = with_broken_rules(stream_table(spark, source_dir, "staged_orders", files_per_batch, feed_dir), staged_rules())
+    loaded: list[str] = []
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        parts = {"quarantine": rows.where(F.size("broken_rules") > 0), "changes": latest_valid_rows(valid_rows(rows)),
+                 "received": rows.select("load_date", "patient_id", "facility_id", "code")}
+        for name, part in parts.items():
+            part.write.mode("overwrite").parquet(f"{state}/{name}/batch={batch_id}")
+        rows.unpersist()
+        loaded.append(f"{state}/received/batch={batch_id}")
+
+    query = (feed.writeStream.foreachBatch(load).option("checkpointLocation", f"{state}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if loaded:
+        w = Warehouse(spark, source_dir)
+        metrics = metrics_by_load_day(spark.read.parquet(f"{state}/received"), w.patient_xwalk, w.facility_xwalk, w.code_ref)
+        touched = spark.read.parquet(*loaded).select(F.to_date("load_date").alias("metric_date")).distinct()
+        write_snapshot(metrics.join(touched, "metric_date", "left_semi").repartition("metric_date"),
+                       f"{state}/quality_metrics", partition_by=["metric_date"])
     return current_orders(spark, state)
 
 
 def current_orders(spark: SparkSession, state: str) -> DataFrame:
-    """The current-order table: the latest emitted version of every order."""
+    """The current-order table: the latest valid version of every order over all batches."""
     if not path_exists(spark, f"{state}/changes"):
         return spark.createDataFrame([], SCHEMAS["staged_orders"])
-    changes = spark.read.parquet(f"{state}/changes")
-    return _expand(changes.groupBy("order_id").agg(F.max("_b").alias("_b")))
+    return latest_valid_rows(spark.read.schema(SCHEMAS["staged_orders"]).parquet(f"{state}/changes"))

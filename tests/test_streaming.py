@@ -1,10 +1,12 @@
 import datetime as dt
 
 import pyarrow.parquet as pq
-from conftest import ODD, SF, assert_same, duck_for
+import pytest
+from conftest import ODD, SF, SMALL, assert_same, duck_for, spark_rows
 from pyspark.sql import functions as F
 
-from carelens.plans.quality import staged_rules, with_broken_rules
+from carelens.plans.fulfillment import patient_claim_rollup
+from carelens.plans.quality import daily_quality_metrics, staged_rules, with_broken_rules
 from carelens.plans.sql import load
 from carelens.streaming import claims, orders
 
@@ -32,9 +34,9 @@ def test_order_stream_in_many_batches_and_replay(spark, tmp_path):
     feed.mkdir()
     _split_by_month(f"{ODD}/staged_orders.parquet", "load_date", str(feed))
     state = str(tmp_path / "state")
-    got = orders.incremental_order_load(spark, ODD, state_dir=state, feed_dir=str(feed), pattern="*.parquet")
+    got = orders.incremental_order_load(spark, ODD, state_dir=state, feed_dir=str(feed), files_per_batch=1)
     assert_same(got, duck_for(ODD), load("incremental_order_load"))
-    again = orders.incremental_order_load(spark, ODD, state_dir=state, feed_dir=str(feed), pattern="*.parquet")
+    again = orders.incremental_order_load(spark, ODD, state_dir=state, feed_dir=str(feed))
     assert_same(again, duck_for(ODD), load("incremental_order_load"))
     quarantined = spark.read.parquet(f"{state}/quarantine").count()
     invalid = with_broken_rules(spark.read.parquet(f"{ODD}/staged_orders.parquet"), staged_rules())
@@ -45,8 +47,7 @@ def test_claim_totals_stream_equals_batch(spark, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
     _split_by_month(f"{ODD}/claim_txn.parquet", "posted_at", str(feed))
-    got = claims.monthly_claim_totals_stream(spark, ODD, state_dir=str(tmp_path / "s"), feed_dir=str(feed),
-                                             pattern="*.parquet", files_per_batch=3)
+    got = claims.monthly_claim_totals_stream(spark, ODD, state_dir=str(tmp_path / "s"), feed_dir=str(feed), files_per_batch=3)
     assert_same(got, duck_for(ODD), load("monthly_claim_totals_stream"))
 
 
@@ -73,3 +74,53 @@ def test_refresh_after_a_stop_between_writes_merges_once(spark, tmp_path):
     leftover.write.mode("overwrite").parquet(f"{state}/changes/v=000000000001")
     out = claims.claim_incremental_refresh(spark, ODD, state_dir=state)
     assert_same(out, duck_for(ODD), load("claim_incremental_refresh"))
+
+
+def _as_folders(spark, source, target, *split):
+    """The same tables, those in ``split`` stored as folders of several part files."""
+    for name in ("staged_orders", "claim_txn", "patient_xwalk", "facility_xwalk", "code_ref", "dim_patient",
+                 "dim_location", "dim_procedure"):
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        (df.repartition(5) if name in split else df.coalesce(1)).write.parquet(f"{target}/{name}.parquet")
+    return str(target)
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    folder = _as_folders(spark, ODD, tmp_path / "tables", "staged_orders", "claim_txn")
+    state = tmp_path / "orders"
+    got = orders.incremental_order_load(spark, folder, state_dir=str(state), files_per_batch=2)
+    assert_same(got, duck_for(ODD), load("incremental_order_load"))
+    totals = claims.monthly_claim_totals_stream(spark, folder, state_dir=str(tmp_path / "claims"), files_per_batch=2)
+    assert_same(totals, duck_for(ODD), load("monthly_claim_totals_stream"))
+    # the metrics of every load date equal those computed for that date alone
+    stored = spark.read.parquet(f"{state}/quality_metrics")
+    days = sorted(r[0] for r in stored.select("metric_date").distinct().collect())
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        want = daily_quality_metrics(spark, ODD, report_date=day, output_dir=str(tmp_path / "metrics"))
+        assert spark_rows(stored.where(F.col("metric_date") == day).select(*want.columns)) == spark_rows(want)
+
+
+def test_missing_feed_is_an_error(spark, tmp_path):
+    for job in (orders.incremental_order_load, claims.monthly_claim_totals_stream):
+        with pytest.raises(FileNotFoundError):
+            job(spark, str(tmp_path / "nowhere"), state_dir=str(tmp_path / "state"))
+
+
+def test_refresh_follows_a_moving_report_date_and_late_rows(spark, tmp_path):
+    folder, state = _as_folders(spark, SMALL, tmp_path / "tables"), str(tmp_path / "state")
+    late = spark.read.parquet(f"{SMALL}/claim_txn.parquet").where("txn_id % 3 = 0")
+    for k, day in enumerate((dt.datetime(2026, 1, 1), dt.datetime(2026, 4, 1), dt.datetime(2026, 7, 1, 12))):
+        if k == 1:  # made-up late arrivals, with and without a posting time
+            rows = late.withColumn("txn_id", F.col("txn_id") + 10_000_000).withColumn(
+                "posted_at", F.when(F.col("txn_id") % 2 == 0, F.lit("2026-12-01").cast("timestamp_ntz"))).withColumn(
+                "service_date", F.date_add("service_date", 30))
+            rows.write.mode("append").parquet(f"{folder}/claim_txn.parquet")
+        got = claims.claim_incremental_refresh(spark, folder, as_of=day, state_dir=state)
+        assert spark_rows(got) == spark_rows(patient_claim_rollup(spark, folder, as_of=day))
+
+
+def test_refresh_after_a_load_without_posting_times(spark, tmp_path):
+    folder, state = _as_folders(spark, SMALL, tmp_path / "tables"), str(tmp_path / "state")
+    claims.claim_incremental_refresh(spark, folder, state_dir=state, posted_through=dt.datetime(1990, 1, 1))
+    got = claims.claim_incremental_refresh(spark, folder, state_dir=state)
+    assert spark_rows(got) == spark_rows(patient_claim_rollup(spark, folder))
