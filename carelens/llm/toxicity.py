@@ -113,7 +113,8 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     are used when there are fewer. Rows with another or no label are ignored.
     Without both labels, every text gets the same score.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                           F.col(label_col).cast("int").alias("toxic"))
     rows = rows.where("toxic in (0, 1)")
     total = rows.count()
     share = min(1.0, max_rows / max(1, total))
@@ -132,4 +133,6 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     found = chosen.select("text", "toxic").repartition(1).sortWithinPartitions("toxic", "text").mapInArrow(
         fit, "weights binary, constant double").first()
+    if found is None:
+        return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), -5.0)
     return ToxicityModel(np.frombuffer(found["weights"], np.float32), found["constant"])
