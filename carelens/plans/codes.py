@@ -148,11 +148,15 @@ def _wheelchair_k(code, desc):
     return R.col(code).startswith("K") & F.coalesce(F.upper(R.col(desc)).contains("WHEELCHAIR"), F.lit(False))
 
 
+def in_expanded_set() -> "F.Column":
+    """Core code, known supply code, or wheelchair code of a row with ``procedure_code`` and its description."""
+    return (F.coalesce(R.is_core_code("procedure_code"), F.lit(False)) | R.in_codes("procedure_code", EXPANSION_SUPPLY_CODES)
+            | F.coalesce(_wheelchair_k("procedure_code", "procedure_description"), F.lit(False)))
+
+
 def expansion(usage: DataFrame) -> DataFrame:
-    code = F.col("procedure_code")
-    current = F.coalesce(R.is_core_code(code), F.lit(False))
-    expanded = current | R.in_codes(code, EXPANSION_SUPPLY_CODES) | F.coalesce(
-        _wheelchair_k("procedure_code", "procedure_description"), F.lit(False))
+    current = F.coalesce(R.is_core_code("procedure_code"), F.lit(False))
+    expanded = in_expanded_set()
     agg = usage.agg(
         F.count_distinct(F.when(current, F.col("patient_number"))).alias("patients_with_current_codes"),
         F.count_distinct(F.when(expanded, F.col("patient_number"))).alias("patients_with_expanded_codes"))

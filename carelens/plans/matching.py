@@ -16,13 +16,14 @@ transactions a placeholder patient holds. Order-claim range joins then run on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.config import DEFAULT_AS_OF, as_date, as_timestamp, result_dir
 from carelens.functions import rules as R
 from carelens.operators.joins import exists_in_window, first_in_window, window_pairs
 from carelens.plans.fulfillment import ORDER_TYPE_EQUIPMENT
+from carelens.plans import codes
 from carelens.sources.snapshots import materialize, read_snapshot, write_run, write_snapshot
 from carelens.sources.tables import Warehouse
 
@@ -53,8 +54,9 @@ def order_rows(order_log: DataFrame, patient: DataFrame, facility: DataFrame, as
         "source_system_key")
 
 
-def _claim_base(claim_txn: DataFrame, dim_procedure: DataFrame, as_of, months: int) -> DataFrame:
-    proc = dim_procedure.where(R.is_core_code("procedure_code")).select("procedure_key", "procedure_code")
+def _claim_base(claim_txn: DataFrame, dim_procedure: DataFrame, as_of, months: int,
+                chosen: Column | None = None) -> DataFrame:
+    proc = dim_procedure.where(R.is_core_code("procedure_code") if chosen is None else chosen).select("procedure_key", "procedure_code")
     return (claim_txn
             .where(F.col("claim_id").isNotNull() & (F.col("service_date") > R.months_before(as_of, months)))
             .join(proc, "procedure_key", "inner"))
@@ -522,3 +524,51 @@ def order_tracking_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
     return read_snapshot(spark, path).drop("order_month").select(
         "order_number", "order_day", "facility_name", "provider_name", "claim_txn_id", "claim_service_date",
         "days_to_claim", "status", "outcome")
+
+
+def denied_lines(orders: DataFrame, claims: DataFrame, w: Warehouse, as_of, max_days: int = MAX_DAYS) -> DataFrame:
+    """Each denied order with each denied line linked to it, and the orders that share the line."""
+    key = ["link_key", "order_day"]
+    denied = statuses(orders, claims, as_of, max_days).where(F.col("status") == "denied").select(*key).distinct()
+    lines = _with_claim_dims(_claim_base(w.claim_txn.where(F.col("line_status") == "Denied"), w.dim_procedure, as_of, 18),
+                             w.dim_patient, w.dim_location).select(
+        F.col("link_key").alias("_key"), "txn_id", "claim_id", "service_date", "procedure_code", "denial_reason",
+        "denial_category", "amount")
+    o = orders.join(denied, key, "left_semi")
+    days = F.datediff("service_date", "order_day")
+    rows = o.join(lines, (F.col("link_key") == F.col("_key")) & (days >= 0) & (days <= max_days)).select(
+        "order_number", "order_day", "facility_state", "facility_name", "provider_name", "mrn",
+        *(c for c in lines.columns if c != "_key")).distinct()
+    shared = rows.groupBy("txn_id").agg(F.count_distinct("order_number").alias("orders_on_line"))
+    return rows.join(shared, "txn_id").select(*rows.columns, "orders_on_line")
+
+
+def denied_order_recovery(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Worklist of orders unfilled because their claims were denied, with each denied line's reason and amount."""
+    m = MatchInputs(spark, source_dir, as_of)
+    return denied_lines(m.orders, m.claims, m.w, as_of)
+
+
+def expanded_fill(w: Warehouse, orders: DataFrame, as_of, max_days: int = MAX_DAYS) -> DataFrame:
+    """Orders per month that have a claim in the window under the core and under the expanded code set."""
+    base = _claim_base(w.claim_txn, w.dim_procedure, as_of, 18, codes.in_expanded_set())
+    per_day = base.groupBy("patient_key", "location_key", "service_date").agg(
+        F.max(R.is_core_code("procedure_code")).alias("core"))
+    days = _with_claim_dims(per_day, w.dim_patient, w.dim_location).where(F.col("link_key").isNotNull()).groupBy(
+        F.col("link_key").alias("_key"), "service_date").agg(F.max("core").alias("core"))
+    key = ["link_key", "order_day"]
+    after = F.datediff("service_date", "order_day")
+    found = (orders.select(*key).distinct().join(days, (F.col("link_key") == F.col("_key")) & (after >= 0) & (after <= max_days))
+             .groupBy(*key).agg(F.max("core").alias("core"), F.lit(True).alias("any")))
+    g = orders.join(found, key, "left").groupBy(R.month_start("order_day").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.coalesce("core", F.lit(False))).alias("filled_current"),
+        F.count_if(F.coalesce("any", F.lit(False))).alias("filled_expanded"))
+    g = g.withColumn("newly_filled", F.col("filled_expanded") - F.col("filled_current"))
+    return g.select("*", *(R.pct(n, "orders").alias(c) for n, c in (
+        ("filled_current", "current_pct"), ("filled_expanded", "expanded_pct"), ("newly_filled", "gain_pct"))))
+
+
+def expanded_code_fill_rate(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly fill rate if supply and wheelchair codes joined the core codes, next to the current rate."""
+    m = MatchInputs(spark, source_dir, as_of)
+    return expanded_fill(m.w, m.orders, as_of)
