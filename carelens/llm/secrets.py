@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -85,13 +86,14 @@ def link_parts(certain: list[Span], weak: list[Span], scope: int) -> list[Span]:
     by_role: dict[int, list[tuple[int, int]]] = {SECRET: [], IDENTIFIER: [], ENDPOINT: []}
     for kind, start, end in sorted(certain + weak, key=lambda s: s[2]):
         by_role[ROLE[kind]].append((end, start))
+    # least start of each part and all that end later, as one part may contain another
+    begins = {role: list(accumulate((start for _, start in reversed(parts)), min))[::-1] for role, parts in by_role.items()}
     kept = []
     for kind, start, end in weak:
         for role in COMPLETED_BY[ROLE[kind]]:
             others = by_role[role]
             at = bisect_left(others, (start - scope, -1))
-            # the first part that ends inside or after the scope's start; parts of one role hardly overlap
-            if at < len(others) and others[at][1] <= end + scope:
+            if at < len(others) and begins[role][at] <= end + scope:
                 kept.append((kind, start, end))
                 break
     return kept

@@ -1,9 +1,10 @@
 """Toxicity by a linear classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
-A text is the set of its n-grams, hashed into a table of fixed size. Each n-gram
-is scaled by the log ratio of its frequency in toxic and in other texts, and a
-logistic regression is fitted on the scaled features. The fitted model is one
-weight per table entry, so scoring sums the weights of a text's distinct n-grams.
+N-grams are hashed into a table of fixed size and count by the logarithm of their
+occurrences, because some toxic texts differ only in how often common parts of
+words return. Each n-gram is scaled by the log ratio of its counts in toxic and in
+other texts, and a logistic regression is fitted on the scaled features. The fitted
+model is one weight per table entry, so scoring is a weighted sum over a text.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from carelens.llm.words import chunks
 
 TABLE_BITS = 18
 LENGTHS = (4, 5)
+LEAST_RATIO = 0.5  # n-grams about as frequent on both sides tell nothing
 
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[65:91] += 32  # lower case
@@ -28,13 +30,14 @@ _FOLD[[9, 10, 11, 12, 13]] = 32
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class NgramSets:
-    """The distinct hashed n-grams of texts; reuses one table to drop repeats without sorting."""
+class NgramCounts:
+    """Distinct hashed n-grams of texts with the logarithm of their counts; reuses its tables to count without sorting."""
 
     def __init__(self) -> None:
-        self.seen = np.zeros(1 << TABLE_BITS, np.int32)
+        self.last = np.zeros(1 << TABLE_BITS, np.int32)
+        self.count = np.zeros(1 << TABLE_BITS, np.int32)
 
-    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         order = np.arange(1 << 16, dtype=np.int32)
         for _, _, data, offsets in chunks(texts):
             codes = _FOLD[data]
@@ -51,8 +54,12 @@ class NgramSets:
                 found = np.concatenate(keys).astype(np.int32) if keys else np.zeros(0, np.int32)
                 if len(order) < len(found):
                     order = np.arange(len(found), dtype=np.int32)
-                self.seen[found] = order[:len(found)]
-                yield found[self.seen[found] == order[:len(found)]]
+                np.add.at(self.count, found, 1)
+                self.last[found] = order[:len(found)]
+                own = found[self.last[found] == order[:len(found)]]
+                times = np.log1p(self.count[own], dtype=np.float32)
+                self.count[own] = 0
+                yield own, times
 
 
 @dataclass(frozen=True)
@@ -69,34 +76,32 @@ class ToxicityModel:
         @F.pandas_udf("double")
         def apply(texts: pd.Series) -> pd.Series:
             weights, constant = shared.value
-            sets = NgramSets()
-            sums = np.array([weights[s].sum(dtype=float) for s in sets(pa.array(texts, pa.string(), from_pandas=True))])
+            grams = NgramCounts()(pa.array(texts, pa.string(), from_pandas=True))
+            sums = np.array([(weights[own] * times).sum(dtype=float) for own, times in grams])
             return pd.Series(1 / (1 + np.exp(-np.clip(sums + constant, -50, 50))))
 
         return apply(text)
 
 
-def _fit(sets: list[np.ndarray], toxic: np.ndarray, steps: int = 150, ridge: float = 0.02) -> tuple[np.ndarray, float]:
-    """Logistic regression on n-gram sets scaled by their log-count ratios; full-batch Adam."""
+def _fit(grams: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, steps: int = 150,
+         ridge: float = 10.0) -> tuple[np.ndarray, float]:
+    """Logistic regression on n-gram counts scaled by their log-count ratios; full-batch Adam."""
     size = 1 << TABLE_BITS
-    lengths = np.array([len(s) for s in sets])
-    flat = np.concatenate(sets)
-    label = np.repeat(toxic, lengths)
-    hits, others = np.bincount(flat[label == 1], minlength=size), np.bincount(flat[label == 0], minlength=size)
-    ratio = np.log((hits + 1) / (toxic.sum() + 2)) - np.log((others + 1) / ((1 - toxic).sum() + 2))
-    telling = (hits + others >= 3) & (np.abs(ratio) > 0.5)
-    keep = telling[flat]
-    owner = np.repeat(np.arange(len(sets)), lengths)[keep]
+    flat, times = (np.concatenate([g[k] for g in grams]) for k in (0, 1))
+    owner = np.repeat(np.arange(len(grams)), [len(own) for own, _ in grams])
+    hits, others = (np.bincount(flat, times * side[owner], size) + 1 for side in (toxic, 1 - toxic))
+    ratio = np.log(hits / hits.sum()) - np.log(others / others.sum())
+    keep = ((np.bincount(flat, minlength=size) >= 3) & (np.abs(ratio) > LEAST_RATIO))[flat]
+    owner = owner[keep]
     used, column = np.unique(flat[keep], return_inverse=True)
     scale = ratio[used]
-    value = scale[column]
+    value = scale[column] * times[keep]
     w, constant = np.zeros(len(used)), float(np.log((toxic.sum() + 1) / ((1 - toxic).sum() + 1)))
     m, v = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, steps + 1):
-        margin = np.bincount(owner, value * w[column], len(sets)) + constant
+        margin = np.bincount(owner, value * w[column], len(grams)) + constant
         error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic
-        slope = np.append(np.bincount(column, value * error[owner], len(used)) / len(sets) + ridge * w / len(sets),
-                          error.mean())
+        slope = np.append((np.bincount(column, value * error[owner], len(used)) + ridge * w) / len(grams), error.mean())
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope ** 2
         move = 0.02 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
         w, constant = w - move[:-1], constant - move[-1]
@@ -121,12 +126,12 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     chosen = rows.where(F.pmod(F.xxhash64(F.lit(3), "id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, labels, reader = [], [], NgramSets()
+        grams, labels, reader = [], [], NgramCounts()
         for batch in batches:
-            sets += list(reader(batch.column(0)))
+            grams += list(reader(batch.column(0)))
             labels.append(batch.column(1).to_numpy(zero_copy_only=False))
         toxic = np.concatenate(labels) if labels else np.zeros(0)
-        weights, constant = (_fit(sets, toxic) if 0 < toxic.sum() < len(toxic)
+        weights, constant = (_fit(grams, toxic) if 0 < toxic.sum() < len(toxic)
                              else (np.zeros(1 << TABLE_BITS, np.float32), 10.0 * (toxic.sum() > 0) - 5))
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([float(constant)])],
                                          names=["weights", "constant"])

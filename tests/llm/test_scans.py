@@ -30,6 +30,17 @@ def test_weak_parts_need_a_completing_part_in_scope():
     assert [k for k, _, _ in secrets.find_secrets(f"password=abcd12345 on 10.0.0.7 {'word ' * 60} 10.0.0.8")] == ["assign", "server"]
 
 
+def test_linking_against_all_pairs():
+    draw = np.random.default_rng(4)
+    for _ in range(200):
+        parts = [(secrets.KINDS[draw.integers(6)], s := int(draw.integers(400)), s + int(draw.integers(1, 150))) for _ in range(9)]
+        certain, weak = ([p for p in parts if (p[0] in secrets.BASE_KINDS) == base] for base in (True, False))
+        free = [w for w in weak if not any(c[1] < w[2] and w[1] < c[2] for c in certain)]
+        near = [w for w in free if any(secrets.ROLE[o[0]] in secrets.COMPLETED_BY[secrets.ROLE[w[0]]]
+                                       and o[2] >= w[1] - 30 and o[1] <= w[2] + 30 for o in certain + free)]
+        assert sorted(secrets.link_parts(certain, weak, 30)) == sorted(near)
+
+
 def test_secret_spans_of_rows(spark):
     docs = documents(spark, [(1, None), (2, ""), (3, f"{'a b ' * 50_000}{KEY}")])
     got = {r.doc_id: r.spans for r in docs.select("doc_id", secrets.span_list(secrets.secret_spans(F.col("text"))).alias("spans")).collect()}
@@ -71,6 +82,18 @@ def test_toxicity_on_held_out_texts(spark):
         assert docs.limit(3).select(few.score(F.col("text")).alias("s")).where("s < 0.3").count() == 3
 
 
+def test_toxicity_that_shows_in_how_often_a_word_returns(spark):
+    # every text holds the invented word; toxic ones repeat it
+    def text(k):
+        words = prose(k, 80).split()
+        return " ".join(w + " snarkface" * (i % (8 if k % 4 == 0 else 79) == 0) for i, w in enumerate(words))
+
+    docs = documents(spark, [(k, text(k)) for k in range(400)]).withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
+    model = toxicity.train_toxicity(docs.where("doc_id < 300"))
+    rows = docs.where("doc_id >= 300").select("toxic", model.score(F.col("text")).alias("s")).collect()
+    assert np.mean([(r.s >= 0.3) == bool(r.toxic) for r in rows]) > 0.98
+
+
 def test_benchmark_copies(spark):
     items = [prose(1000 + k, 30 + k) for k in range(6)]
     table = spark.createDataFrame([*enumerate(items), (7, None), (8, "w1 w2"), (9, ""), (0, items[0]), (None, items[1])],
