@@ -51,15 +51,15 @@ class NgramCounts:
                         for k in range(1, n):
                             key |= own[k:k + size] << np.uint64(8 * k)
                         keys.append((key * _SPREAD + np.uint64(n)) * _SPREAD >> np.uint64(64 - TABLE_BITS))
-                found = np.concatenate(keys).astype(np.int32) if keys else np.zeros(0, np.int32)
+                found = np.concatenate(keys).astype(np.int64) if keys else np.zeros(0, np.int64)
                 if len(order) < len(found):
                     order = np.arange(len(found), dtype=np.int32)
-                np.add.at(self.count, found, 1)
+                np.add.at(self.count, found, np.int32(1))  # much faster than with a Python number
                 self.last[found] = order[:len(found)]
                 own = found[self.last[found] == order[:len(found)]]
                 times = np.log1p(self.count[own], dtype=np.float32)
                 self.count[own] = 0
-                yield own, times
+                yield own.astype(np.int32), times
 
 
 @dataclass(frozen=True)
@@ -87,15 +87,18 @@ def _fit(grams: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, steps: i
          ridge: float = 10.0) -> tuple[np.ndarray, float]:
     """Logistic regression on n-gram counts scaled by their log-count ratios; full-batch Adam."""
     size = 1 << TABLE_BITS
-    flat, times = (np.concatenate([g[k] for g in grams]) for k in (0, 1))
-    owner = np.repeat(np.arange(len(grams)), [len(own) for own, _ in grams])
-    hits, others = (np.bincount(flat, times * side[owner], size) + 1 for side in (toxic, 1 - toxic))
+    hits, others, texts = np.ones(size), np.ones(size), np.zeros(size, np.int32)
+    for (own, times), side in zip(grams, toxic):
+        (hits if side else others)[own] += times
+        texts[own] += 1
     ratio = np.log(hits / hits.sum()) - np.log(others / others.sum())
-    keep = ((np.bincount(flat, minlength=size) >= 3) & (np.abs(ratio) > LEAST_RATIO))[flat]
-    owner = owner[keep]
-    used, column = np.unique(flat[keep], return_inverse=True)
+    telling = (texts >= 3) & (np.abs(ratio) > LEAST_RATIO)
+    used, place = np.flatnonzero(telling), np.cumsum(telling) - 1
     scale = ratio[used]
-    value = scale[column] * times[keep]
+    kept = [(place[own[k]], times[k]) for own, times in grams for k in [telling[own]]]
+    owner = np.repeat(np.arange(len(grams)), [len(own) for own, _ in kept])
+    column = np.concatenate([own for own, _ in kept])
+    value = scale[column] * np.concatenate([times for _, times in kept])
     w, constant = np.zeros(len(used)), float(np.log((toxic.sum() + 1) / ((1 - toxic).sum() + 1)))
     m, v = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, steps + 1):
