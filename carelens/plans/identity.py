@@ -139,16 +139,23 @@ LINKAGE_FIELDS = {
 }
 
 
+# Links found by a number alone, so that they don't favour records whose names or birth dates agree.
+INDEPENDENT_METHODS = ("Exact_MRN", "SSN")
+
+
 def linkage_weights(patient: DataFrame, dim_patient: DataFrame, patient_xwalk: DataFrame,
                     min_confidence=D("0.80")) -> DataFrame:
     """Fellegi-Sunter m and u probabilities and log2 weights per identifying field.
 
-    m = agreement rate among active crosswalk pairs at or above ``min_confidence``;
+    m = agreement rate among active crosswalk pairs at or above ``min_confidence``
+    that were found without the compared fields;
     u = chance agreement of a random clinical and billing record, computed
     exactly from value frequencies (sum over values of count_src * count_billing,
-    over the product of the record counts), so no record pairs are formed.
+    over the product of the record counts), so no record pairs are formed. A
+    field without linked pairs or values has null probabilities and weights.
     """
-    links = (patient_xwalk.where(F.col("active") & (F.col("match_confidence") >= F.lit(D(str(min_confidence)))))
+    links = (patient_xwalk.where(F.col("active") & (F.col("match_confidence") >= F.lit(D(str(min_confidence))))
+                                 & F.col("match_method").isin(*INDEPENDENT_METHODS))
              .select(F.col("source_patient_id").alias("_sid"), F.col("billing_patient_id").alias("patient_key"))
              .distinct())
     src = patient.withColumn("_sid", F.col("patient_id").cast("string"))
@@ -167,8 +174,8 @@ def linkage_weights(patient: DataFrame, dim_patient: DataFrame, patient_xwalk: D
         nb = bv.agg(F.sum("_cb").cast("double").alias("_nb"))
         row = (m.crossJoin(chance).crossJoin(ns).crossJoin(nb)
                .select(F.lit(name).alias("field"), "pairs",
-                       (F.col("_agree") / F.col("pairs")).alias("m_prob"),
-                       (F.coalesce(F.col("_same"), F.lit(0.0)) / (F.col("_ns") * F.col("_nb"))).alias("u_prob")))
+                       F.try_divide("_agree", "pairs").alias("m_prob"),
+                       F.try_divide(F.coalesce("_same", F.lit(0.0)), F.col("_ns") * F.col("_nb")).alias("u_prob")))
         rows = row if rows is None else rows.unionByName(row)
     m, u = F.col("m_prob"), F.col("u_prob")
     return rows.select("field", "pairs", "m_prob", "u_prob",

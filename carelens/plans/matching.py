@@ -250,92 +250,86 @@ def strategies(orders: DataFrame, claims: DataFrame, max_days: int = MAX_DAYS) -
     return out.select("strategy", "orders", "matched", R.pct("matched", "orders").alias("match_rate_pct"))
 
 
-def statuses(orders: DataFrame, claims: DataFrame, as_of, max_days: int = MAX_DAYS) -> DataFrame:
-    """Each order row classed filled, pending, denied or not filled from its linked claims."""
-    c = claims.where(F.col("link_key").isNotNull()).select(
-        "link_key", F.col("service_date").alias("_sd"), "n", "n_paid", "n_pending", "n_denied")
-    c = c.withColumnRenamed("link_key", "_ck")
-    o = orders.select("link_key", "order_day").where(
-        F.col("link_key").isNotNull() & F.col("order_day").isNotNull()).distinct()
-    days = F.datediff(c["_sd"], o["order_day"])
-    j = o.join(c, (o["link_key"] == c["_ck"]) & (days >= 0) & (days <= max_days), "inner")
-    per = j.groupBy("link_key", "order_day").agg(
-        F.sum("n").alias("claims"), F.sum("n_paid").alias("_paid"),
-        F.sum("n_pending").alias("_pending"), F.sum("n_denied").alias("_denied"))
-    r = orders.join(per, ["link_key", "order_day"], "left")
-    claims_n = F.coalesce(F.col("claims"), F.lit(0)).cast("long")
+def linked_claims(orders: DataFrame, claims: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
+    """First claim and claim counts by status for every link key and order day with claims in the window.
+
+    Claims are summed to one row per link key and day before the range join, so
+    a patient seen at many places joins once a day.
+    """
+    counts = ("n", "n_paid", "n_pending", "n_denied")
+    c = (claims.where(F.col("link_key").isNotNull() & F.col("service_date").isNotNull())
+         .groupBy(F.col("link_key").alias("_key"), "service_date")
+         .agg(*(F.sum(n).alias(n) for n in counts), F.min(F.struct("txn_id")).alias("_txn")))
+    days = F.datediff("service_date", "order_day")
+    j = orders.select("link_key", "order_day").distinct().join(
+        c, (F.col("link_key") == F.col("_key")) & (days >= 0) & (days <= max_days))
+    return j.groupBy("link_key", "order_day").agg(
+        *(F.sum(n).alias(n) for n in counts), F.min(F.struct("service_date", "_txn.txn_id")).alias("first"))
+
+
+def _status(as_of, max_days: int) -> Column:
+    """Status of an order row that carries its :func:`linked_claims`."""
     window_open = F.lit(as_date(as_of)) <= F.date_add("order_day", max_days)
-    status = (F.when(F.col("link_key").isNull() | F.col("order_day").isNull(), "not_filled")
-              .when(F.col("_paid") > 0, "filled")
-              .when(F.col("_pending") > 0, "pending")
-              .when(F.col("_denied") > 0, "denied")
-              .when((claims_n == 0) & window_open, "pending")
-              .otherwise("not_filled"))
-    return r.select("order_number", "order_day", "link_key", claims_n.alias("claims"),
-                    status.alias("status"))
+    return (F.when(F.col("link_key").isNull() | F.col("order_day").isNull(), "not_filled")
+            .when(F.col("n_paid") > 0, "filled")
+            .when(F.col("n_pending") > 0, "pending")
+            .when(F.col("n_denied") > 0, "denied")
+            .when(F.col("n").isNull() & window_open, "pending")
+            .otherwise("not_filled"))
 
 
-# ---------------------------------------------------------------- unmatched outcomes
-SIGNATURE = ["link_key", "order_day", "mrn", "mrn_normalized", "facility_name", "facility_state"]
+def statuses(orders: DataFrame, claims: DataFrame, as_of, max_days: int = MAX_DAYS) -> DataFrame:
+    """Each order row classed filled, pending, denied or not filled from its linked claims."""
+    return orders.join(linked_claims(orders, claims, max_days), ["link_key", "order_day"], "left").select(
+        "order_number", "order_day", "link_key", F.coalesce("n", F.lit(0)).cast("long").alias("claims"),
+        _status(as_of, max_days).alias("status"))
 
 
-def outcome_flags(w: Warehouse, orders: DataFrame, claims: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
-    """One row per distinct order signature with the outcome every such order gets.
+# ---------------------------------------------------------------- unmatched outcomes
+def order_outcomes(w: Warehouse, orders: DataFrame, claims: DataFrame, as_of, max_days: int = MAX_DAYS) -> DataFrame:
+    """Each order row with its first claim, status and outcome, from one range join.
 
     Outcome, first rule that holds: tracked (a first claim within the window);
     patient (no billing patient number equal to the normalized MRN, or no MRN);
     facility (no billing location with the same normalized name in the state);
     code (the patient has no core-code claim at any date); else timing.
     """
-    sig = orders.groupBy(*SIGNATURE).agg(F.count(F.lit(1)).alias("n"))
-    tracked = first_in_window(sig, claims, ["link_key"], "order_day", "service_date", max_days,
-                              payload=[], tie="txn_id").select("link_key", "order_day", F.lit(1).alias("_t"))
-    numbers = (w.dim_patient.select(R.normalize_mrn("patient_number").alias("mrn_normalized"))
-               .where(F.col("mrn_normalized").isNotNull()).distinct().withColumn("_p", F.lit(1)))
-    places = (w.dim_location.select(R.norm_name("facility").alias("_fn"), F.col("state").alias("facility_state"))
-              .where(F.col("_fn").isNotNull() & F.col("facility_state").isNotNull()).distinct()
-              .withColumn("_f", F.lit(1)))
     proc = w.dim_procedure.where(R.is_core_code("procedure_code")).select("procedure_key")
-    coded_keys = (w.claim_txn.where(F.col("claim_id").isNotNull())
-                  .join(proc, "procedure_key", "left_semi").select("patient_key").distinct())
-    coded = (coded_keys.join(w.dim_patient.select("patient_key", "patient_number"), "patient_key")
-             .select(R.normalize_mrn("patient_number").alias("mrn_normalized"))
-             .where(F.col("mrn_normalized").isNotNull()).distinct().withColumn("_c", F.lit(1)))
-    f = (sig.join(tracked, ["link_key", "order_day"], "left")
-         .join(numbers, "mrn_normalized", "left")
-         .withColumn("_fn", R.norm_name("facility_name"))
-         .join(places, ["_fn", "facility_state"], "left")
-         .join(coded, "mrn_normalized", "left"))
-    outcome = (F.when(F.col("_t") == 1, "tracked")
-               .when(F.col("mrn").isNull() | F.col("_p").isNull(), "patient")
-               .when(F.col("_f").isNull(), "facility")
-               .when(F.col("_c").isNull(), "code")
+    coded = (w.claim_txn.where(F.col("claim_id").isNotNull()).join(proc, "procedure_key", "left_semi")
+             .select("patient_key").distinct().withColumn("_coded", F.lit(True)))
+    numbers = (w.dim_patient.select("patient_key", R.normalize_mrn("patient_number").alias("mrn_normalized"))
+               .where(F.col("mrn_normalized").isNotNull()).join(coded, "patient_key", "left")
+               .groupBy("mrn_normalized").agg(F.max("_coded").alias("_coded"), F.lit(True).alias("_billed")))
+    places = (w.dim_location.select(R.norm_name("facility").alias("_name"), F.col("state").alias("facility_state"))
+              .where(F.col("_name").isNotNull() & F.col("facility_state").isNotNull()).distinct()
+              .withColumn("_place", F.lit(True)))
+    rows = (orders.join(linked_claims(orders, claims, max_days), ["link_key", "order_day"], "left")
+            .join(numbers, "mrn_normalized", "left")
+            .withColumn("_name", R.norm_name("facility_name")).join(places, ["_name", "facility_state"], "left"))
+    outcome = (F.when(F.col("n").isNotNull(), "tracked")
+               .when(F.col("mrn").isNull() | F.col("_billed").isNull(), "patient")
+               .when(F.col("_place").isNull(), "facility")
+               .when(F.col("_coded").isNull(), "code")
                .otherwise("timing"))
-    return f.select(*SIGNATURE, "n", outcome.alias("outcome"))
-
+    return rows.select(
+        "order_number", "order_day", "facility_name", "provider_name", F.col("first.txn_id").alias("claim_txn_id"),
+        F.col("first.service_date").alias("claim_service_date"),
+        F.datediff("first.service_date", "order_day").cast("int").alias("days_to_claim"),
+        _status(as_of, max_days).alias("status"), outcome.alias("outcome"))
 
-def _signature_join(orders: DataFrame, flags: DataFrame) -> DataFrame:
-    """Attach each order row's outcome by a null-safe join on its signature columns."""
-    f = flags.select(*[F.col(c).alias(f"_f_{c}") for c in SIGNATURE], "outcome")
-    cond = None
-    for c in SIGNATURE:
-        e = F.col(c).eqNullSafe(F.col(f"_f_{c}"))
-        cond = e if cond is None else cond & e
-    return orders.join(f, cond, "left").drop(*[f"_f_{c}" for c in SIGNATURE])
 
-
-def outcome_totals(flags: DataFrame) -> DataFrame:
-    return (flags.groupBy(R.month_start("order_day").alias("order_month"), "outcome")
+def outcome_totals(per_day: DataFrame) -> DataFrame:
+    return (per_day.groupBy(R.month_start("order_day").alias("order_month"), "outcome")
             .agg(F.sum("n").cast("long").alias("orders")))
 
 
-def daily_metrics(flags: DataFrame) -> DataFrame:
+def daily_metrics(per_day: DataFrame) -> DataFrame:
     o, n = F.col("outcome"), F.col("n")
 
     def count(label):
         return F.coalesce(F.sum(F.when(o == label, n)), F.lit(0)).cast("long")
 
-    g = (flags.where(F.col("order_day").isNotNull()).groupBy(F.col("order_day").alias("metric_date"))
+    g = (per_day.where(F.col("order_day").isNotNull()).groupBy(F.col("order_day").alias("metric_date"))
          .agg(F.sum(n).cast("long").alias("total_orders"), count("tracked").alias("matched_orders"),
               count("patient").alias("patient_mapping_issues"),
               count("facility").alias("facility_mapping_issues"),
@@ -464,7 +458,7 @@ def approx_latency_percentiles(spark: SparkSession, source_dir: str, as_of=DEFAU
 def link_strategy_comparison(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Order-level fill rate under three link rules: state + MRN, state + normalized MRN, system + normalized MRN."""
     m = MatchInputs(spark, source_dir, as_of)
-    return strategies(m.orders, m.claims)
+    return strategies(m.orders, materialize(m.claims, "claim_days"))  # read by every rule
 
 
 def fulfillment_status(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -474,11 +468,11 @@ def fulfillment_status(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
     return statuses(m.orders, m.claims, as_of, max_days)
 
 
-def _outcomes(spark: SparkSession, source_dir: str, as_of) -> tuple[MatchInputs, DataFrame]:
+def _daily_outcomes(spark: SparkSession, source_dir: str, as_of) -> DataFrame:
+    """Orders per day and outcome, stored once for all reports that count them."""
     m = MatchInputs(spark, source_dir, as_of)
-    # stored once, so that every report below reuses one computation
-    flags = materialize(outcome_flags(m.w, m.orders, m.claims), "outcome_flags")
-    return m, flags
+    per_day = order_outcomes(m.w, m.orders, m.claims, as_of).groupBy("order_day", "outcome").agg(F.count(F.lit(1)).alias("n"))
+    return materialize(per_day, "daily_outcomes")
 
 
 def unmatched_reasons(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -487,43 +481,28 @@ def unmatched_reasons(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 
     The daily totals are also written to the wide daily metrics table.
     """
-    _, flags = _outcomes(spark, source_dir, as_of)
-    store_daily_metrics(spark, daily_metrics(flags), as_of, output_dir or result_dir(spark, "daily_match_metrics", source_dir))
-    return outcome_totals(flags)
+    per_day = _daily_outcomes(spark, source_dir, as_of)
+    store_daily_metrics(spark, daily_metrics(per_day), as_of, output_dir or result_dir(spark, "daily_match_metrics", source_dir))
+    return outcome_totals(per_day)
 
 
 def daily_match_metrics(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                         output_dir: str | None = None) -> DataFrame:
     """Wide daily quality rows, stored in the metrics table partitioned by metric_date."""
-    _, flags = _outcomes(spark, source_dir, as_of)
-    return store_daily_metrics(spark, daily_metrics(flags), as_of,
+    per_day = _daily_outcomes(spark, source_dir, as_of)
+    return store_daily_metrics(spark, daily_metrics(per_day), as_of,
                                output_dir or result_dir(spark, "daily_match_metrics", source_dir))
 
 
 def order_tracking_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                           output_dir: str | None = None) -> DataFrame:
     """Per-order tracking rows (first claim, status, outcome), stored by order month."""
-    m, flags = _outcomes(spark, source_dir, as_of)
-    first = first_in_window(m.orders, m.claims, ["link_key"], "order_day", "service_date", MAX_DAYS,
-                            payload=[], tie="txn_id").select(
-        "link_key", "order_day", F.col("txn_id").alias("claim_txn_id"),
-        F.col("first_date").alias("claim_service_date"))
-    st = statuses(m.orders.select("link_key", "order_day").distinct().withColumn("order_number", F.lit(None)),
-                  m.claims, as_of).select(F.col("link_key").alias("_sk"), F.col("order_day").alias("_sd"), "status")
-    rows = (_signature_join(m.orders, flags.drop("n"))
-            .join(first, ["link_key", "order_day"], "left"))
-    cond = F.col("link_key").eqNullSafe(F.col("_sk")) & F.col("order_day").eqNullSafe(F.col("_sd"))
-    rows = rows.join(st, cond, "left").drop("_sk", "_sd")
-    report = rows.select(
-        "order_number", "order_day", "facility_name", "provider_name", "claim_txn_id", "claim_service_date",
-        F.datediff("claim_service_date", "order_day").cast("int").alias("days_to_claim"),
-        "status", "outcome", R.month_start("order_day").alias("order_month"))
+    m = MatchInputs(spark, source_dir, as_of)
+    report = order_outcomes(m.w, m.orders, m.claims, as_of)
     root = output_dir or result_dir(spark, "order_tracking", source_dir)
     path = f"{root}/run={as_timestamp(as_of).strftime('%Y-%m-%dT%H-%M-%S')}"
-    report.write.mode("overwrite").partitionBy("order_month").parquet(path)
-    return read_snapshot(spark, path).drop("order_month").select(
-        "order_number", "order_day", "facility_name", "provider_name", "claim_txn_id", "claim_service_date",
-        "days_to_claim", "status", "outcome")
+    report.withColumn("order_month", R.month_start("order_day")).write.mode("overwrite").partitionBy("order_month").parquet(path)
+    return read_snapshot(spark, path).select(*report.columns)
 
 
 def denied_lines(orders: DataFrame, claims: DataFrame, w: Warehouse, as_of, max_days: int = MAX_DAYS) -> DataFrame:

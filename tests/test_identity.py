@@ -1,4 +1,7 @@
+import math
+
 import pytest
+from builder import dec, write_tables
 from conftest import ODD, SF, assert_same, duck_for
 
 from carelens.plans import identity as I
@@ -64,3 +67,18 @@ def test_linkage_weights_favor_agreement(spark):
     for r in rows.values():
         assert 0 <= r.u_prob < r.m_prob <= 1
         assert r.agree_weight > 0
+
+
+def test_linkage_weights_by_hand(spark, tmp_path):
+    # made-up people; the last two links were chosen because the names agree, so they teach nothing
+    source, billing = ["Ash", "Ash", "Birk", "Cole", "Dorn", "Dorn"], ["Ash", "Ash", "Birk", "Xue", "Dorn", "Dorn"]
+    methods = ["Exact_MRN", "Exact_MRN", "SSN", "SSN", "DOB_Name", "DOB_Name"]
+    folder = write_tables(
+        spark, tmp_path / "t",
+        patient=[{"patient_id": k, "last_name": n} for k, n in enumerate(source)],
+        dim_patient=[{"patient_key": k, "last_name": n} for k, n in enumerate(billing)],
+        patient_xwalk=[{"source_patient_id": str(k), "billing_patient_id": k, "match_method": m, "active": True,
+                        "match_confidence": dec("0.90")} for k, m in enumerate(methods)])
+    row = next(r for r in I.record_linkage_weights(spark, folder).collect() if r.field == "last_name")
+    assert (row.pairs, row.m_prob, row.u_prob) == (4, 0.75, 9 / 36)
+    assert row.agree_weight == pytest.approx(math.log2(3)) and row.disagree_weight == pytest.approx(math.log2(1 / 3))
