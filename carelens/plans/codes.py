@@ -123,6 +123,18 @@ def excluded_volume(usage: DataFrame, min_claims: int = 10) -> DataFrame:
         R.first_match("procedure_description", EXCLUDED_CATEGORY_RULES, "Other/Unknown").alias("dme_category"))
 
 
+def excluded_by_category(usage: DataFrame) -> DataFrame:
+    """Codes, claims, patients and share of claims per equipment category; a patient counts once in a category."""
+    category = R.first_match("procedure_description", EXCLUDED_CATEGORY_RULES, "Other/Unknown")
+    g = usage.groupBy(category.alias("dme_category")).agg(
+        F.count_distinct("procedure_code").alias("codes"), F.sum("n").cast("long").alias("claim_count"),
+        F.count_distinct("patient_number").alias("unique_patients"))
+    # one row per category, so the total is a tiny aggregate
+    total = g.agg(F.sum("claim_count").alias("_t"))
+    return g.crossJoin(F.broadcast(total)).select(
+        "dme_category", "codes", "claim_count", "unique_patients", R.pct("claim_count", "_t").alias("pct_of_excluded_volume"))
+
+
 def supply_confidence(usage: DataFrame) -> DataFrame:
     g = per_code(usage)
     desc = F.upper("procedure_description")
@@ -231,6 +243,11 @@ def excluded_code_volume(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
                            min_claims)
 
 
+def excluded_volume_by_category(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Claim volume that the core code set leaves out, per equipment category."""
+    return excluded_by_category(_usage(spark, source_dir, as_of, starts_with_any("procedure_code", EXCLUDED_PREFIXES)))
+
+
 def supply_code_confidence(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """A codes graded by how surely they are equipment supplies, with totals per grade."""
     return supply_confidence(_usage(spark, source_dir, as_of, F.col("procedure_code").startswith("A")))

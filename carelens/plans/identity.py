@@ -23,10 +23,11 @@ import decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.config import result_dir
+from carelens.config import DEFAULT_AS_OF, result_dir
 from carelens.functions import rules as R
 from carelens.operators.graph import min_label_components
 from carelens.operators.text import edit_candidates
+from carelens.plans.loads import crosswalk_after_changes
 from carelens.sources.snapshots import materialize, read_snapshot
 from carelens.sources.tables import Warehouse
 
@@ -84,6 +85,28 @@ def resolve(patient: DataFrame, dim_patient: DataFrame, max_edits: int = FUZZY_E
     return out.select("*", flagged.cast("int").alias("flagged"))
 
 
+def missing_mappings(patient: DataFrame, dim_patient: DataFrame, patient_xwalk: DataFrame,
+                     kept: DataFrame) -> DataFrame:
+    """Clinical patients without a mapping in ``kept``, with the one that :func:`resolve` finds for them.
+
+    ``billing_patient_id`` is null where there is none, or where its mapping was deleted before: a rejected
+    mapping does not return by itself, and no second choice takes its place.
+    """
+    source = F.col("patient_id").cast("string")
+    unmapped = patient.join(kept.select("source_patient_id").distinct(), source == F.col("source_patient_id"), "left_anti")
+    seen = patient_xwalk.select("source_patient_id", F.col("billing_patient_id").alias("_seen")).distinct()
+    numbers = dim_patient.groupBy(F.col("patient_key").alias("_key")).agg(F.max("patient_number").alias("billing_mrn"))
+    found = resolve(unmapped, dim_patient).withColumn("source_patient_id", source)
+    # a pair that the history names but that isn't kept was deleted
+    found = found.join(seen, (found["source_patient_id"] == seen["source_patient_id"])
+                       & (found["billing_patient_key"] == seen["_seen"]), "left").drop(seen["source_patient_id"])
+    found = found.withColumn("billing_patient_id", F.when(F.col("_seen").isNull(), F.col("billing_patient_key")))
+    return (found.join(unmapped.select("patient_id", F.col("mrn").alias("source_mrn")), "patient_id")
+            .join(numbers, F.col("billing_patient_id") == F.col("_key"), "left")
+            .select("source_patient_id", "billing_patient_id", "source_mrn", "billing_mrn", "match_method",
+                    "match_confidence", F.col("flagged").alias("needs_review")).distinct())
+
+
 def identity_graph(patient_xwalk: DataFrame, dim_patient: DataFrame) -> DataFrame:
     """Node, cluster and cluster sizes for every record tied to another one.
 
@@ -194,6 +217,30 @@ def resolve_patient_identity(spark: SparkSession, source_dir: str, output_dir: s
     return out
 
 
+def patient_crosswalk_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                              output_dir: str | None = None) -> DataFrame:
+    """Weekly crosswalk: valid mappings stay, those to vanished billing patients go, unmapped patients are matched.
+
+    Stores the new crosswalk, the patients left without a mapping (``exceptions``)
+    and the added mappings that a person should check (``review_queue``).
+    """
+    w = Warehouse(spark, source_dir)
+    root = output_dir or result_dir(spark, "crosswalk_refresh", source_dir)
+    billed = w.dim_patient.select(F.col("patient_key").alias("billing_patient_id")).distinct()
+    kept = materialize(crosswalk_after_changes(w.patient_xwalk).join(billed, "billing_patient_id", "left_semi"), "kept_mappings")
+    missing = materialize(missing_mappings(w.patient, w.dim_patient, w.patient_xwalk, kept), "missing_mappings")
+    mapped = F.col("billing_patient_id").isNotNull()
+    added = missing.where(mapped).withColumns({"source_system": F.lit(None).cast("string"), "last_updated": R.ts_literal(as_of),
+                                               "origin": F.lit("added")})
+    columns = ["source_patient_id", "billing_patient_id", "source_mrn", "billing_mrn", "match_method", "match_confidence",
+               "source_system", "last_updated", "origin", "needs_review"]
+    rows = kept.withColumns({"origin": F.lit("kept"), "needs_review": F.lit(0)}).select(*columns).unionByName(added.select(*columns))
+    rows.write.mode("overwrite").parquet(f"{root}/crosswalk")
+    missing.where(~mapped).select("source_patient_id", "source_mrn").write.mode("overwrite").parquet(f"{root}/exceptions")
+    added.where(F.col("needs_review") == 1).select(*columns).write.mode("overwrite").parquet(f"{root}/review_queue")
+    return read_snapshot(spark, f"{root}/crosswalk")
+
+
 def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clinical and billing records tied together by the crosswalk and shared person ids, with cluster sizes."""
     w = Warehouse(spark, source_dir)

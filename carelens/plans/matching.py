@@ -87,13 +87,8 @@ def claim_days(claim_txn: DataFrame, dim_patient: DataFrame, dim_location: DataF
     ``procedure_code``) and per-status counts for fulfillment status.
     """
     base = _claim_base(claim_txn, dim_procedure, as_of, months)
-    status = F.col("line_status")
     per_day = base.groupBy("patient_key", "location_key", "service_date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct("txn_id", "claim_id", "procedure_code")).alias("_first"),
-        F.count_if(status == "Paid").alias("n_paid"),
-        F.count_if(status.isNull() | status.isin(PENDING_STATUSES)).alias("n_pending"),
-        F.count_if(status == "Denied").alias("n_denied"))
+        F.min(F.struct("txn_id", "claim_id", "procedure_code")).alias("_first"), *status_counts("line_status"))
     return (_with_claim_dims(per_day, dim_patient, dim_location)
             .select("link_key", "facility_state", "mrn_normalized", "source_system_key", "service_date",
                     "n", "n_paid", "n_pending", "n_denied",
@@ -267,17 +262,29 @@ def linked_claims(orders: DataFrame, claims: DataFrame, max_days: int = MAX_DAYS
         *(F.sum(n).alias(n) for n in counts), F.min(F.struct("service_date", "_txn.txn_id")).alias("first"))
 
 
-def _status(as_of, max_days: int) -> Column:
-    """Status of an order row that carries its :func:`linked_claims`."""
+def status_counts(status) -> list[Column]:
+    """Aggregates that :func:`claim_status` needs: lines, and paid, pending and denied ones."""
+    status = R.col(status)
+    return [F.count(F.lit(1)).alias("n"), F.count_if(status == "Paid").alias("n_paid"),
+            F.count_if(status.isNull() | status.isin(PENDING_STATUSES)).alias("n_pending"),
+            F.count_if(status == "Denied").alias("n_denied")]
+
+
+def claim_status(as_of, max_days: int = MAX_DAYS) -> Column:
+    """Status of an order row with an ``order_day`` that carries the :func:`status_counts` of its claims."""
     window_open = F.lit(as_date(as_of)) <= F.date_add("order_day", max_days)
-    return (F.when(F.col("link_key").isNull() | F.col("order_day").isNull(), "not_filled")
-            .when(F.col("n_paid") > 0, "filled")
+    return (F.when(F.col("n_paid") > 0, "filled")
             .when(F.col("n_pending") > 0, "pending")
             .when(F.col("n_denied") > 0, "denied")
             .when(F.col("n").isNull() & window_open, "pending")
             .otherwise("not_filled"))
 
 
+def _status(as_of, max_days: int) -> Column:
+    """Status of an order row that carries its :func:`linked_claims`."""
+    return F.when(F.col("link_key").isNull() | F.col("order_day").isNull(), "not_filled").otherwise(claim_status(as_of, max_days))
+
+
 def statuses(orders: DataFrame, claims: DataFrame, as_of, max_days: int = MAX_DAYS) -> DataFrame:
     """Each order row classed filled, pending, denied or not filled from its linked claims."""
     return orders.join(linked_claims(orders, claims, max_days), ["link_key", "order_day"], "left").select(
@@ -551,3 +558,38 @@ def expanded_code_fill_rate(spark: SparkSession, source_dir: str, as_of=DEFAULT_
     """Monthly fill rate if supply and wheelchair codes joined the core codes, next to the current rate."""
     m = MatchInputs(spark, source_dir, as_of)
     return expanded_fill(m.w, m.orders, as_of)
+
+
+def fill_by_age(w: Warehouse, orders: DataFrame, as_of, max_days: int = MAX_DAYS) -> DataFrame:
+    """Per order month and age in months, the orders with a linked claim posted by the end of that month.
+
+    Only the earliest posting of an order's claims matters, so claims shrink to
+    one row per link key and service day before the range join, and orders to
+    one count per month and age of their first posting before ages are listed.
+    """
+    posted = F.min(F.to_date("posted_at")).alias("posted")
+    per_day = (_claim_base(w.claim_txn.where(F.col("posted_at").isNotNull()), w.dim_procedure, as_of, 18)
+               .groupBy("patient_key", "location_key", "service_date").agg(posted))
+    days = (_with_claim_dims(per_day, w.dim_patient, w.dim_location).where(F.col("link_key").isNotNull())
+            .groupBy(F.col("link_key").alias("_key"), "service_date").agg(F.min("posted").alias("posted")))
+    key = ["link_key", "order_day"]
+    after = F.datediff("service_date", "order_day")
+    first = (orders.select(*key).distinct()
+             .join(days, (F.col("link_key") == F.col("_key")) & (after >= 0) & (after <= max_days))
+             .groupBy(*key).agg(F.min("posted").alias("posted")))
+    month = R.month_start("order_day")
+    counts = orders.join(first, key, "left").groupBy(
+        month.alias("order_month"), R.calendar_month_diff("posted", month).alias("_filled_at")).agg(F.count(F.lit(1)).alias("n"))
+    # a snapshot day is a month's last day, so the last one before as_of lies in the month before
+    oldest = R.calendar_month_diff(F.lit(as_date(as_of)), "order_month") - 1
+    aged = counts.where(oldest >= 0).select("*", F.explode(F.sequence(F.lit(0), oldest)).alias("age"))
+    g = aged.groupBy("order_month", "age").agg(
+        F.sum("n").alias("orders"), F.coalesce(F.sum(F.when(F.col("_filled_at") <= F.col("age"), F.col("n"))), F.lit(0)).alias("filled"))
+    return g.select("order_month", "age", F.last_day(F.add_months("order_month", F.col("age"))).alias("snapshot_day"),
+                    "orders", "filled", R.pct("filled", "orders").alias("fill_pct"))
+
+
+def fill_rate_maturity(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How each order month's fill rate builds up as claims are posted, to compare recent months with older ones."""
+    w = Warehouse(spark, source_dir)
+    return fill_by_age(w, order_rows(w.order_log, w.patient, w.facility, as_of), as_of)

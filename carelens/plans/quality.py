@@ -58,13 +58,14 @@ def _order_links(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: Da
 
 
 def scored(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFrame, claim_txn: DataFrame,
-           dim_procedure: DataFrame, code_ref: DataFrame, threshold=D("0.70")) -> DataFrame:
+           dim_procedure: DataFrame, code_ref: DataFrame, threshold=D("0.70"), carried: tuple[str, ...] = ()) -> DataFrame:
+    """Order-line pairs at or above ``threshold``; ``carried`` names further columns of the lines to keep."""
     threshold = D(str(threshold))
     wc, wcode, wtime = SCORE_WEIGHTS
     links = _order_links(staged, patient_xwalk, facility_xwalk, code_ref)
     proc = dim_procedure.select("procedure_key", F.col("procedure_code").alias("line_code"))
     lines = (claim_txn.select("txn_id", F.col("patient_key").alias("billing_patient_id"),
-                              F.col("location_key").alias("billing_facility_id"), "procedure_key", "service_date")
+                              F.col("location_key").alias("billing_facility_id"), "procedure_key", "service_date", *carried)
              .join(links.select("billing_patient_id", "billing_facility_id").distinct(),
                    ["billing_patient_id", "billing_facility_id"], "left_semi")
              .join(proc, "procedure_key", "left").drop("procedure_key"))
@@ -84,7 +85,7 @@ def scored(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFram
     by_code = mid.join(
         lines, (mid["billing_patient_id"] == lines["billing_patient_id"])
         & (mid["billing_facility_id"] == lines["billing_facility_id"]) & (mid["code"] == lines["line_code"]),
-        "inner").select(mid["*"], lines["txn_id"], lines["line_code"], lines["service_date"])
+        "inner").select(mid["*"], *(lines[c] for c in ("txn_id", "line_code", "service_date", *carried)))
     # inside the window: periods as long as the window, so an order's window touches two at most;
     # rows needing both tests also put the code in the key
     day0 = F.to_date("order_date")
@@ -103,7 +104,7 @@ def scored(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFram
     other_code = in_window(mid, []).where(~F.coalesce(F.col("line_code") == F.col("code"), F.lit(False)))
     same_code = in_window(links.where((conf >= F.lit(both)) & (conf < F.lit(one))), ["code"])
     cols = ["order_id", "patient_id", "order_date", "code", "txn_id", "line_code", "service_date",
-            "billing_patient_id", "match_confidence"]
+            "billing_patient_id", "match_confidence", *carried]
     pairs = every.select(*cols)
     for part in (by_code, other_code, same_code):
         pairs = pairs.unionByName(part.select(*cols))
@@ -117,6 +118,38 @@ def scored(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFram
     return out.where(F.col("score") >= F.lit(threshold))
 
 
+def crosswalk_fulfillment(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFrame, claim_txn: DataFrame,
+                          dim_procedure: DataFrame, code_ref: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The current version of every staged order with its best claim line, its status and what hides a claim.
+
+    Lines are scored matches of an analysed code within the order's window; the
+    best has the highest score, then the earliest service, then the lowest id.
+    """
+    current = latest_versions(staged)
+    analysed = code_ref.where(F.col("include_in_analysis") & F.col("code").isNotNull()).select("code").distinct()
+    found = scored(current, patient_xwalk, facility_xwalk, claim_txn, dim_procedure, code_ref, carried=("line_status",))
+    found = found.where(F.col("timing_match") == 1).join(analysed.withColumnRenamed("code", "line_code"), "line_code", "left_semi")
+    # several crosswalk rows may lead to one line
+    lines = found.groupBy("order_id", "txn_id", "service_date", "line_status").agg(F.max("score").alias("score"))
+    best = F.max_by(F.struct("txn_id", "service_date", "score"),
+                    F.struct("score", -F.unix_date("service_date"), -F.col("txn_id")))
+    linked = lines.groupBy(F.col("order_id").alias("_order")).agg(*matching.status_counts("line_status"), best.alias("best"))
+
+    def known(table: DataFrame, column: str, name: str, flag: str) -> DataFrame:
+        return table.select(F.col(column).alias(name)).distinct().withColumn(flag, F.lit(True))
+
+    rows = (current.join(linked, current["order_id"].eqNullSafe(linked["_order"]), "left")
+            .join(known(patient_xwalk, "source_patient_id", "patient_id", "_patient"), "patient_id", "left")
+            .join(known(facility_xwalk, "source_facility_id", "facility_id", "_facility"), "facility_id", "left")
+            .join(known(analysed, "code", "code", "_code"), "code", "left")
+            .withColumn("order_day", F.to_date("order_date")))
+    gap = (F.when(F.col("n").isNotNull(), F.lit(None).cast("string")).when(F.col("_patient").isNull(), "patient")
+           .when(F.col("_facility").isNull(), "facility").when(F.col("_code").isNull(), "code").otherwise("no_claim"))
+    return rows.select("order_id", "patient_id", "facility_id", "category", "code", "order_date", "order_status",
+                       F.coalesce("n", F.lit(0)).cast("long").alias("lines"), "best.txn_id", "best.service_date", "best.score",
+                       matching.claim_status(as_of, WINDOW_DAYS).alias("status"), gap.alias("gap"))
+
+
 def category_cover(staged: DataFrame, matches: DataFrame) -> DataFrame:
     cats = staged.select("category", "order_id").distinct()
     hits = matches.select("order_id", "txn_id").distinct()
@@ -270,6 +303,16 @@ def scored_matches(spark: SparkSession, source_dir: str, threshold=D("0.70")) ->
                   threshold)
 
 
+def crosswalk_fulfillment_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                                 output_dir: str | None = None) -> DataFrame:
+    """Nightly report of every current staged order with its claim status, stored once per ``as_of``."""
+    w = Warehouse(spark, source_dir)
+    report = crosswalk_fulfillment(w.staged_orders, w.patient_xwalk, w.facility_xwalk, w.claim_txn, w.dim_procedure,
+                                   w.code_ref, as_of)
+    root = output_dir or result_dir(spark, "crosswalk_fulfillment", source_dir)
+    return read_snapshot(spark, write_run(report, root, as_timestamp(as_of)))
+
+
 def category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged orders, those with a scored claim match and the claims found, per equipment category."""
     w = Warehouse(spark, source_dir)
