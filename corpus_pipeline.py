@@ -15,10 +15,27 @@ from carelens.llm import decontamination, minhash, mixture, queries, sharding
 from carelens.sources.tables import table_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``dropped``; rows without an id stay."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["_dropped"], "left_anti")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number that no other row has and that stays the same at every read.
+
+    It is made of a row's file and its place there. Documents that aren't just a
+    stored table are stored first.
+    """
+    if not docs.inputFiles() or docs._jdf.queryExecution().analyzed().children().nonEmpty():
+        path = work_dir(spark, "numbered", run_id())
+        docs.write.parquet(path)
+        docs = spark.read.schema(docs.schema).parquet(path)
+    file = F.col("_metadata.file_path").alias("_file")
+    names = sorted(r[0] for r in docs.select(file).distinct().collect())
+    files = spark.createDataFrame(list(enumerate(names)), "_file_no long, _file string")
+    placed = docs.select("*", file, F.col("_metadata.row_index").alias("_at"))
+    return placed.join(F.broadcast(files), "_file").select(
+        *docs.columns, (F.shiftleft("_file_no", 40) + F.col("_at")).alias("_row"))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` without those whose number is in ``dropped``, and without the numbers."""
+    return rows.join(dropped.select("_row").distinct(), "_row", "left_anti").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,16 +47,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group that shares four fifths of its five-word runs.
 
-    Rows that repeat an id of the group's kept document count as that document.
+    It is the one with the least id. Every row counts for itself, whether its id
+    is repeated or null.
     """
-    found = minhash.near_duplicates(docs)
-    return _without(docs, found.where("not kept").select(F.col("id").alias("doc_id")))
+    rows = _numbered(spark, docs)
+    found = minhash.near_duplicates(rows, "_row").select(F.col("id").alias("_row"), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
+    kept = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(by_id).alias("first"))
+    return _without(rows, found.join(kept.select(F.col("first._row").alias("_row")), "_row", "left_anti"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold an exact or edited copy of a benchmark item."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _without(docs, decontamination.benchmark_copies(docs, items))
+    rows = _numbered(spark, docs)
+    copies = decontamination.benchmark_copies(rows, items, "_row")
+    return _without(rows, copies.select(F.col("doc_id").alias("_row")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -91,3 +91,19 @@ def test_pipeline(spark, tmp_path):
     assert len(sizes) == 8 and max(sizes) - min(sizes) <= 1
     empty = docs.where("false")
     assert all(stage(spark, empty, str(tmp_path)).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_pipeline_decides_by_row(spark, tmp_path):
+    item, text = prose(5000, 30), {k: prose(k, 60) for k in range(5)}
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leak = f"{text[4]} {item}"
+    rows = [(1, text[0]), (1, text[0]), (2, text[1]), (2, text[0]), (None, text[1]), (None, text[2]), (None, text[2]),
+            (3, leak), (3, text[3]), (None, f"{item} {text[4]}"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    order = lambda rows: sorted(map(tuple, rows), key=repr)
+    for given in (docs, spark.read.parquet(f"{tmp_path}/documents.parquet"), docs.unionByName(docs.where("text is not null"))):
+        unique = stages["near_duplicates"](spark, given, str(tmp_path))
+        clean = stages["benchmark_copies"](spark, unique, str(tmp_path))
+        assert order(clean.collect()) == order([(1, text[0]), (2, text[1]), (None, text[2]), (3, text[3]), (None, None), (None, None)])
