@@ -45,6 +45,34 @@ def alias_key(url: Column) -> Column:
     return F.when(url_host(url) != "", key)
 
 
+def _without_dots(url: Column) -> Column:
+    """The address with the steps ``.`` and ``..`` of its path carried out."""
+    parts = r"^([^:/?#]+://[^/?#]*)([^?#]*)(.*)$"
+    site, path, rest = (F.regexp_extract(url, parts, k) for k in (1, 2, 3))
+    steps = F.split(path, "/")
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+    done = F.aggregate(F.slice(steps, F.lit(2), F.size(steps)), F.slice(steps, 1, 1), lambda done, step: F.when(
+        step == "..", up(done)).when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    end = F.when(path.rlike(r"/\.\.?$"), F.lit("/")).otherwise(F.lit(""))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(site, F.array_join(done, "/"), end, rest)).otherwise(url)
+
+
+def resolved_url(url: Column, target: Column) -> Column:
+    """The absolute address that ``target`` means in a link on the page ``url``; null if it means none."""
+    target = F.regexp_replace(target, "&(?:amp|AMP|#38|#[xX]26);", "&")
+    site = F.regexp_extract(url, "^([^:/?#]+://[^/?#]*)", 1)
+    page = F.regexp_extract(url, "^([^?#]*)", 1)
+    folder = F.when(page == site, F.concat(site, F.lit("/"))).otherwise(F.regexp_extract(page, "^(.*/)", 1))
+    whole = (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+             .when((target == "") | (site == "") | target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+             .when(target.startswith("//"), F.concat(F.substring_index(site, "//", 1), target))
+             .when(target.startswith("/"), F.concat(site, target))
+             .when(target.startswith("?"), F.concat(page, target))
+             .when(target.startswith("#"), F.concat(F.substring_index(url, "#", 1), target))
+             .otherwise(F.concat(folder, target)))
+    return _without_dots(whole)
+
+
 def linked_urls(url: Column, html: Column) -> Column:
     """Absolute addresses that a page names as its redirect target or its canonical form."""
     def attribute(tag: Column, pattern: str) -> Column:
@@ -55,8 +83,7 @@ def linked_urls(url: Column, html: Column) -> Column:
     meta = F.regexp_extract(head, r"""(?is)(<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>)""", 1)
     found = F.array(attribute(link, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)"""),
                     attribute(meta, r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)"""))
-    start = F.regexp_extract(url, "^([^:/?#]*://[^/?#]*)", 1)
-    whole = F.transform(found, lambda u: F.when(u.contains("://"), u).when(u.startswith("/"), F.concat(start, u)))
+    whole = F.transform(found, lambda target: resolved_url(url, target))
     return F.filter(F.coalesce(whole, F.array().cast("array<string>")), lambda u: u.isNotNull())
 
 

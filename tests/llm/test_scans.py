@@ -160,3 +160,25 @@ def test_url_verdicts(spark):
     assert [got[k][3] for k in (6, 7, 8, 9, 10, 11)] == ["block", "block", "allow", "allow", "block", "block"]
     assert url_filter.judge_urls(table.where("false"), rules).count() == 0
     assert {r.verdict for r in url_filter.judge_urls(table, rules.where("false")).collect()} == {"allow"}
+
+
+def test_link_targets(spark):
+    page = "https://host.org/a/b.html?id=1#top"
+    want = {"http://x.net/a": "http://x.net/a", "//shop.net/a": "https://shop.net/a", "/c": "https://host.org/c",
+            "page.html": "https://host.org/a/page.html", "?id=2&amp;k=3": "https://host.org/a/b.html?id=2&k=3",
+            "/login?next=https://shop.net/": "https://host.org/login?next=https://shop.net/", "#x": "https://host.org/a/b.html?id=1#x",
+            "../c/./d/../e?f=/../": "https://host.org/c/e?f=/../", "../../..": "https://host.org/", "./": "https://host.org/a/",
+            "mailto:a@shop.net": None, "": None}
+    rows = spark.createDataFrame([(page, t) for t in want] + [("https://host.org", "p"), ("no scheme", "/x?u=http://shop.net/")],
+                                 "url string, target string")
+    got = [r[0] for r in rows.select(url_filter.resolved_url(F.col("url"), F.col("target"))).collect()]
+    assert got == [*want.values(), "https://host.org/p", None]
+
+
+def test_verdicts_follow_relative_links(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [(1, "https://a.org/1", link("//shop.net/a")), (2, "https://a.org/2", link("/login?next=https://shop.net/")),
+             (3, "https://a.org/x/3", link("bad.html")), (4, "https://a.org/4", "<link rel=canonical>")]
+    rules = spark.createDataFrame([("shop.net", "/", "block"), ("a.org", "/x/bad", "block")], "host string, path string, action string")
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.id: r.verdict for r in url_filter.judge_urls(table, rules).collect()} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
