@@ -10,7 +10,7 @@ them, and are reported only where both stand within one scope.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
 import pandas as pd
@@ -27,7 +27,8 @@ BASE_KINDS = ("assign", "access", "hex")
 # weak kinds, by the part of a credential that they could be
 ACCOUNT = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
                      re.IGNORECASE | re.ASCII)
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[a-z+/_-]*[A-Z0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
+UNBROKEN = re.compile(r"[A-Za-z0-9]{20,}")
 SERVER = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[^\s\"'<>]{4,}|(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{2,5})?(?![0-9.])")
 WEAK_KINDS = ("account", "random", "server")
 KINDS = (*BASE_KINDS, *WEAK_KINDS)
@@ -53,13 +54,28 @@ def certain_parts(text: str) -> list[Span]:
 
 
 def _varied(value: str) -> bool:
-    """A string that mixes letters and digits the way generated keys do."""
-    return len(set(value)) >= 12 and any(c.isalpha() for c in value) and sum(c.isdigit() for c in value) >= 3
+    """A string that mixes letters with digits, or capital with small letters, the way generated keys do."""
+    return len(set(value)) >= 12 and (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+                                      or any(c.isupper() for c in value) and any(c.islower() for c in value))
+
+
+def _varied_in_address(value: str) -> bool:
+    """The same within a server's address, where ordinary paths mix capitals and digits too.
+
+    Each address completes the strings in it, so these need several digits or an
+    unbroken run that is varied by itself.
+    """
+    return _varied(value) and (sum(c.isdigit() for c in value) >= 3 or any(map(_varied, UNBROKEN.findall(value))))
 
 
 def weak_parts(text: str) -> list[Span]:
     found = [("server", m.start(), m.end()) for m in SERVER.finditer(text)] if "://" in text or "." in text else []
-    found += [("random", m.start(), m.end()) for m in RANDOM.finditer(text) if _varied(m.group())]
+    starts, ends = [start for _, start, _ in found], [end for _, _, end in found]
+    for m in RANDOM.finditer(text):
+        before = bisect_right(starts, m.start())
+        inside = before and ends[before - 1] > m.start()
+        if (_varied_in_address if inside else _varied)(m.group()):
+            found.append(("random", m.start(), m.end()))
     if "=" in text or ":" in text:
         found += [("account", m.start(), m.end()) for m in ACCOUNT.finditer(text)]
     return found

@@ -30,6 +30,21 @@ def test_weak_parts_need_a_completing_part_in_scope():
     assert [k for k, _, _ in secrets.find_secrets(f"password=abcd12345 on 10.0.0.7 {'word ' * 60} 10.0.0.8")] == ["assign", "server"]
 
 
+def test_random_strings_with_few_digits():
+    # made-up keys: no digit, one digit, and base64 with one digit beside its access id
+    for key in ("xQKdWmbpLvTzRrWqhGsN", "kqzvwmbplctxr7hgsnyd", "wJalrXUtnFEMI/KpMDENG/bPxRfiCYzEXAMPLEKe"):
+        assert secrets.find_secrets(key) == []
+        for other in ("user=mary.ann", "10.0.0.7", KEY):
+            assert ("random", len(other) + 1, len(other) + 1 + len(key)) in secrets.find_secrets(f"{other} {key}")
+    assert secrets.find_secrets("user=mary.ann uncharacteristically-well-behaved") == []
+
+
+def test_addresses_do_not_complete_their_own_paths():
+    assert secrets.find_secrets("see https://pages.example/wiki/Some_Long_Article_Name and https://a.example/List_of_7_Great-Books") == []
+    # a made-up token in a webhook's address
+    assert [k for k, _, _ in secrets.find_secrets("https://hooks.example/services/xQKdWmbpLvTzRrWqhGsN")] == ["server", "random"]
+
+
 def test_linking_against_all_pairs():
     draw = np.random.default_rng(4)
     for _ in range(200):
