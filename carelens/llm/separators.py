@@ -9,25 +9,58 @@ blocks are measured whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.config import run_id, work_dir
 
 RUN = 4096  # blocks whose summaries are scanned together
+TASK_BLOCKS = 8  # blocks that a task reads, about
+
+
+def _opened(file: str) -> pa.NativeFile:
+    """The file that Spark names so, opened without Spark: on a mounted disk, HDFS, S3, GCS or Azure."""
+    if file.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + file[5:].lstrip("/"))
+    store, path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", file), safe=":/@"))
+    return store.open_input_file(path)
 
 
 def read_token_blocks(spark: SparkSession, path: str, block_bytes: int = 1 << 23) -> DataFrame:
-    """``file``, ``block`` and ``tokens`` of every file under ``path`` (files of up to 2 GB, Spark's limit)."""
-    files = spark.read.format("binaryFile").load(path)
-    blocks = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("length") / block_bytes).cast("long") - 1))
-    return files.where("length > 0").select(F.col("path").alias("file"), F.explode(blocks).alias("block"), "content").select(
-        "file", F.col("block").cast("long").alias("block"),
-        F.expr(f"substring(content, cast(block * {block_bytes} as int) + 1, {block_bytes})").alias("tokens"))
+    """``file``, ``block`` and ``tokens`` of every file under ``path``.
+
+    Files may have any size: their blocks are dealt to many tasks, and each reads
+    only its own ranges. In a store that nothing but Spark can open, files are
+    read whole and may have up to 2 GB, Spark's limit.
+    """
+    files = spark.read.format("binaryFile").load(path).where("length > 0").withColumnRenamed("path", "file")
+    blocks = files.withColumn("block", F.explode(F.expr(f"sequence(0L, (length - 1) div {block_bytes})")))
+    some = files.select("file").first()
+    try:
+        if some:
+            _opened(some.file).close()
+    except (OSError, ValueError, NotImplementedError):
+        return blocks.select("file", "block", F.expr(
+            f"substring(content, cast(block * {block_bytes} as int) + 1, {block_bytes})").alias("tokens"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, (file, block) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+                with _opened(file) as source:
+                    tokens = source.read_at(block_bytes, block * block_bytes)
+                yield pa.RecordBatch.from_arrays([*batch.slice(k, 1).columns, pa.array([tokens], pa.binary())],
+                                                 names=["file", "block", "tokens"])
+
+    count = files.agg(F.sum(F.expr(f"(length - 1) div {block_bytes} + 1"))).first()[0] or 0
+    return blocks.select("file", "block").repartition(count // TASK_BLOCKS + 1).mapInArrow(
+        read, "file string, block long, tokens binary")
 
 
 def separated_documents(blocks: DataFrame, end_id: int, token_type: str = "<u2") -> DataFrame:

@@ -157,6 +157,17 @@ def test_separators_round_trip(spark, tmp_path):
     assert separators.separated_documents(blocks.where("false"), 9).count() == 0
 
 
+def test_token_file_over_two_gigabytes(spark, tmp_path):
+    size = (1 << 31) + 10
+    with open(tmp_path / "a b.bin", "wb") as f:  # zeros that take no disk, then two separators
+        f.seek(size - 6)
+        f.write(np.array([9, 1, 9], "<u2").tobytes())
+    blocks = separators.read_token_blocks(spark, str(tmp_path))
+    assert blocks.rdd.getNumPartitions() > 8
+    got = separators.separated_documents(blocks, 9).collect()
+    assert sorted((r.doc_no, r.start, r.n_tokens) for r in got) == [(0, 0, size // 2 - 3), (1, size // 2 - 2, 1)]
+
+
 def test_url_verdicts(spark):
     link = '<link rel="canonical" href="{}">'.format
     pages = [(1, "http://a.bad.net/x", None), (2, "https://SUB.Good.net/en/1?q#f", ""), (3, "http://bad.net", ""), (4, None, ""),
