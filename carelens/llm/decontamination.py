@@ -8,7 +8,8 @@
 3. Documents are scanned for seeds with a bitmap of fixed size. Stretches with
    hits, wide enough for a whole item, are joined to the items by exact seed.
 4. Each stretch is aligned with each of its items, which also finds copies with
-   changed, added or dropped words.
+   changed, added or dropped words. Most of an item counts as a copy, and so does
+   a long quote from a longer one.
 """
 
 from __future__ import annotations
@@ -85,11 +86,13 @@ def align(texts: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarray,
 
 def benchmark_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      item_col: str = "item_id", item_text_col: str = "text", seed_words: int = 3,
-                     chance: float = 1.0, least_seeds: int = 5, min_score: float = 0.6) -> DataFrame:
-    """``doc_id``, ``item_id``, ``score`` and ``end_word`` for every document that holds most of a test item.
+                     chance: float = 1.0, least_seeds: int = 5, min_score: float = 0.6, long_quote: int = 50) -> DataFrame:
+    """``doc_id``, ``item_id``, ``score`` and ``end_word`` for every document that holds most or much of a test item.
 
     ``score`` is the best alignment divided by the item's words: 1 for an exact
-    copy, less 1.5 words for each changed one and 0.5 for each added one.
+    copy, less 1.5 words for each changed one and 0.5 for each added one. It must
+    reach ``min_score``, or the alignment ``long_quote`` words, whatever share of
+    a long item these are.
     ``chance`` is the number of accidental occurrences in the corpus up to which
     a run of ``seed_words`` words is a seed. Null and empty texts, documents and
     items with a null id, and items of fewer than ``seed_words`` words are in no
@@ -133,7 +136,10 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                 share = np.log(np.maximum(1, counts.value[_slots(hashes, WORD_SLOTS)]) / total)
                 runs = run_hashes(hashes, seed_words).view(np.int64)
                 expected = np.log(total) + sum(share[k:k + len(runs)] for k in range(seed_words))
-                rare = np.union1d(np.flatnonzero(expected <= np.log(chance)), np.argsort(expected)[:least_seeds])
+                # where a quote may be a small part of the item, every stretch that fits into it has seeds
+                span = (long_quote - seed_words + 2) // 2 if len(hashes) * min_score > long_quote else len(runs)
+                rarest = [lo + np.argsort(expected[lo:lo + span])[:least_seeds] for lo in range(0, len(runs), max(1, span))]
+                rare = np.union1d(np.flatnonzero(expected <= np.log(chance)), np.concatenate(rarest))
                 kept = np.unique(runs[rare])
                 owner.append(np.full(len(kept), row)), found.append(kept)
             if owner:
@@ -183,13 +189,13 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
         for batch in batches:
             texts = [np.asarray(x.values) for x in batch.column(2)]
             own = [np.asarray(x.values) for x in batch.column(3)]
-            score, end = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+            equal, end = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
             order = np.lexsort(([len(x) for x in own], [len(x) for x in texts]))
             for lo in range(0, len(order), 128):
                 part = order[lo:lo + 128]
-                best, where = align([texts[k] for k in part], [own[k] for k in part])
-                score[part], end[part] = best / [len(own[k]) for k in part], where
-            keep = np.flatnonzero(score >= min_score - 1e-6)
+                equal[part], end[part] = align([texts[k] for k in part], [own[k] for k in part])
+            score = equal / np.array([len(x) for x in own])
+            keep = np.flatnonzero((score >= min_score - 1e-6) | (equal >= long_quote - 1e-3))
             begun = batch.column(4).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(keep)), batch.column(1).take(pa.array(keep)),

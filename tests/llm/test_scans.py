@@ -126,6 +126,18 @@ def test_benchmark_copies(spark):
     assert decontamination.benchmark_copies(docs, table.where("false")).count() == 0
 
 
+def test_long_quotes_from_longer_items(spark):
+    # few different words, so that no run of them is rare by itself
+    item = prose(60, 200, 12).split()
+    table = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    part = lambda lo, n: f"{prose(61, 80)} {' '.join(item[lo:lo + n])} {prose(62, 80)}"
+    texts = {k: part(lo, 50) for k, lo in enumerate(range(0, 151, 15))} | {100: part(20, 40), 101: part(0, 100)}
+    docs = documents(spark, [*texts.items(), (200, prose(63, 60_000, 12)[:9000])])
+    found = {r.doc_id: r.score for r in decontamination.benchmark_copies(docs, table).collect()}
+    assert set(texts) - {100} <= set(found) and 100 not in found
+    assert found[0] == 0.25 and found[101] == 0.5
+
+
 def test_alignment_against_the_full_table():
     draw = np.random.default_rng(2)
     for _ in range(20):
