@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import licenses, mixture, secrets, sharding, toxicity, url_filter, vectors
+from carelens.llm import exact_copies, licenses, manifest, mixture, secrets, sharding, toxicity, url_filter, vectors, whitening
 from carelens.llm import decontamination as leaks
 from carelens.llm import minhash
 from carelens.sources.tables import table_path
@@ -108,3 +108,29 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.9."""
     return vectors.vector_duplicates(_read(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four components of greatest variance, scaled to unit variance."""
+    rows = _read(spark, folder, "embeddings")
+    fitted = whitening.fit_whitening(rows)
+    return fitted.project(rows).select(
+        F.col("id").alias("vec_id"), "component", F.lit(fitted.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"), "whitened", "explained",
+        F.lit(fitted.identity_error).cast("double").alias("identity_error"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts, whatever the case of A-Z, and the one to keep of each group."""
+    return exact_copies.exact_copies(_read(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents, tried on a fifth of them with their text in lower case."""
+    docs = _read(spark, folder, "documents")
+    altered = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    rest = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    text = F.when(altered, exact_copies.lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    return manifest.merkle_manifest(docs, "doc_id", "source", manifest.record_digest(*rest, F.col("text")),
+                                    manifest.record_digest(*rest, text)).withColumnRenamed("id", "doc_id")
