@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.config import DEFAULT_AS_OF, as_timestamp, result_dir
+from carelens.config import DEFAULT_AS_OF, as_timestamp
 from carelens.functions import rules as R
-from carelens.sources.snapshots import read_snapshot, write_run
+from carelens.sources.snapshots import materialize
+from carelens.sources.stored import StoredTable
 from carelens.sources.tables import Warehouse
 
 ORDER_TYPE_EQUIPMENT = "DMEPOS"
@@ -30,10 +31,11 @@ ORDER_TYPE_EQUIPMENT = "DMEPOS"
 def equipment_orders(order_log: DataFrame, as_of, months: int) -> DataFrame:
     """Equipment order lines whose order day is after as_of's date minus ``months``.
 
-    The boundary day is excluded and unreadable order dates never qualify.
+    The boundary day is excluded and unreadable order dates never qualify. An
+    order log that has its ``order_day`` already is not parsed again.
     """
-    return (order_log
-            .withColumn("order_day", R.order_day("order_date"))
+    parsed = order_log if "order_day" in order_log.columns else order_log.withColumn("order_day", R.order_day("order_date"))
+    return (parsed
             .where((F.col("order_type") == ORDER_TYPE_EQUIPMENT)
                    & (F.col("order_day") > R.months_before(as_of, months))))
 
@@ -254,16 +256,20 @@ def dme_fulfillment_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
                            output_dir: str | None = None) -> DataFrame:
     """Nightly job: store the detail snapshot for ``as_of`` and return the summary read from it.
 
-    The snapshot for one ``as_of`` is replaced on rerun. The count of order-date
+    A rerun for the same ``as_of`` replaces its snapshot. The count of order-date
     texts that cannot be parsed is stored beside it, since such orders drop out
-    of every report.
+    of every report. The texts are parsed once, for both.
     """
     as_of = as_timestamp(as_of)
-    root = output_dir or result_dir(spark, "fulfillment_report", source_dir)
     w = Warehouse(spark, source_dir)
-    detail_path = write_run(details(*_rollups(w, as_of)), f"{root}/details", as_of)
-    bad = (w.order_log.where(F.col("order_date").isNotNull() & R.order_day("order_date").isNull())
-           .agg(F.count(F.lit(1)).alias("unparsable_order_dates"))
-           .select(R.ts_literal(as_of).alias("as_of"), "unparsable_order_dates"))
-    write_run(bad, f"{root}/parse_counts", as_of)
-    return summary(read_snapshot(spark, detail_path))
+    day = F.col("order_day")
+    unreadable = day.isNull() & F.col("order_date").isNotNull()
+    in_report = (F.col("order_type") == ORDER_TYPE_EQUIPMENT) & (day > R.months_before(as_of, 12))
+    parsed = materialize(w.order_log.withColumn("order_day", R.order_day("order_date")).where(unreadable | in_report), "parsed_orders")
+    rows = details(order_rollup(parsed, w.patient, w.facility, as_of),
+                   claim_rollup(w.claim_txn, w.dim_patient, w.dim_location, w.dim_procedure, as_of))
+    bad = parsed.agg(F.count_if(unreadable).alias("unparsable_order_dates"))
+    counts = f"{output_dir}/parse_counts" if output_dir else None
+    StoredTable.of_job(spark, "order_date_parse_counts", source_dir, counts).write(bad, as_of)
+    stored = f"{output_dir}/details" if output_dir else None
+    return summary(StoredTable.of_job(spark, "fulfillment_details", source_dir, stored).write(rows, as_of))

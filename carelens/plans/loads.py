@@ -27,6 +27,10 @@ ORDER_LOG_COLUMNS = ["order_number", "patient_id", "facility_id", "order_name",
                      "order_date"]
 
 
+# What makes one version of a mapping prevail over another: the greatest values, in this order.
+XWALK_ORDER = ["last_updated", "active", "match_confidence", "match_method", "source_mrn", "billing_mrn", "source_system"]
+
+
 def clean_order_log(order_log: DataFrame) -> DataFrame:
     """Distinct order-log rows with the parsed ``order_day`` and ``date_ok``."""
     day = R.order_day("order_date")
@@ -47,11 +51,11 @@ def latest_order_versions(staged: DataFrame) -> DataFrame:
 def crosswalk_after_changes(patient_xwalk: DataFrame) -> DataFrame:
     """The surviving mapping per (source patient, billing patient) after applying all versions.
 
-    Later ``last_updated`` wins; ties go to the active row, then the greater
-    confidence, then the greater method. An inactive winner deletes the mapping.
+    Later ``last_updated`` wins; ties go to the active row, then the greatest
+    confidence, method, record numbers and source system. An inactive winner deletes the mapping.
     """
     out = apply_changes(None, patient_xwalk, ["source_patient_id", "billing_patient_id"],
-                        ["last_updated", "active", "match_confidence", "match_method"],
+                        XWALK_ORDER,
                         deleted=~F.col("active"))
     return out.select("source_patient_id", "billing_patient_id", "source_mrn", "billing_mrn", "match_method",
                       "match_confidence", "source_system", "last_updated")

@@ -19,15 +19,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.config import DEFAULT_AS_OF, as_date, as_timestamp, result_dir
+from carelens.config import DEFAULT_AS_OF, as_date, as_timestamp
 from carelens.functions import rules as R
 from carelens.operators.joins import exists_in_window, first_in_window, window_pairs
 from carelens.plans.fulfillment import ORDER_TYPE_EQUIPMENT
 from carelens.plans import codes
-from carelens.sources.snapshots import materialize, read_snapshot, write_run, write_snapshot
+from carelens.sources.snapshots import materialize
+from carelens.sources.stored import StoredTable
 from carelens.sources.tables import Warehouse
 
 MAX_DAYS = 180
+MONTH_FILES = 16  # files that a month of a report is spread over at most
 PENDING_STATUSES = ["Pending", "Under Review", "Appealed"]
 
 CLAIM_EXTRACT_COLUMNS = ["txn_id", "claim_id", "service_date", "patient_number", "mrn_normalized",
@@ -351,13 +353,9 @@ def daily_metrics(per_day: DataFrame) -> DataFrame:
                     "facility_mapping_issues", "patient_mapping_issues")
 
 
-def store_daily_metrics(spark: SparkSession, metrics: DataFrame, as_of, root: str) -> DataFrame:
-    """Write this run's daily rows, then replace their dates in the wide metrics table."""
-    run_path = write_run(metrics, f"{root}/runs", as_timestamp(as_of))
-    rows = read_snapshot(spark, run_path)
-    # one row per day: gather each day into one task so every date folder gets one file
-    write_snapshot(rows.repartition("metric_date"), f"{root}/table", partition_by=["metric_date"])
-    return rows
+def store_daily_metrics(spark: SparkSession, metrics: DataFrame, source_dir: str, root: str | None) -> DataFrame:
+    """Replace the days of ``metrics`` in the wide metrics table and return the stored rows."""
+    return StoredTable.of_job(spark, "daily_match_metrics", source_dir, root, key="metric_date").write(metrics)
 
 
 # ---------------------------------------------------------------- jobs on a source folder
@@ -489,16 +487,15 @@ def unmatched_reasons(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     The daily totals are also written to the wide daily metrics table.
     """
     per_day = _daily_outcomes(spark, source_dir, as_of)
-    store_daily_metrics(spark, daily_metrics(per_day), as_of, output_dir or result_dir(spark, "daily_match_metrics", source_dir))
+    store_daily_metrics(spark, daily_metrics(per_day), source_dir, output_dir)
     return outcome_totals(per_day)
 
 
 def daily_match_metrics(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                         output_dir: str | None = None) -> DataFrame:
-    """Wide daily quality rows, stored in the metrics table partitioned by metric_date."""
+    """Wide daily quality rows, which replace the dates they cover in the metrics table."""
     per_day = _daily_outcomes(spark, source_dir, as_of)
-    return store_daily_metrics(spark, daily_metrics(per_day), as_of,
-                               output_dir or result_dir(spark, "daily_match_metrics", source_dir))
+    return store_daily_metrics(spark, daily_metrics(per_day), source_dir, output_dir)
 
 
 def order_tracking_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -506,10 +503,11 @@ def order_tracking_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
     """Per-order tracking rows (first claim, status, outcome), stored by order month."""
     m = MatchInputs(spark, source_dir, as_of)
     report = order_outcomes(m.w, m.orders, m.claims, as_of)
-    root = output_dir or result_dir(spark, "order_tracking", source_dir)
-    path = f"{root}/run={as_timestamp(as_of).strftime('%Y-%m-%dT%H-%M-%S')}"
-    report.withColumn("order_month", R.month_start("order_day")).write.mode("overwrite").partitionBy("order_month").parquet(path)
-    return read_snapshot(spark, path).select(*report.columns)
+    # a month's rows go to a few tasks, so that not every task writes a file for every month
+    by_month = report.withColumn("order_month", R.month_start("order_day")).repartition(
+        "order_month", F.pmod(F.hash("order_number"), F.lit(MONTH_FILES)))
+    table = StoredTable.of_job(spark, "order_tracking", source_dir, output_dir)
+    return table.write(by_month, as_timestamp(as_of), partition_by="order_month").select(*report.columns)
 
 
 def denied_lines(orders: DataFrame, claims: DataFrame, w: Warehouse, as_of, max_days: int = MAX_DAYS) -> DataFrame:

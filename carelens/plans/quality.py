@@ -22,13 +22,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carelens.config import DEFAULT_AS_OF, DEFAULT_REPORT_DATE, as_date, as_timestamp, result_dir
 from carelens.functions import rules as R
 from carelens.operators.changes import apply_changes
 from carelens.plans import facilities, matching
-from carelens.sources.snapshots import materialize, read_snapshot, write_run, write_snapshot
+from carelens.sources.snapshots import materialize, read_snapshot
+from carelens.sources.stored import StoredTable
 from carelens.sources.tables import Warehouse
 
 D = decimal.Decimal
@@ -37,6 +37,7 @@ WINDOW_DAYS = 180
 
 # Allowed values of the staged feed and the patient crosswalk.
 ORDER_STATUSES = ["Placed", "Sent_to_Vendor", "In_Progress", "Delivered", "Cancelled", "Denied"]
+CLOSED_STATUSES = ["Delivered", "Cancelled", "Denied"]
 RENTAL_OR_PURCHASE = ["Rental", "Purchase"]
 MATCH_METHODS = ["Exact_MRN", "DOB_Name", "SSN", "Fuzzy_Match", "Manual"]
 STAGED_REQUIRED = ["order_id", "patient_id", "mrn", "facility_id", "provider_id", "order_type", "category", "code",
@@ -163,6 +164,9 @@ def category_cover(staged: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- daily metrics
+METRICS = {"p": "Patient_Match_Rate", "f": "Facility_Match_Rate", "c": "HCPCS_Coverage_Rate"}
+
+
 def _rate_decimal(num: Column, den: Column) -> Column:
     return R.pct(num, den).cast("decimal(5,2)")
 
@@ -175,26 +179,35 @@ def _lookup_matches(orders: DataFrame, patient_xwalk: DataFrame, facility_xwalk:
     ck = code_ref.where(F.col("include_in_analysis")).groupBy("code").agg(F.count(F.lit(1)).alias("_c"))
     j = orders.join(pk, "patient_id", "left").join(fk, "facility_id", "left").join(ck, "code", "left")
     return j.groupBy(*by).agg(*(F.coalesce(F.sum(F.coalesce(f"_{k}", F.lit(missing))), F.lit(0)).alias(f"{k}{part}")
-                                for k in "pfc" for part, missing in (("d", 1), ("n", 0))))
+                                for k in METRICS for part, missing in (("d", 1), ("n", 0))))
 
 
 def _metric_rows(counts: DataFrame, day: Column) -> DataFrame:
-    names = (("Patient_Match_Rate", "p"), ("Facility_Match_Rate", "f"), ("HCPCS_Coverage_Rate", "c"))
     rows = F.array(*(F.struct(F.lit(name).alias("metric_name"), _rate_decimal(F.col(f"{k}n"), F.col(f"{k}d")).alias("v"))
-                     for name, k in names))
+                     for k, name in METRICS.items()))
     return counts.select(day.alias("metric_date"), F.explode(rows).alias("m")).select(
         "metric_date", "m.metric_name", F.col("m.v").alias("metric_value"))
 
 
-def metrics_by_load_day(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFrame,
-                        code_ref: DataFrame) -> DataFrame:
-    """:func:`quality_metrics` for every load day of ``staged``, from one pass over it."""
-    orders = staged.select(F.to_date("load_date").alias("day"), "patient_id", "facility_id", "code").where("day is not null")
-    counts = _lookup_matches(orders, patient_xwalk, facility_xwalk, code_ref, "day")
-    # a day's metrics cover the orders loaded on it and later; there is one row per day
-    later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return _metric_rows(counts.select("day", *(F.sum(c).over(later).alias(c) for c in counts.columns if c != "day")),
-                        F.col("day"))
+def load_day_counts(orders: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFrame, code_ref: DataFrame) -> DataFrame:
+    """Joined and matched rows of every metric per ``load_day`` of ``orders``. Counts of several loads add up."""
+    rows = orders.select(F.to_date("load_date").alias("load_day"), "patient_id", "facility_id", "code").where("load_day is not null")
+    return _lookup_matches(rows, patient_xwalk, facility_xwalk, code_ref, "load_day")
+
+
+def metrics_from_counts(counts: DataFrame) -> DataFrame:
+    """Per load day and metric: that day's counts, and the rate over this and all later load days.
+
+    The rate equals :func:`quality_metrics` for that day, from one row per day
+    and load instead of the orders.
+    """
+    parts = [f"{k}{part}" for k in METRICS for part in "nd"]
+    daily = counts.groupBy("load_day").agg(*(F.sum(c).alias(c) for c in parts))
+    later = Window.orderBy(F.col("load_day").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    rows = F.array(*(F.struct(F.lit(name).alias("metric_name"), F.col(f"{k}n").alias("matched"), F.col(f"{k}d").alias("total"),
+                              _rate_decimal(F.sum(f"{k}n").over(later), F.sum(f"{k}d").over(later)).alias("since_pct"))
+                     for k, name in METRICS.items()))
+    return daily.select("load_day", rows.alias("rows")).select("load_day", F.inline("rows"))
 
 
 def quality_metrics(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFrame, code_ref: DataFrame,
@@ -210,12 +223,9 @@ def quality_metrics(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk:
     return _metric_rows(_lookup_matches(orders, patient_xwalk, facility_xwalk, code_ref), F.lit(day))
 
 
-def store_metrics(spark: SparkSession, metrics: DataFrame, root: str, metric_date) -> DataFrame:
-    """Replace ``metric_date``'s rows of the metrics table with ``metrics`` and read them back."""
-    write_snapshot(metrics.repartition("metric_date"), root, partition_by=["metric_date"])
-    table = read_snapshot(spark, root)
-    return (table.where(F.col("metric_date") == F.lit(as_date(metric_date)))
-            .select("metric_date", "metric_name", "metric_value"))
+def metrics_table(spark: SparkSession, source_dir: str, root: str | None = None) -> StoredTable:
+    """The lasting table of daily quality metrics, one entry per metric_date."""
+    return StoredTable.of_job(spark, "quality_metrics", source_dir, root, key="metric_date")
 
 
 # ---------------------------------------------------------------- rule checks
@@ -271,8 +281,7 @@ def lifecycle(staged: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     ts = R.ts_literal(as_of)
     to_auth = whole_days(F.col("order_date"), F.col("authorization_date"))
     to_delivery = whole_days(F.col("order_date"), F.col("actual_delivery_date"))
-    # as in SQL, a NULL status is not known to be open, so it is never overdue
-    open_status = F.coalesce(~F.col("order_status").isin(["Delivered", "Cancelled", "Denied"]), F.lit(False))
+    open_status = ~F.coalesce(F.col("order_status").isin(CLOSED_STATUSES), F.lit(False))
     overdue = (F.col("expected_delivery_date") < ts) & F.col("actual_delivery_date").isNull() & open_status
     return cur.groupBy("order_status", "vendor_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -309,8 +318,7 @@ def crosswalk_fulfillment_report(spark: SparkSession, source_dir: str, as_of=DEF
     w = Warehouse(spark, source_dir)
     report = crosswalk_fulfillment(w.staged_orders, w.patient_xwalk, w.facility_xwalk, w.claim_txn, w.dim_procedure,
                                    w.code_ref, as_of)
-    root = output_dir or result_dir(spark, "crosswalk_fulfillment", source_dir)
-    return read_snapshot(spark, write_run(report, root, as_timestamp(as_of)))
+    return StoredTable.of_job(spark, "crosswalk_fulfillment", source_dir, output_dir).write(report, as_timestamp(as_of))
 
 
 def category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,10 +329,10 @@ def category_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_quality_metrics(spark: SparkSession, source_dir: str, report_date=DEFAULT_REPORT_DATE,
                           output_dir: str | None = None) -> DataFrame:
-    """Metrics for orders loaded since ``report_date``, stored in the table partitioned by metric_date."""
+    """Metrics for orders loaded since ``report_date``, which replace that date's rows in the metrics table."""
     w = Warehouse(spark, source_dir)
     m = quality_metrics(w.staged_orders, w.patient_xwalk, w.facility_xwalk, w.code_ref, report_date)
-    return store_metrics(spark, m, output_dir or result_dir(spark, "quality_metrics", source_dir), report_date)
+    return metrics_table(spark, source_dir, output_dir).write(m)
 
 
 def constraint_violations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -341,11 +349,6 @@ def constraint_violations(spark: SparkSession, source_dir: str, output_dir: str
     return violation_counts(q_staged, "staged_orders").unionByName(violation_counts(q_xwalk, "patient_xwalk"))
 
 
-TEST_RESULT_SCHEMA = T.StructType([
-    T.StructField("test_name", T.StringType()), T.StructField("result", T.StringType()),
-    T.StructField("error_count", T.IntegerType()), T.StructField("test_date", T.TimestampNTZType())])
-
-
 def duplicate_mapping_test(patient_xwalk: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     dup = (patient_xwalk.where(F.col("active")).groupBy("source_patient_id").count()
            .where(F.col("count") > 1))
@@ -357,13 +360,9 @@ def duplicate_mapping_test(patient_xwalk: DataFrame, as_of=DEFAULT_AS_OF) -> Dat
 
 def duplicate_crosswalk_check(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                               output_dir: str | None = None) -> DataFrame:
-    """Test result row for duplicate active mappings, appended to the test results table."""
+    """Test result row for duplicate active mappings, added to the test results table at every call."""
     row = duplicate_mapping_test(Warehouse(spark, source_dir).patient_xwalk, as_of)
-    root = output_dir or result_dir(spark, "test_results", source_dir)
-    path = write_run(row, f"{root}/runs", as_timestamp(as_of))
-    result = read_snapshot(spark, path, TEST_RESULT_SCHEMA)
-    result.write.mode("append").parquet(f"{root}/table")
-    return result
+    return StoredTable.of_job(spark, "test_results", source_dir, output_dir).write(row)
 
 
 @dataclass(frozen=True)

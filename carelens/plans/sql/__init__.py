@@ -9,11 +9,14 @@ pair joins where Spark aggregates days first).
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL of one report; ``{other}`` in a file stands for another report's SQL."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z]\w+)\}", lambda other: load(other[1]), text)
 
 
 def names() -> list[str]:

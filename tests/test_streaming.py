@@ -6,7 +6,7 @@ from conftest import ODD, SF, SMALL, assert_same, duck_for, spark_rows
 from pyspark.sql import functions as F
 
 from carelens.plans.fulfillment import patient_claim_rollup
-from carelens.plans.quality import daily_quality_metrics, staged_rules, with_broken_rules
+from carelens.plans.quality import daily_quality_metrics, metrics_table, staged_rules, with_broken_rules
 from carelens.plans.sql import load
 from carelens.streaming import claims, orders
 
@@ -93,7 +93,7 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path):
     totals = claims.monthly_claim_totals_stream(spark, folder, state_dir=str(tmp_path / "claims"), files_per_batch=2)
     assert_same(totals, duck_for(ODD), load("monthly_claim_totals_stream"))
     # the metrics of every load date equal those computed for that date alone
-    stored = spark.read.parquet(f"{state}/quality_metrics")
+    stored = metrics_table(spark, folder, f"{state}/quality_metrics").read()
     days = sorted(r[0] for r in stored.select("metric_date").distinct().collect())
     for day in (days[0], days[len(days) // 2], days[-1]):
         want = daily_quality_metrics(spark, ODD, report_date=day, output_dir=str(tmp_path / "metrics"))
@@ -124,3 +124,42 @@ def test_refresh_after_a_load_without_posting_times(spark, tmp_path):
     claims.claim_incremental_refresh(spark, folder, state_dir=state, posted_through=dt.datetime(1990, 1, 1))
     got = claims.claim_incremental_refresh(spark, folder, state_dir=state)
     assert spark_rows(got) == spark_rows(patient_claim_rollup(spark, folder))
+
+
+@pytest.mark.parametrize("folder", [SF, ODD])
+def test_metrics_by_load_day(spark, folder, tmp_path):
+    got = orders.quality_metrics_by_load_day(spark, folder, state_dir=str(tmp_path / "state"))
+    assert_same(got, duck_for(folder), load("quality_metrics_by_load_day"))
+
+
+def test_metrics_of_many_loads_with_late_rows_and_a_replay(spark, tmp_path):
+    feed, state = tmp_path / "feed", tmp_path / "state"
+    table = spark.read.parquet(f"{ODD}/staged_orders.parquet")
+    for part in range(3):  # every load has rows of all days
+        table.where(F.pmod(F.hash("order_id", "quantity"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(str(feed))
+        got = orders.quality_metrics_by_load_day(spark, ODD, state_dir=str(state), feed_dir=str(feed))
+    assert_same(got, duck_for(ODD), load("quality_metrics_by_load_day"))
+    # a stop after the last batch was stored, before the stream noted it
+    for name in ("2", ".2.crc"):
+        (state / "checkpoint" / "commits" / name).unlink(missing_ok=True)
+    again = orders.quality_metrics_by_load_day(spark, ODD, state_dir=str(state), feed_dir=str(feed))
+    assert_same(again, duck_for(ODD), load("quality_metrics_by_load_day"))
+
+
+def test_metrics_are_complete_after_a_stop_before_they_were_published(spark, tmp_path, monkeypatch):
+    state = str(tmp_path / "state")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(orders, "publish_metrics", stop)
+        with pytest.raises(RuntimeError):
+            orders.incremental_order_load(spark, SMALL, state_dir=state)
+    table = metrics_table(spark, SMALL, f"{state}/quality_metrics")
+    assert table.read() is None
+    got = orders.incremental_order_load(spark, SMALL, state_dir=state)
+    assert_same(got, duck_for(SMALL), load("incremental_order_load"))
+    want = orders.quality_metrics_by_load_day(spark, SMALL, state_dir=str(tmp_path / "other"))
+    assert spark_rows(table.read().select("metric_date", "metric_name", "metric_value")) == spark_rows(
+        want.select("load_day", "metric_name", "since_pct"))
