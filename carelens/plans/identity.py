@@ -27,6 +27,7 @@ from carelens.config import DEFAULT_AS_OF, result_dir
 from carelens.functions import rules as R
 from carelens.operators.graph import min_label_components
 from carelens.operators.text import edit_candidates
+from carelens.plans import linkage
 from carelens.plans.loads import crosswalk_after_changes
 from carelens.sources.snapshots import materialize, read_snapshot
 from carelens.sources.tables import Warehouse
@@ -154,19 +155,11 @@ def identity_graph(patient_xwalk: DataFrame, dim_patient: DataFrame) -> DataFram
                                                   "billing_keys")
 
 
-# Identifying fields present on both sides, with their comparison form.
-LINKAGE_FIELDS = {
-    "first_name": lambda: R.norm_name("first_name"),
-    "last_name": lambda: R.norm_name("last_name"),
-    "dob": lambda: F.col("dob").cast("string"),
-}
-
-
 # Links found by a number alone, so that they don't favour records whose names or birth dates agree.
 INDEPENDENT_METHODS = ("Exact_MRN", "SSN")
 
 
-def linkage_weights(patient: DataFrame, dim_patient: DataFrame, patient_xwalk: DataFrame,
+def linkage_weights(patient: DataFrame, dim_patient: DataFrame, patient_phone: DataFrame, patient_xwalk: DataFrame,
                     min_confidence=D("0.80")) -> DataFrame:
     """Fellegi-Sunter m and u probabilities and log2 weights per identifying field.
 
@@ -181,11 +174,12 @@ def linkage_weights(patient: DataFrame, dim_patient: DataFrame, patient_xwalk: D
                                  & F.col("match_method").isin(*INDEPENDENT_METHODS))
              .select(F.col("source_patient_id").alias("_sid"), F.col("billing_patient_id").alias("patient_key"))
              .distinct())
-    src = patient.withColumn("_sid", F.col("patient_id").cast("string"))
+    src = linkage.clinical_records(patient).withColumn("_sid", F.col("patient_id").cast("string"))
+    billing = linkage.billing_records(dim_patient, patient_phone)
     rows = None
-    for name, expr in LINKAGE_FIELDS.items():
-        s = src.select("_sid", expr().alias("_v"))
-        b = dim_patient.select("patient_key", expr().alias("_w"))
+    for name in linkage.FIELDS:
+        s = src.select("_sid", F.col(name).alias("_v"))
+        b = billing.select("patient_key", F.col(name).alias("_w"))
         linked = links.join(s, "_sid").join(b, "patient_key")
         m = linked.where(F.col("_v").isNotNull() & F.col("_w").isNotNull()).agg(
             F.count(F.lit(1)).alias("pairs"),
@@ -248,6 +242,6 @@ def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def record_linkage_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Agreement weights of name and birth-date fields for scoring fuzzy identity matches."""
+    """Agreement weights of name, birth-date and phone fields for scoring fuzzy identity matches."""
     w = Warehouse(spark, source_dir)
-    return linkage_weights(w.patient, w.dim_patient, w.patient_xwalk)
+    return linkage_weights(w.patient, w.dim_patient, w.patient_phone, w.patient_xwalk)

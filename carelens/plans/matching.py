@@ -98,6 +98,13 @@ def claim_days(claim_txn: DataFrame, dim_patient: DataFrame, dim_location: DataF
                     F.col("_first.procedure_code").alias("procedure_code")))
 
 
+def claim_starts(w: Warehouse, as_of=DEFAULT_AS_OF, months: int = 18) -> DataFrame:
+    """Claim extract reduced to ``link_key``, ``claim_id`` and the claim's first ``service_date`` per patient and location."""
+    first = _claim_base(w.claim_txn, w.dim_procedure, as_of, months).groupBy("patient_key", "location_key", "claim_id").agg(
+        F.min("service_date").alias("service_date"))
+    return _with_claim_dims(first, w.dim_patient, w.dim_location).select("link_key", "claim_id", "service_date")
+
+
 class MatchInputs:
     """Order extract and day-level claims of one source folder, built once per job."""
 

@@ -47,6 +47,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("patient_key", L), ("person_id", L), ("source_system_key", I), ("source_system", S),
         ("patient_number", S), ("patient_name", S), ("first_name", S), ("last_name", S), ("dob", D),
         ("ssn", S), ("is_deceased", S), ("is_discharged", S), ("discharge_reason", S)),
+    "patient_phone": _schema(("patient_key", L), ("phone_number", S)),
     "dim_location": _schema(
         ("location_key", L), ("facility", S), ("state", S), ("city", S), ("zip", S), ("region", S),
         ("company", S), ("practice", S), ("region_active", I), ("practice_active", I)),

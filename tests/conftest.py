@@ -17,7 +17,7 @@ ODD = os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd") if not os.path
     os.path.join(DATA_ROOT, "odd")) else os.path.join(DATA_ROOT, "odd")
 
 TABLES = ["order_log", "patient", "facility", "claim_txn", "appointment", "dim_patient", "dim_location",
-          "dim_procedure", "patient_xwalk", "facility_xwalk", "staged_orders", "code_ref"]
+          "dim_procedure", "patient_xwalk", "facility_xwalk", "staged_orders", "code_ref", "patient_phone"]
 
 
 @pytest.fixture(scope="session")

@@ -63,7 +63,7 @@ def test_clusters_match_union_find(spark, folder):
 
 def test_linkage_weights_favor_agreement(spark):
     rows = {r.field: r for r in I.record_linkage_weights(spark, SF).collect()}
-    assert set(rows) == {"first_name", "last_name", "dob"}
+    assert set(rows) == {"first_name", "last_name", "dob", "phone"}
     for r in rows.values():
         assert 0 <= r.u_prob < r.m_prob <= 1
         assert r.agree_weight > 0
@@ -82,3 +82,18 @@ def test_linkage_weights_by_hand(spark, tmp_path):
     row = next(r for r in I.record_linkage_weights(spark, folder).collect() if r.field == "last_name")
     assert (row.pairs, row.m_prob, row.u_prob) == (4, 0.75, 9 / 36)
     assert row.agree_weight == pytest.approx(math.log2(3)) and row.disagree_weight == pytest.approx(math.log2(1 / 3))
+
+
+def test_phone_weight_ignores_formats_and_fillers(spark, tmp_path):
+    # made-up numbers: two links agree in another format, one differs, and one is the filler on both sides
+    source = ["555-010-0001", "(555) 010-0002", "5550100003", "000-000-0000", None]
+    billing = ["5550100001", "555-010-0002", "555-010-0009", "0000000000", "555-010-0005"]
+    folder = write_tables(
+        spark, tmp_path / "t", patient=[{"patient_id": k, "preferred_phone_number": n} for k, n in enumerate(source)],
+        dim_patient=[{"patient_key": k} for k in range(5)],
+        patient_phone=[{"patient_key": k, "phone_number": n} for k, n in enumerate(billing)],
+        patient_xwalk=[{"source_patient_id": str(k), "billing_patient_id": k, "match_method": "SSN", "active": True,
+                        "match_confidence": dec("0.90")} for k in range(5)])
+    row = next(r for r in I.record_linkage_weights(spark, folder).collect() if r.field == "phone")
+    assert (row.pairs, row.m_prob, row.u_prob) == (3, pytest.approx(2 / 3), pytest.approx(2 / 12))
+    assert row.agree_weight == pytest.approx(2)
