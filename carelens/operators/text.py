@@ -10,6 +10,9 @@
   (length, segment number, segment text) yields every pair within distance k,
   which ``levenshtein`` then verifies. Rows per text grow with k, not with the
   number of texts sharing a block.
+* Word sets with a similarity of at least t: two such sets share a word among
+  the rarest few of either, so only those few are joined. Frequent words never
+  bring texts together by themselves.
 """
 
 from __future__ import annotations
@@ -82,3 +85,38 @@ def edit_candidates(left: DataFrame, right: DataFrame, left_id: str, right_id: s
     pairs = lt.join(rt, cond, "inner").select(left_id, right_id, "_ls", "_rs").distinct()
     d = F.levenshtein("_ls", "_rs", k)
     return pairs.select(left_id, right_id, d.alias("distance")).where(F.col("distance") >= 0)
+
+
+def word_set(text: Column) -> Column:
+    """Distinct runs of letters and digits of the upper-cased text; NULL for none."""
+    words = F.array_distinct(F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    return F.when(F.size(words) > 0, words)
+
+
+def similar_word_sets(left: DataFrame, right: DataFrame, left_id: str, right_id: str, left_text: str, right_text: str,
+                      min_similarity: float, block: Sequence[str] = ()) -> DataFrame:
+    """All (left_id, right_id, shared_words, similarity) of one block whose word sets are similar enough.
+
+    Similarity is the number of shared words over that of all words of both.
+    """
+    def worded(rows: DataFrame, ident: str, text: str) -> DataFrame:
+        return rows.select(F.col(ident).alias("_id"), *block, word_set(F.col(text)).alias("_words")).where("_words is not null")
+
+    sides = worded(left, left_id, left_text), worded(right, right_id, right_text)
+    used = sides[0].select(F.explode("_words").alias("_word")).unionByName(sides[1].select(F.explode("_words").alias("_word")))
+    ranks = used.groupBy("_word").agg(F.count(F.lit(1)).alias("_uses"))
+
+    def rarest(rows: DataFrame) -> DataFrame:
+        """A row per word that a similar set must share at least one of."""
+        each = rows.select("_id", *block, "_words", F.explode("_words").alias("_word")).join(ranks, "_word")
+        ranked = each.groupBy("_id", *block, "_words").agg(F.array_sort(F.collect_list(F.struct("_uses", "_word"))).alias("_ranked"))
+        needed = F.size("_words") - F.ceil(F.size("_words") * min_similarity - 1e-9) + 1
+        return ranked.select("_id", *block, "_words", F.explode(F.slice("_ranked", 1, needed.cast("int"))["_word"]).alias("_word"))
+
+    a, b = (rarest(rows) for rows in sides)
+    b = b.select(F.col("_id").alias("_other"), *block, F.col("_words").alias("_other_words"), "_word")
+    pairs = a.join(b, [*block, "_word"]).select("_id", "_other", "_words", "_other_words").distinct()
+    shared = F.size(F.array_intersect("_words", "_other_words"))
+    pairs = pairs.select(F.col("_id").alias(left_id), F.col("_other").alias(right_id), shared.alias("shared_words"),
+                         (shared / (F.size("_words") + F.size("_other_words") - shared)).alias("similarity"))
+    return pairs.where(F.col("similarity") >= min_similarity)

@@ -38,14 +38,17 @@ CLAIM_EXTRACT_COLUMNS = ["txn_id", "claim_id", "service_date", "patient_number",
 
 # ---------------------------------------------------------------- extracts
 def order_rows(order_log: DataFrame, patient: DataFrame, facility: DataFrame, as_of=DEFAULT_AS_OF,
-               months: int = 18) -> DataFrame:
-    """Equipment orders of the last ``months`` months with link key and normalized MRN."""
+               months: int = 18, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Equipment orders of the last ``months`` months with link key and normalized MRN.
+
+    ``carried`` names further columns of patients to keep.
+    """
     o = (order_log
          .where(F.col("order_type") == ORDER_TYPE_EQUIPMENT)
          .select("order_number", "patient_id", "facility_id", "provider_name",
                  R.order_day("order_date").alias("order_day"))
          .where(F.col("order_day") > R.months_before(as_of, months)))
-    pat = patient.select("patient_id", "mrn", "first_name", "last_name", "source_system_key")
+    pat = patient.select("patient_id", "mrn", "first_name", "last_name", "source_system_key", *(c for c in carried if c != "patient_id"))
     fac = facility.select("facility_id", "facility_state", F.col("name").alias("facility_name"))
     j = o.join(pat, "patient_id", "left").join(fac, "facility_id", "left")
     return j.select(
@@ -53,7 +56,7 @@ def order_rows(order_log: DataFrame, patient: DataFrame, facility: DataFrame, as
         R.normalize_mrn("mrn").alias("mrn_normalized"),
         R.full_name("first_name", "last_name").alias("patient_name"),
         R.link_key("facility_state", "mrn").alias("link_key"),
-        "source_system_key")
+        "source_system_key", *carried)
 
 
 def _claim_base(claim_txn: DataFrame, dim_procedure: DataFrame, as_of, months: int,
