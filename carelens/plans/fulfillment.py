@@ -15,7 +15,7 @@ handful of rows instead of millions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.config import DEFAULT_AS_OF, as_timestamp
@@ -194,8 +194,7 @@ def denials(claim_txn: DataFrame) -> DataFrame:
               F.count_distinct("claim_id").alias("denied_claims"),
               F.sum("amount").cast("decimal(30,2)").alias("denied_amount")))
     # the share runs over the (small) set of reason and category groups
-    total = g.agg(F.sum("denied_lines").alias("_t"))
-    return (g.crossJoin(F.broadcast(total))
+    return (g.withColumn("_t", F.sum("denied_lines").over(Window.partitionBy()))
             .select("denial_reason", "denial_category", "denied_lines", "denied_claims",
                     "denied_amount", R.pct("denied_lines", "_t").alias("share_pct")))
 

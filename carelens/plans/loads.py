@@ -17,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.config import result_dir, run_id
+from carelens.config import DEFAULT_AS_OF, result_dir, run_id
 from carelens.functions import rules as R
 from carelens.operators.changes import apply_changes
-from carelens.sources.snapshots import read_snapshot
-from carelens.sources.tables import Warehouse
+from carelens.sources.snapshots import MONTH_FILES, materialize, read_snapshot
+from carelens.sources.tables import Warehouse, new_rows
 
 ORDER_LOG_COLUMNS = ["order_number", "patient_id", "facility_id", "order_name", "order_type", "provider_name",
                      "order_date"]
@@ -64,8 +64,9 @@ def crosswalk_after_changes(patient_xwalk: DataFrame) -> DataFrame:
 def order_log_clean_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean rows by order month and unreadable-date rows to quarantine; returns every distinct row."""
     root = output_dir or result_dir(spark, "order_log_clean", source_dir)
-    rows = clean_order_log(Warehouse(spark, source_dir).order_log)
+    rows = materialize(clean_order_log(Warehouse(spark, source_dir).order_log), "distinct_orders")
     (rows.where(F.col("date_ok")).withColumn("order_month", R.month_start("order_day"))
+     .repartition("order_month", F.pmod(F.hash("order_number"), F.lit(MONTH_FILES)))
      .write.mode("overwrite").partitionBy("order_month").parquet(f"{root}/clean"))
     rows.where(~F.col("date_ok")).write.mode("overwrite").parquet(f"{root}/quarantine")
     clean = read_snapshot(spark, f"{root}/clean").drop("order_month")
@@ -81,8 +82,16 @@ def current_staged_orders(spark: SparkSession, source_dir: str, output_dir: str
     return read_snapshot(spark, path)
 
 
-def apply_crosswalk_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the crosswalk after all changes as a new snapshot and return it."""
+def apply_crosswalk_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                            changes: DataFrame | None = None, loaded_at=DEFAULT_AS_OF) -> DataFrame:
+    """Write the crosswalk after all changes as a new snapshot and return it.
+
+    ``changes`` are further versions of mappings. They may leave out columns that
+    have a default: mappings are active and were updated at ``loaded_at``.
+    """
     path = f"{output_dir or result_dir(spark, 'patient_xwalk_snapshots', source_dir)}/snapshot={run_id()}"
-    crosswalk_after_changes(Warehouse(spark, source_dir).patient_xwalk).write.mode("overwrite").parquet(path)
+    versions = Warehouse(spark, source_dir).patient_xwalk
+    if changes is not None:
+        versions = versions.unionByName(new_rows(changes, "patient_xwalk", loaded_at))
+    crosswalk_after_changes(versions).write.mode("overwrite").parquet(path)
     return read_snapshot(spark, path)

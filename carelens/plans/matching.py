@@ -24,12 +24,11 @@ from carelens.functions import rules as R
 from carelens.operators.joins import exists_in_window, first_in_window, window_pairs
 from carelens.plans.fulfillment import ORDER_TYPE_EQUIPMENT
 from carelens.plans import codes
-from carelens.sources.snapshots import materialize
+from carelens.sources.snapshots import MONTH_FILES, materialize
 from carelens.sources.stored import StoredTable
 from carelens.sources.tables import Warehouse
 
 MAX_DAYS = 180
-MONTH_FILES = 16  # files that a month of a report is spread over at most
 PENDING_STATUSES = ["Pending", "Under Review", "Appealed"]
 
 CLAIM_EXTRACT_COLUMNS = ["txn_id", "claim_id", "service_date", "patient_number", "mrn_normalized",
@@ -533,6 +532,7 @@ def denied_lines(orders: DataFrame, claims: DataFrame, w: Warehouse, as_of, max_
     rows = o.join(lines, (F.col("link_key") == F.col("_key")) & (days >= 0) & (days <= max_days)).select(
         "order_number", "order_day", "facility_state", "facility_name", "provider_name", "mrn",
         *(c for c in lines.columns if c != "_key")).distinct()
+    rows = materialize(rows, "denied_lines")
     shared = rows.groupBy("txn_id").agg(F.count_distinct("order_number").alias("orders_on_line"))
     return rows.join(shared, "txn_id").select(*rows.columns, "orders_on_line")
 

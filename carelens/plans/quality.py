@@ -119,19 +119,30 @@ def scored(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFram
     return out.where(F.col("score") >= F.lit(threshold))
 
 
+def analysed_codes(code_ref: DataFrame) -> DataFrame:
+    return code_ref.where(F.col("include_in_analysis") & F.col("code").isNotNull()).select("code").distinct()
+
+
+def order_lines(orders: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFrame, claim_txn: DataFrame,
+                dim_procedure: DataFrame, code_ref: DataFrame) -> DataFrame:
+    """Each order's lines, once with their best score: scored matches of an analysed code within the order's window."""
+    found = scored(orders, patient_xwalk, facility_xwalk, claim_txn, dim_procedure, code_ref, carried=("line_status",))
+    codes = analysed_codes(code_ref).withColumnRenamed("code", "line_code")
+    found = found.where(F.col("timing_match") == 1).join(codes, "line_code", "left_semi")
+    # several crosswalk rows may lead to one line
+    return found.groupBy("order_id", "txn_id", "service_date", "line_status").agg(F.max("score").alias("score"))
+
+
 def crosswalk_fulfillment(staged: DataFrame, patient_xwalk: DataFrame, facility_xwalk: DataFrame, claim_txn: DataFrame,
                           dim_procedure: DataFrame, code_ref: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The current version of every staged order with its best claim line, its status and what hides a claim.
 
-    Lines are scored matches of an analysed code within the order's window; the
-    best has the highest score, then the earliest service, then the lowest id.
+    The best of an order's lines has the highest score, then the earliest
+    service, then the lowest id.
     """
     current = latest_versions(staged)
-    analysed = code_ref.where(F.col("include_in_analysis") & F.col("code").isNotNull()).select("code").distinct()
-    found = scored(current, patient_xwalk, facility_xwalk, claim_txn, dim_procedure, code_ref, carried=("line_status",))
-    found = found.where(F.col("timing_match") == 1).join(analysed.withColumnRenamed("code", "line_code"), "line_code", "left_semi")
-    # several crosswalk rows may lead to one line
-    lines = found.groupBy("order_id", "txn_id", "service_date", "line_status").agg(F.max("score").alias("score"))
+    analysed = analysed_codes(code_ref)
+    lines = order_lines(current, patient_xwalk, facility_xwalk, claim_txn, dim_procedure, code_ref)
     best = F.max_by(F.struct("txn_id", "service_date", "score"),
                     F.struct("score", -F.unix_date("service_date"), -F.col("txn_id")))
     linked = lines.groupBy(F.col("order_id").alias("_order")).agg(*matching.status_counts("line_status"), best.alias("best"))

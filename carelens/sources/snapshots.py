@@ -1,9 +1,4 @@
-"""Parquet snapshot writes that are safe to rerun.
-
-Reports are materialized per run key (an ``as_of`` moment or a metric date):
-rerunning the same key replaces its partition and never appends, and other
-keys are left untouched (dynamic partition overwrite).
-"""
+"""Stored intermediate results. Lasting tables are in :mod:`carelens.sources.stored`."""
 
 from __future__ import annotations
 
@@ -11,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+MONTH_FILES = 16  # files that a month of a table partitioned by month is spread over at most
+
 
 def run_key(value) -> str:
     """Folder-safe text for an as_of moment or a date."""
@@ -21,21 +18,6 @@ def run_key(value) -> str:
     return str(value).replace(":", "-").replace(" ", "T")
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing only the partitions it contains."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
-def write_run(df: DataFrame, root: str, key) -> str:
-    """Write one run's rows to ``root/run=<key>``, replacing that run only."""
-    path = f"{root.rstrip('/')}/run={run_key(key)}"
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
     r = spark.read
     if schema is not None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelens.config import is_folder, path_exists
+from carelens.config import as_timestamp, is_folder, path_exists
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -72,6 +72,34 @@ SCHEMAS: dict[str, T.StructType] = {
         ("effective_date", D), ("expiration_date", D)),
 }
 
+# Values of columns that newly written rows don't name; LOADED is the moment of the write. Other columns get NULL.
+LOADED = object()
+DEFAULTS = {
+    "patient_xwalk": {"active": True, "last_updated": LOADED},
+    "facility_xwalk": {"active": True},
+    "staged_orders": {"load_date": LOADED},
+    "code_ref": {"include_in_analysis": True},
+}
+
+
+def new_rows(rows: DataFrame, name: str, loaded_at) -> DataFrame:
+    """``rows`` in the declared form of a table; columns that they lack get their defaults.
+
+    A column that is there keeps its nulls. One that the table doesn't know is an error.
+    """
+    unknown = set(rows.columns) - set(SCHEMAS[name].fieldNames())
+    if unknown:
+        raise ValueError(f"{name} has no columns {sorted(unknown)}")
+
+    def value(field: T.StructField):
+        if field.name in rows.columns:
+            return F.col(field.name)
+        default = DEFAULTS.get(name, {}).get(field.name)
+        return F.lit(as_timestamp(loaded_at).isoformat(sep=" ") if default is LOADED else default)
+
+    return rows.select(*(value(f).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields))
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from conftest import ODD, SF, assert_same
 
@@ -30,3 +32,19 @@ def test_quarantine_holds_every_extra_copy(spark, tmp_path):
     extra = spark.read.parquet(f"{out}/quarantine_txn_ids")
     expected = groups.agg({"copies": "sum"}).collect()[0][0] - groups.count()
     assert extra.count() == expected
+
+
+def test_new_mappings_get_the_defaults_of_columns_they_lack(spark, tmp_path):
+    # made-up mappings: one names no state or date, one is switched off
+    changes = spark.createDataFrame([("s1", 1, "Manual", True), ("s2", 2, "Manual", False), ("s3", 3, "Manual", None)],
+                                    "source_patient_id string, billing_patient_id long, match_method string, active boolean")
+    loaded = dt.datetime(2026, 5, 1, 9)
+
+    def added(rows):
+        found = loads.apply_crosswalk_changes(spark, ODD, str(tmp_path), changes=rows, loaded_at=loaded)
+        return {r.source_patient_id: r.last_updated for r in found.where("source_patient_id like 's_'").collect()}
+
+    assert added(changes.drop("active")) == {"s1": loaded, "s2": loaded, "s3": loaded}
+    assert "s1" in added(changes) and "s2" not in added(changes)
+    with pytest.raises(ValueError, match="nickname"):
+        added(changes.withColumn("nickname", changes["match_method"]))
