@@ -19,6 +19,7 @@ not publish are published by the next one.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ def incremental_order_load(spark: SparkSession, source_dir: str, state_dir: str
         rows = batch.persist()
         parts = {"quarantine": rows.where(F.size("broken_rules") > 0), "changes": latest_valid_rows(valid_rows(rows)),
                  "counts": load_day_counts(rows, w.patient_xwalk, w.facility_xwalk, w.code_ref).coalesce(1)}
-        for name, part in parts.items():
-            part.write.mode("overwrite").parquet(f"{state}/{name}/batch={batch_id}")
+        with ThreadPoolExecutor(len(parts)) as pool:  # small loads mostly wait for job starts, so they start together
+            list(pool.map(lambda name: parts[name].write.mode("overwrite").parquet(f"{state}/{name}/batch={batch_id}"), parts))
         rows.unpersist()
 
     query = (feed.writeStream.foreachBatch(load).option("checkpointLocation", f"{state}/checkpoint")
