@@ -30,6 +30,11 @@ ACCOUNT = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[a-z+/_-]*[A-Z0-9])[A-Za-z0-9+/_-]{20,}={0,2}")
 UNBROKEN = re.compile(r"[A-Za-z0-9]{20,}")
 SERVER = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[^\s\"'<>]{4,}|(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{2,5})?(?![0-9.])")
+# a web address is a server to log in to if it names a user or a port, or stands in a setting
+WEB, LOGIN = re.compile(r"https?://"), re.compile(r"https?://[^/?#]*(?:@|:[0-9])")
+SETTING = re.compile(r"""(?:url|uri|host|server|endpoint)["']?\x20*[:=]\x20*["']?$""", re.IGNORECASE | re.ASCII)
+WORD = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}(?![a-z])")
+NO_WORD = re.compile(r"[bcdfghjklmnpqrstvwxz]{5}", re.IGNORECASE)
 WEAK_KINDS = ("account", "random", "server")
 KINDS = (*BASE_KINDS, *WEAK_KINDS)
 
@@ -53,10 +58,22 @@ def certain_parts(text: str) -> list[Span]:
     return found
 
 
+def _named(value: str) -> bool:
+    """A string most of whose letters are in pieces that could be words, as in the names of classes and files."""
+    pieces = [p for p in WORD.findall(value) if not NO_WORD.search(p) and re.search("[aeiouy]", p, re.IGNORECASE)]
+    if any(c.islower() for c in value):  # capitals in a row are no words there
+        pieces = [p for p in pieces if not p.isupper()]
+    return 2 * sum(map(len, pieces)) > sum(c.isalpha() for c in value)
+
+
 def _varied(value: str) -> bool:
-    """A string that mixes letters with digits, or capital with small letters, the way generated keys do."""
-    return len(set(value)) >= 12 and (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-                                      or any(c.isupper() for c in value) and any(c.islower() for c in value))
+    """A string that mixes letters with digits, or capital with small letters, the way generated keys do.
+
+    With fewer than three digits it must not be made of words.
+    """
+    digits = sum(c.isdigit() for c in value)
+    mixed = digits and any(c.isalpha() for c in value) or any(c.isupper() for c in value) and any(c.islower() for c in value)
+    return bool(mixed) and len(set(value)) >= 12 and (digits >= 3 or not _named(value))
 
 
 def _varied_in_address(value: str) -> bool:
@@ -71,11 +88,16 @@ def _varied_in_address(value: str) -> bool:
 def weak_parts(text: str) -> list[Span]:
     found = [("server", m.start(), m.end()) for m in SERVER.finditer(text)] if "://" in text or "." in text else []
     starts, ends = [start for _, start, _ in found], [end for _, _, end in found]
+    pages = {k for k, start in enumerate(starts) if WEB.match(text, start) and not LOGIN.match(text, start)
+             and not SETTING.search(text, max(0, start - 30), start)}
     for m in RANDOM.finditer(text):
         before = bisect_right(starts, m.start())
         inside = before and ends[before - 1] > m.start()
         if (_varied_in_address if inside else _varied)(m.group()):
             found.append(("random", m.start(), m.end()))
+            if inside:
+                pages.discard(before - 1)  # an address that carries its own key
+    found = [part for k, part in enumerate(found) if k not in pages]
     if "=" in text or ":" in text:
         found += [("account", m.start(), m.end()) for m in ACCOUNT.finditer(text)]
     return found
