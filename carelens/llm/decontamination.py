@@ -86,7 +86,7 @@ def align(texts: list[np.ndarray], items: list[np.ndarray]) -> tuple[np.ndarray,
 
 def benchmark_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      item_col: str = "item_id", item_text_col: str = "text", seed_words: int = 3,
-                     chance: float = 1.0, least_seeds: int = 5, min_score: float = 0.6, long_quote: int = 50) -> DataFrame:
+                     chance: float = 1.0, min_score: float = 0.6, long_quote: int = 50) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and ``end_word`` for every document that holds most or much of a test item.
 
     ``score`` is the best alignment divided by the item's words: 1 for an exact
@@ -94,7 +94,9 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     reach ``min_score``, or the alignment ``long_quote`` words, whatever share of
     a long item these are.
     ``chance`` is the number of accidental occurrences in the corpus up to which
-    a run of ``seed_words`` words is a seed. Null and empty texts, documents and
+    a run of ``seed_words`` words is a seed. In a corpus so large that few runs are
+    that rare, the rarer of every two neighbouring runs is one all the same, so
+    edited copies are found at any size. Null and empty texts, documents and
     items with a null id, and items of fewer than ``seed_words`` words are in no
     result. Repeated rows give one result.
     """
@@ -136,10 +138,11 @@ def benchmark_copies(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                 share = np.log(np.maximum(1, counts.value[_slots(hashes, WORD_SLOTS)]) / total)
                 runs = run_hashes(hashes, seed_words).view(np.int64)
                 expected = np.log(total) + sum(share[k:k + len(runs)] for k in range(seed_words))
-                # where a quote may be a small part of the item, every stretch that fits into it has seeds
-                span = (long_quote - seed_words + 2) // 2 if len(hashes) * min_score > long_quote else len(runs)
-                rarest = [lo + np.argsort(expected[lo:lo + span])[:least_seeds] for lo in range(0, len(runs), max(1, span))]
-                rare = np.union1d(np.flatnonzero(expected <= np.log(chance)), np.concatenate(rarest))
+                # seeds all over the item, as an edited copy or a quote keeps only some of its runs
+                one = np.arange(0, len(runs), 2)
+                other = np.minimum(one + 1, len(runs) - 1)
+                rarer = np.where(expected[other] < expected[one], other, one)
+                rare = np.union1d(np.flatnonzero(expected <= np.log(chance)), rarer)
                 kept = np.unique(runs[rare])
                 owner.append(np.full(len(kept), row)), found.append(kept)
             if owner:
