@@ -45,14 +45,34 @@ def curve_index(points: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number that keeps the column's order; texts count by their first seven bytes, null comes first."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 7))
-        number = F.conv(F.rpad(head, 14, "0"), 16, 10).cast("double")
-    else:
-        number = F.col(name).cast("double")
-    return F.coalesce(F.nanvl(number, F.lit(-1e300)), F.lit(-1e300))
+def _edges(rows: DataFrame, dimensions: list[str], bits: int) -> list[list]:
+    """Per dimension, the values above which its next bin of about equal counts begins.
+
+    Numbers are cut at approximate percentiles. Texts are cut by the running count
+    of their distinct values in order, whatever start they have in common.
+    """
+    steps = [k / (1 << bits) for k in range(1, 1 << bits)]
+    texts = [d for d in dimensions if isinstance(rows.schema[d].dataType, T.StringType)]
+    numbers = [d for d in dimensions if d not in texts]
+    edges = dict(zip(numbers, rows.agg(*(F.percentile_approx(_as_number(d), steps, 10000) for d in numbers)).first())) if numbers else {}
+    for name in texts:
+        path = work_dir(rows.sparkSession, "curve", run_id(), "values")
+        counts = rows.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).write.parquet(path)
+        counts = rows.sparkSession.read.parquet(path)
+        earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = counts.groupBy("part").agg(F.sum("n").alias("_n")).select(
+            "part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("before"), F.sum("_n").over(Window.partitionBy()).alias("all"))
+        upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+        bins = counts.join(F.broadcast(parts), "part").select("value", F.expr("all").alias("all"), upto.alias("upto"))
+        last = bins.groupBy(F.floor(F.col("upto") * (1 << bits) / F.col("all")).alias("bin")).agg(F.max("value").alias("value"))
+        edges[name] = [r.value for r in last.where("value is not null").orderBy("bin").collect()]
+    return [edges[d] or [] for d in dimensions]
+
+
+def _as_number(name: str) -> Column:
+    """The column as a number; null and NaN come first."""
+    return F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(-1e300)), F.lit(-1e300))
 
 
 def curve_shards(rows: DataFrame, dimensions: list[str], tie_col: str, shards: int, bits: int = 5) -> DataFrame:
@@ -65,11 +85,10 @@ def curve_shards(rows: DataFrame, dimensions: list[str], tie_col: str, shards: i
     """
     spark = rows.sparkSession
     rows = rows.drop("curve", "shard", "slot")
-    steps = [k / (1 << bits) for k in range(1, 1 << bits)]
-    numbers = rows.select(*(_as_number(rows, d).alias(f"d{i}") for i, d in enumerate(dimensions)))
-    edges = numbers.agg(*(F.percentile_approx(c, steps, 10000) for c in numbers.columns)).first()
-    bins = [F.lit(0) if not e else sum(((_as_number(rows, d) > F.lit(x)).cast("int") for x in sorted(set(e))), F.lit(0))
-            for d, e in zip(dimensions, edges)]
+    bins = []
+    for name, edges in zip(dimensions, _edges(rows, dimensions, bits)):
+        value = F.col(name) if isinstance(rows.schema[name].dataType, T.StringType) else _as_number(name)
+        bins.append(sum((F.coalesce(value > F.lit(x), F.lit(False)).cast("int") for x in set(edges)), F.lit(0)))
 
     @F.pandas_udf("long")
     def place(*coordinates: pd.Series) -> pd.Series:
@@ -89,7 +108,8 @@ def curve_shards(rows: DataFrame, dimensions: list[str], tie_col: str, shards: i
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"),
                          F.sum("n").over(Window.partitionBy()).alias("_all"))
-    ranked = placed.withColumn("_part", part).join(parts, "_part").withColumn(
+    # one short row per partition, so it is broadcast whatever the rows' size
+    ranked = placed.withColumn("_part", part).join(F.broadcast(parts), "_part").withColumn(
         "_rank", F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1))
     ranked = ranked.withColumn("shard", F.expr(f"int(_rank * {shards} div _all)"))
     first = F.expr(f"(shard * _all + {shards - 1}) div {shards}")

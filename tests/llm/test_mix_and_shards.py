@@ -68,6 +68,14 @@ def test_shards_are_even_and_gapless(spark):
     assert sorted(r.n for r in ranges) == [103, 104]
 
 
+def test_sources_with_a_long_common_start_are_told_apart(spark):
+    docs = documents(spark, [(k, "t") for k in range(1, 800)], source=lambda k: f"common-crawl-20{k % 8:02d}").where("source is not null")
+    sharded = sharding.curve_shards(docs, ["source"], "doc_id", 8)
+    ranges = sharding.shard_ranges(sharded, ["source"]).collect()
+    assert sum(len({r.min_source, r.max_source}) for r in ranges) <= 16
+    assert all(int(r.max_source[-2:]) - int(r.min_source[-2:]) <= 1 for r in ranges)
+
+
 def test_pipeline(spark, tmp_path):
     # invented insults mark the toxic texts
     text = lambda k: prose(k, 60) + (" you blorfhead, blorfhead!" if k % 10 == 0 else "")

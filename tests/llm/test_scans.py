@@ -45,6 +45,26 @@ def test_addresses_do_not_complete_their_own_paths():
     assert [k for k, _, _ in secrets.find_secrets("https://hooks.example/services/xQKdWmbpLvTzRrWqhGsN")] == ["server", "random"]
 
 
+def test_ordinary_code_and_documentation_hold_no_secrets():
+    texts = ["See https://docs.example/guide for AbstractSingletonProxyFactoryBean",
+             "from https://git.example/team/tool/blob/main/README.md import getApplicationContextOrDefault2  # user: mary.ann",
+             "class HttpServletRequestWrapperTest2 extends AbstractIntegrationTestCase  // login: see 10.0.0.7",
+             "src/main/java/org/example/UserAccountServiceImplementation.java user = currentAuthenticatedPrincipal()",
+             "account: MAX_CONNECTION_POOL_SIZE_V2 and https://a.example/How_To_Write_A_Good_Commit_Message"]
+    assert [secrets.find_secrets(t) for t in texts] == [[]] * len(texts)
+    # made-up keys beside addresses that one logs in to
+    for address in ("https://mary@db.example/", "http://db.example:8443/x", "url = https://db.example/x", "db://db.example/x"):
+        assert {k for k, _, _ in secrets.find_secrets(f"{address} xQKdWmbpLvTzRrWqhGsN")} == {"server", "random"}
+
+
+def test_random_keys_are_hardly_ever_taken_for_names():
+    draw = np.random.default_rng(6)
+    letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
+    keys = ["".join(draw.choice(letters, n)) for n in (20, 32, 40) for _ in range(300)]  # made up
+    missed = [k for k in keys if not any(kind == "random" for kind, _, _ in secrets.find_secrets(f"user=mary.ann {k}"))]
+    assert len(missed) < 0.03 * len(keys)
+
+
 def test_linking_against_all_pairs():
     draw = np.random.default_rng(4)
     for _ in range(200):
@@ -126,6 +146,18 @@ def test_benchmark_copies(spark):
     assert decontamination.benchmark_copies(docs, table.where("false")).count() == 0
 
 
+def test_edited_copies_are_found_in_a_corpus_of_any_size(spark):
+    """A lower chance acts like more words around: here about 10 ** 13 of them."""
+    items = [prose(3000 + k, 16 + k % 40) for k in range(200)]
+    table = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    docs = documents(spark, [(k, f"{prose(k, 60)} {changed(item, 4)} {prose(900 + k, 60)}") for k, item in enumerate(items)])
+    words = sum(len(r.text.split()) for r in docs.collect())
+    right = {(k, k) for k, item in enumerate(items) if len(item.split()) // 4 * 1.5 <= 0.4 * len(item.split())}
+    for chance in (1.0, words / 1e13):
+        found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_copies(docs, table, chance=chance).collect()}
+        assert len(found & right) >= 0.9 * len(right) and len(found - {(k, k) for k in range(200)}) == 0
+
+
 def test_long_quotes_from_longer_items(spark):
     # few different words, so that no run of them is rare by itself
     item = prose(60, 200, 12).split()
