@@ -59,7 +59,8 @@ def mixing_plan(docs: DataFrame, weights: DataFrame, id_col: str, source_col: st
 
     Each document is taken ``whole`` times, and once more if its place is at
     most ``cut``. The words taken differ from the target by no more than half a
-    document. ``weights`` has a row ``source``, ``weight`` per source; null is a
+    document, if ids are unique; rows with equal or null ids are drawn together.
+    ``weights`` has a row ``source``, ``weight`` per source; null is a
     source like any other. Null sizes count as 0.
     """
     spark = docs.sparkSession
