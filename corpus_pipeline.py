@@ -66,10 +66,14 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its target share of the words."""
-    sized = docs.select("doc_id", "source", mixture.word_count(F.col("text")).alias("size"))
-    plan = mixture.mixing_plan(sized, mixture.repeating_weights(docs, "source", (5, 2, 1)), "doc_id", "source", "size")
-    taken = mixture.with_copies(docs, plan, "doc_id", "source")
+    """Repeat or leave out documents so that each source has its target share of the words.
+
+    Every row is drawn by itself, whether its id is repeated or null.
+    """
+    rows = _numbered(spark, docs)
+    sized = rows.select("_row", "source", mixture.word_count(F.col("text")).alias("size"))
+    plan = mixture.mixing_plan(sized, mixture.repeating_weights(docs, "source", (5, 2, 1)), "_row", "source", "size")
+    taken = mixture.with_copies(rows, plan, "_row", "source")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1))))).where(
         "copies > 0").select(*docs.columns)
 
