@@ -78,6 +78,16 @@ def template_places(words: bytes, template: Template) -> list[tuple[int, int]]:
     return [m.span() for m in template.automaton.finditer(words)]
 
 
+def word_numbers(words: bytes, places: list[tuple[int, int]]) -> list[int]:
+    """Number of the first word of each place, counted along with the places."""
+    numbers, counted, n = [], 0, 0
+    for start, _ in places:
+        n += words.count(b" ", counted, start)
+        counted = start
+        numbers.append(n)
+    return numbers
+
+
 def scan_licenses(text: str | None, phrases: list[Template], notices: list[Template]) -> dict:
     """Number of words, the places and labels of phrases, and the labels of notices.
 
@@ -93,7 +103,7 @@ def scan_licenses(text: str | None, phrases: list[Template], notices: list[Templ
                 out[labels].add(template.label)
                 fixed = max(fixed, template.fixed)
                 if group is phrases:
-                    out["places"] += [words.count(b" ", 0, start) for start, _ in found]
+                    out["places"] += word_numbers(words, found)
     out["places"].sort()
     out |= {k: sorted(out[k]) for k in ("phrase_labels", "notice_labels")}
     return out | {"score": fixed / (fixed + 3)}

@@ -82,6 +82,12 @@ def test_secret_spans_of_rows(spark):
     assert got == {1: "", 2: "", 3: f"access:200000:{200000 + len(KEY)}"}
 
 
+def test_phrases_repeated_in_a_very_long_text():
+    compiled = [licenses.compile_template(*t) for t in licenses.PHRASES.items()]
+    found = licenses.scan_licenses("cc by nc, " * 300_000, compiled, [])
+    assert found["n_words"] == 900_000 and found["places"] == list(range(0, 900_000, 3))
+
+
 def test_license_phrases_and_templates(spark):
     texts = ["Under the MIT-License. under the mit license", "Licensed under the Apache License, Version 2.0 (the \"License\")",
              "CC BY-NC 4.0", "under the terms of the GNU General Public License, version 3", "under the GNU Public License version 3",
