@@ -5,29 +5,35 @@ optional, and ``{{n}}`` stands for up to n words that may be replaced, such as a
 name or a year. Templates are compiled to automata over words; a text matches
 where all mandatory words stand exactly and in order. Words are compared in
 lower case, without punctuation.
+
+The folder ``license_texts`` holds the whole wording of common licences, one
+template per label. A text that adds, drops or changes a condition is refused
+there, though it may still get the label of its opening grant.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from importlib import resources
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# labels and templates of common notices and of the phrases that name a licence
+# labels and templates of the phrases that name a licence, and of short notices and opening grants
 PHRASES = {
     "mit": "under the MIT license",
     "apache-2": "Apache license version 2",
     "cc-by-nc": "CC BY NC",
 }
 NOTICES = {
-    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of {{6}} "
-                "[[and associated documentation files]] (the \"{{3}}\"), to deal in [[the]] {{3}} without restriction",
+    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of {{6}} "
+                 "[[and associated documentation files]] (the \"{{3}}\"), to deal in [[the]] {{3}} without restriction",
     "apache-2-notice": "Licensed under the Apache License, Version 2.0 [[(the \"License\")]]",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-           "[[provided that the following conditions are met]]",
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                 "[[provided that the following conditions are met]]",
+    "mpl-2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "gpl": "under the [[terms of the]] GNU [[Lesser]] [[Affero]] General Public License [[as published by {{6}}]], "
            "[[either]] version {{1}}",
     "cc-by": "[[Creative Commons]] CC BY [[NC]] [[SA]] [[ND]] 4.0",
@@ -37,6 +43,14 @@ NOTICES = {
 
 _KEEP = bytes(b if chr(b).isalnum() and b < 128 or b >= 128 else 32 for b in range(256)).lower()
 
+_SIGNS = re.compile("|".join("“”„‘’–—•…©\u00a0").encode())
+
+
+def license_texts() -> dict[str, str]:
+    """Label and template of every licence whose whole wording is known."""
+    files = resources.files(__package__).joinpath("license_texts").iterdir()
+    return {f.name[:-4]: f.read_text("utf-8") for f in sorted(files, key=lambda f: f.name) if f.name.endswith(".txt")}
+
 
 def normal_words(text: str) -> bytes:
     """The text's words in lower case (A-Z), each followed by one space."""
@@ -44,6 +58,11 @@ def normal_words(text: str) -> bytes:
     return b" ".join(words) + b" " if words else b""
 
 
+def without_signs(words: bytes) -> bytes:
+    """``words`` without typographic quotes, dashes and bullets, which are no part of a licence's wording."""
+    return b" ".join(_SIGNS.sub(b" ", words).split()) + b" " if _SIGNS.search(words) else words
+
+
 @dataclass(frozen=True)
 class Template:
     """A compiled template: an automaton over words, and the mandatory words that a text must have at all."""
@@ -97,9 +116,9 @@ def scan_licenses(text: str | None, phrases: list[Template], notices: list[Templ
     words = normal_words(text) if text else b""
     out = {"n_words": words.count(b" "), "places": [], "phrase_labels": set(), "notice_labels": set()}
     fixed = 0
-    for group, labels in ((phrases, "phrase_labels"), (notices, "notice_labels")):
+    for group, labels, within in ((phrases, "phrase_labels", words), (notices, "notice_labels", without_signs(words))):
         for template in group:
-            if found := template_places(words, template):
+            if found := template_places(within, template):
                 out[labels].add(template.label)
                 fixed = max(fixed, template.fixed)
                 if group is phrases:
@@ -109,8 +128,12 @@ def scan_licenses(text: str | None, phrases: list[Template], notices: list[Templ
     return out | {"score": fixed / (fixed + 3)}
 
 
-def license_matches(text: Column, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> Column:
-    """Struct of what :func:`scan_licenses` finds in a text: ``places`` are the phrases' first words, from 0."""
+def license_matches(text: Column, phrases: dict[str, str] = PHRASES, notices: dict[str, str] | None = None) -> Column:
+    """Struct of what :func:`scan_licenses` finds in a text: ``places`` are the phrases' first words, from 0.
+
+    ``notices`` are the short notices and all whole licence texts unless given.
+    """
+    notices = NOTICES | license_texts() if notices is None else notices
     compiled = [[compile_template(*t) for t in group.items()] for group in (phrases, notices)]
 
     @F.pandas_udf("n_words long, places array<long>, phrase_labels array<string>, notice_labels array<string>, score double")

@@ -102,6 +102,38 @@ def test_license_phrases_and_templates(spark):
     assert all(0 <= got[k].score < 1 for k in got) and got[8].score == 0
 
 
+def filled(markup):
+    """A licence text made from its template: options dropped, replaceable regions named."""
+    return re.sub(r"\{\{\d+\}\}", "Jane Doe", re.sub(r"\[\[.*?\]\]", "", markup))
+
+
+def test_whole_licence_texts():
+    templates = licenses.license_texts()
+    compiled = [licenses.compile_template(*t) for t in templates.items()]
+    labels = lambda text: licenses.scan_licenses(text, [], compiled)["notice_labels"]
+    assert {"mit-text", "bsd-2-text", "bsd-3-text", "isc-text", "zlib-text", "apache-2-text", "mpl-2-text"} <= set(templates)
+    draw = np.random.default_rng(8)
+    for label, markup in templates.items():
+        text = filled(markup)
+        assert labels(f"Copyright 2020 Jane Doe\n\n{text}\n\nint main() {{}}") == [label]
+        assert labels(re.sub(r"(?m)^", " * ", text).replace('"', "“")) == [label]
+        assert labels(re.sub(r"\[\[|\]\]", "", re.sub(r"\{\{\d+\}\}", "", markup))) == [label]
+        words = text.split(" ")
+        for at in draw.integers(1, len(words), 20).tolist():
+            if "Doe" not in " ".join(words[max(0, at - 2):at + 2]):  # within a name any word may stand
+                assert labels(" ".join([*words[:at], "never", *words[at:]])) == []
+
+
+def test_changed_conditions_leave_only_the_grant(spark):
+    mit = filled(licenses.license_texts()["mit-text"])
+    texts = [mit, mit.replace("and/or sell copies", "but not sell copies"),
+             mit.replace("THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil.\nTHE SOFTWARE IS PROVIDED")]
+    got = {r.doc_id: r.m for r in documents(spark, list(enumerate(texts))).select(
+        "doc_id", licenses.license_matches(F.col("text")).alias("m")).collect()}
+    assert [got[k].notice_labels for k in range(3)] == [["mit-grant", "mit-text"], ["mit-grant"], ["mit-grant"]]
+    assert got[0].score > 0.95 > got[1].score
+
+
 def test_template_automaton():
     t = licenses.compile_template("x", "grant {{2}} use [[and copy]] freely")
     accepts = lambda s: bool(licenses.template_places(licenses.normal_words(s), t))
