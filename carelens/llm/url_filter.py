@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelens.config import run_id, work_dir
 from carelens.llm.components import star_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -117,14 +118,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     A null or malformed address has no alias and is allowed. Redirect targets
     count as aliases even where they are no pages themselves.
     """
-    url = F.col("url")
-    pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    judged = with_rule(pages.select("id", "url", url_host(url).alias("host"), url_path(url).alias("path")), rules)
-    judged = judged.withColumn("key", alias_key(url))
+    spark = pages.sparkSession
+    root = work_dir(spark, "urls", run_id())
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
-    target = pages.select("url", F.explode(linked_urls(url, F.col("html"))).alias("to"))
-    links = target.select(alias_key(url).alias("src"), alias_key(F.col("to")).alias("dst"), "to").where(
-        "src is not null and dst is not null and src != dst")
+    url = F.col("url")
+    # the only pass over the pages' HTML
+    parts = store(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")).select(
+        "id", url_host(url).alias("host"), url_path(url).alias("path"), alias_key(url).alias("key"),
+        linked_urls(url, F.col("html")).alias("linked")), "parts")
+    # stored by itself, so that Spark can split the join for a host with very many pages
+    judged = store(with_rule(parts.drop("linked"), rules), "judged")
+
+    links = parts.select(F.col("key").alias("src"), F.explode("linked").alias("to")).select(
+        "src", alias_key(F.col("to")).alias("dst"), "to").where("src is not null and dst is not null and src != dst")
     groups = star_components(links.select("src", "dst"))
     named = with_rule(links.select(F.col("dst").alias("key"), url_host(F.col("to")).alias("host"),
                                    url_path(F.col("to")).alias("path")).distinct(), rules)
