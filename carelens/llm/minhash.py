@@ -132,7 +132,7 @@ def _promising(members: DataFrame, percent: int, schema: T.StructType) -> DataFr
             found_i.append(np.full(len(near), i)), found_j.append(near)
         return _joined(schema, left, right, same, np.concatenate(found_i), np.concatenate(found_j))
 
-    return block_pairs(members, "band", ["id", "component", "sketch"], score, schema)
+    return block_pairs(members, "band", ["id", "component", "sketch"], score, schema, joined="component")
 
 
 def linked_sets(a: list[np.ndarray], b: list[np.ndarray], wanted: np.ndarray, percent: int) -> np.ndarray:
@@ -185,7 +185,7 @@ def _links_within(groups: DataFrame, texts: DataFrame, words: int, percent: int,
         i, j = np.nonzero(linked_sets(a, b, np.triu(apart, 1) if same else apart, percent))
         return _joined(schema, left, right, same, i, j)
 
-    return block_pairs(sets, "group", ["id", "component", "runs"], score, schema, block=512)
+    return block_pairs(sets, "group", ["id", "component", "runs"], score, schema, block=512, joined="component")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,

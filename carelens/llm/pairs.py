@@ -31,19 +31,36 @@ def local_roots(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 def block_pairs(members: DataFrame, key: str, columns: list[str],
                 score: Callable[[int, Columns, Columns, bool], Columns], schema: T.StructType,
-                block: int = BLOCK) -> DataFrame:
+                block: int = BLOCK, joined: str | None = None) -> DataFrame:
     """Rows that ``score`` makes from every two blocks of rows with equal ``key``.
 
     Rows of a bucket are dealt into blocks of about ``block`` rows, and every
     two blocks meet in a group of their own. ``score`` gets the key, the columns
     of two blocks and whether they are one and the same; it returns the columns
     of ``schema``. ``columns`` starts with the id; a block is ordered by it.
+
+    Rows with equal ``joined`` need not meet. In a bucket of several blocks, the
+    largest set of such rows then has blocks of its own, which meet the other
+    rows' blocks only.
     """
     ident = columns[0]
-    sizes = members.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks")).where("_blocks > 1")
-    dealt = members.select(key, *columns).join(sizes, key, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
-    own = F.pmod(F.hash(ident), F.col("_blocks"))
-    dealt = dealt.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    blocks = lambda n: F.ceil(n / block).cast("int")
+    if joined:
+        of_set = members.groupBy(key, joined).agg(F.count(F.lit(1)).alias("_n"))
+        sizes = of_set.groupBy(key).agg(F.sum("_n").alias("_all"), F.max(F.struct("_n", joined)).alias("_most")).where(
+            F.col("_all") > block)
+        sizes = sizes.select(key, blocks(F.col("_all") - F.col("_most._n")).alias("_blocks"), blocks(F.col("_most._n")).alias("_more"),
+                             F.col(f"_most.{joined}").alias("_largest"))
+        large = F.coalesce(F.col(joined) == F.col("_largest"), F.lit(False))
+    else:
+        sizes = members.groupBy(key).agg(blocks(F.count(F.lit(1))).alias("_blocks"), F.lit(0).alias("_more")).where("_blocks > 1")
+        large = F.lit(False)
+    dealt = members.select(*dict.fromkeys([key, *columns, *([joined] if joined else [])])).join(sizes, key, "left").withColumns(
+        {"_blocks": F.coalesce("_blocks", F.lit(1)), "_more": F.coalesce("_more", F.lit(0)), "_large": large})
+    own = F.when(F.col("_large"), F.col("_blocks") + F.pmod(F.hash(ident), F.col("_more"))).otherwise(
+        F.pmod(F.hash(ident), F.col("_blocks")))
+    met = F.when(F.col("_large"), F.col("_blocks")).otherwise(F.col("_blocks") + F.col("_more"))
+    dealt = dealt.withColumn("_own", own).where(met > 0).withColumn("_other", F.explode(F.sequence(F.lit(0), met - 1)))
     dealt = dealt.select(key, *columns, "_own", F.least("_own", "_other").alias("_i"),
                          F.greatest("_own", "_other").alias("_j"))
     group = [key, "_i", "_j"]

@@ -1,4 +1,5 @@
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from builders import changed, documents, prose
 
 from carelens.llm import minhash, vectors
 from carelens.llm.components import star_components
+from carelens.llm.pairs import block_pairs
 from carelens.llm.words import chunks, shingle_sets, word_hashes
 
 
@@ -85,6 +87,27 @@ def test_linked_sets_equals_set_arithmetic():
     assert (minhash.linked_sets(sets, sets, every, 80) == np.array(want)).all()
 
 
+def test_blocks_spare_rows_that_are_joined_already(spark):
+    # bucket 1: a large joined group and three strays; 2: two joined groups; 3: few rows; 4: one joined group alone
+    rows = [(1, k, 0 if k < 2000 else k) for k in range(2003)] + [(2, 3000 + k, k % 2) for k in range(250)]
+    rows += [(3, 4000 + k, k // 2) for k in range(6)] + [(4, 5000 + k, 7) for k in range(500)]
+    schema = spark.createDataFrame([], "a long, b long, met long").schema
+
+    def score(_, left, right, same):
+        apart = left["joined"][:, None] != right["joined"][None, :]
+        i, j = np.nonzero(np.triu(apart, 1) if same else apart)
+        met = np.zeros(len(i) + 1, int)
+        met[-1] = len(left["id"]) + (0 if same else len(right["id"]))
+        return {"a": np.append(left["id"][i], -1), "b": np.append(right["id"][j], -1), "met": met}
+
+    found = block_pairs(spark.createDataFrame(rows, "key long, id long, joined long"), "key", ["id", "joined"], score, schema,
+                        block=100, joined="joined").collect()
+    pairs = sorted(tuple(sorted((r.a, r.b))) for r in found if r.a >= 0)
+    assert pairs == sorted((a, b) for (k, a, x), (q, b, y) in combinations(rows, 2) if k == q and x != y)
+    # the 20 blocks of the large group are read once each
+    assert sum(r.met for r in found) < 2003 + 20 * 3 + 250 * 4 + 20
+
+
 def test_star_components(spark):
     edges = [(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 50), (60, 60), (70, 70), (90, 80), (85, 90)] + [(None, 3)]
     got = {r.node: r.component for r in star_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
