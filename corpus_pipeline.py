@@ -7,7 +7,7 @@ items). ``run`` stores every step's result in the shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.config import run_id, work_dir
@@ -15,22 +15,29 @@ from carelens.llm import decontamination, minhash, mixture, queries, sharding
 from carelens.sources.tables import table_path
 
 
+def _file_numbers_differ(docs: DataFrame, number: Column) -> bool:
+    """Whether ``docs`` is a stored table whose files each have a ``number`` of their own."""
+    plan = docs._jdf.queryExecution().analyzed()
+    if plan.children().nonEmpty() or plan.metadataOutput().isEmpty():
+        return False
+    files = docs.select(F.col("_metadata.file_path").alias("file"), number.alias("number"))
+    return files.distinct().groupBy("number").count().where("count > 1").isEmpty()
+
+
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with ``_row``, a number that no other row has and that stays the same at every read.
 
-    It is made of a row's file and its place there. Documents that aren't just a
-    stored table are stored first.
+    It is made of the number that Spark writes into the name of a row's file and
+    of the row's place there. A table of one file needs no such name. Documents
+    without such numbers are stored first.
     """
-    if not docs.inputFiles() or docs._jdf.queryExecution().analyzed().children().nonEmpty():
+    task = F.regexp_extract("_metadata.file_path", r"/part-(\d{1,6})-[^/]*$", 1)
+    number = F.when(task != "", task.cast("long")).otherwise(F.lit(0))
+    if not _file_numbers_differ(docs, number):
         path = work_dir(spark, "numbered", run_id())
-        docs.write.parquet(path)
+        docs.write.option("maxRecordsPerFile", 0).parquet(path)
         docs = spark.read.schema(docs.schema).parquet(path)
-    file = F.col("_metadata.file_path").alias("_file")
-    names = sorted(r[0] for r in docs.select(file).distinct().collect())
-    files = spark.createDataFrame(list(enumerate(names)), "_file_no long, _file string")
-    placed = docs.select("*", file, F.col("_metadata.row_index").alias("_at"))
-    return placed.join(F.broadcast(files), "_file").select(
-        *docs.columns, (F.shiftleft("_file_no", 40) + F.col("_at")).alias("_row"))
+    return docs.select("*", (F.shiftleft(number, 40) + F.col("_metadata.row_index")).alias("_row"))
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
