@@ -16,6 +16,7 @@ from carelens.config import run_id, work_dir
 from carelens.llm.components import star_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SPREAD = 16  # parts that the pages of one host are dealt into when they meet its rules
 TRACKING = r"(?:utm_[^=&]*|gclid|fbclid|ref)(?:=[^&]*)?"
 
 
@@ -103,10 +104,12 @@ def with_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
         F.length(rule).alias("n"), (F.col("action") == "allow").alias("allow"), F.col("path"), rule.alias("rule"),
         F.col("action")).alias("r"))
     fitting = hosts.join(listed, "_suffix").groupBy("_host").agg(F.collect_set("r").alias("_rules"))
-    joined = rows.join(fitting, rows["host"] == fitting["_host"], "left")
+    fitting = fitting.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    joined = rows.withColumn("_own", F.pmod(F.hash(*rows.columns), F.lit(SPREAD))).join(
+        fitting, (F.col("host") == F.col("_host")) & (F.col("_own") == F.col("_part")), "left")
     best = F.array_max(F.filter("_rules", lambda r: F.col("path").startswith(r["path"])))
     return joined.withColumn("_best", best).withColumn("rule", F.col("_best.rule")).withColumn(
-        "action", F.col("_best.action")).drop("_host", "_rules", "_best")
+        "action", F.col("_best.action")).drop("_host", "_rules", "_best", "_own", "_part")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -130,7 +133,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     parts = store(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")).select(
         "id", url_host(url).alias("host"), url_path(url).alias("path"), alias_key(url).alias("key"),
         linked_urls(url, F.col("html")).alias("linked")), "parts")
-    # stored by itself, so that Spark can split the join for a host with very many pages
     judged = store(with_rule(parts.drop("linked"), rules), "judged")
 
     links = parts.select(F.col("key").alias("src"), F.explode("linked").alias("to")).select(
