@@ -9,8 +9,8 @@
 * :func:`record_linkage_weights` estimates Fellegi-Sunter agreement weights
   for the identifying fields.
 
-The exact tiers join each patient to one aggregated row per key (least key and
-number of candidates), so a popular birth date or a placeholder MRN never
+The exact tiers join each patient to one aggregated row per key (least and
+greatest billing key), so a popular birth date or a placeholder MRN never
 produces candidate pairs. The fuzzy tier runs only for patients the exact
 tiers leave open, through the segment filter of
 :func:`carelens.operators.text.edit_candidates`. No SSN reaches any output.
@@ -36,21 +36,35 @@ D = decimal.Decimal
 # Tiers in order: (method, confidence). The fuzzy tier allows this many edits.
 TIERS = [("Exact_MRN", D("1.00")), ("DOB_Name", D("0.80")), ("SSN", D("0.80")), ("Fuzzy_Match", D("0.50"))]
 FUZZY_EDITS = 2
+TASK_ROWS = 200_000  # patient records that a task matches at a time, about
 
 
 def _full_name(first, last):
     return R.norm_name(F.concat(R.col(first), F.lit(" "), R.col(last)))
 
 
-def _exact_tier(patients: DataFrame, billing: DataFrame, p_keys, b_keys, tier: int) -> DataFrame:
-    b = billing.select(*[c.alias(f"_k{i}") for i, c in enumerate(b_keys)], "patient_key")
+def _exact_tier(patients: DataFrame, billing: DataFrame, p_keys, b_keys, tier: int, parts: int) -> DataFrame:
+    """Patients with the least and greatest billing key that agree in the given fields."""
     names = [f"_k{i}" for i in range(len(b_keys))]
-    for n in names:
-        b = b.where(F.col(n).isNotNull())
-    agg = b.groupBy(*names).agg(F.min("patient_key").alias(f"key{tier}"),
-                                F.count_distinct("patient_key").alias(f"n{tier}"))
-    p = patients.select("patient_id", *[c.alias(f"_k{i}") for i, c in enumerate(p_keys)])
-    return p.join(agg, names, "inner").select("patient_id", f"key{tier}", f"n{tier}")
+    p, b = (rows.select(ident, *[c.alias(n) for c, n in zip(keys, names)]).dropna(subset=names).repartition(parts, *names)
+            for rows, ident, keys in ((patients, "patient_id", p_keys), (billing, "patient_key", b_keys)))
+    keys = b.groupBy(*names).agg(F.min("patient_key").alias("first_key"), F.max("patient_key").alias("last_key"))
+    return p.join(keys, names, "inner").select("patient_id", F.lit(tier).alias("tier"), "first_key", "last_key")
+
+
+def _fuzzy_tier(open_p: DataFrame, billing: DataFrame, max_edits: int, parts: int) -> DataFrame:
+    """Birth dates and names of open patients with the least and greatest billing key of a similar name.
+
+    Every distinct name of a birth date is compared once, however many records bear it. The few open names
+    are the side that is cut at every shifted position; a billing name gives only its own segments.
+    """
+    names = open_p.select("dob", "_full", F.struct("dob", "_full").alias("person")).distinct()
+    billed = (billing.where(F.col("dob").isNotNull() & F.col("_full").isNotNull())
+              .join(open_p.select("dob").distinct(), "dob", "left_semi").repartition(parts, "dob", "_full").groupBy("dob", "_full")
+              .agg(F.struct(F.min("patient_key").alias("first"), F.max("patient_key").alias("last")).alias("keys")))
+    pairs = edit_candidates(billed, names, "keys", "person", "_full", "_full", max_edits, ["dob"])
+    return (pairs.groupBy("person").agg(F.min("keys.first").alias("first_key"), F.max("keys.last").alias("last_key"))
+            .select("person.*", F.lit(len(TIERS)).alias("tier"), "first_key", "last_key"))
 
 
 def resolve(patient: DataFrame, dim_patient: DataFrame, max_edits: int = FUZZY_EDITS) -> DataFrame:
@@ -58,30 +72,31 @@ def resolve(patient: DataFrame, dim_patient: DataFrame, max_edits: int = FUZZY_E
                        _full_name("first_name", "last_name").alias("_full"))
     b = dim_patient.select("patient_key", "patient_number", "dob", "ssn", R.norm_name("last_name").alias("_last"),
                            _full_name("first_name", "last_name").alias("_full"))
-    t1 = _exact_tier(p, b, [F.col("mrn")], [F.col("patient_number")], 1)
-    t2 = _exact_tier(p, b, [F.col("dob"), F.col("_last")], [F.col("dob"), F.col("_last")], 2)
-    t3 = _exact_tier(p, b, [F.col("ssn")], [F.col("ssn")], 3)
-    resolved = t1.select("patient_id").unionByName(t2.select("patient_id")).unionByName(t3.select("patient_id"))
-    open_p = p.join(resolved, "patient_id", "left_anti").where(F.col("dob").isNotNull() & F.col("_full").isNotNull())
-    b4 = b.where(F.col("dob").isNotNull() & F.col("_full").isNotNull()).join(
-        open_p.select("dob").distinct(), "dob", "left_semi")
-    pairs = edit_candidates(open_p, b4, "patient_id", "patient_key", "_full", "_full", max_edits, ["dob"])
-    t4 = pairs.groupBy("patient_id").agg(F.min("patient_key").alias("key4"),
-                                         F.count_distinct("patient_key").alias("n4"))
-    j = (p.select("patient_id").join(t1, "patient_id", "left").join(t2, "patient_id", "left")
-         .join(t3, "patient_id", "left").join(t4, "patient_id", "left"))
-    key, method, conf, n = None, None, None, None
-    for i, (name, c) in enumerate(TIERS, start=1):
-        hit = F.col(f"key{i}").isNotNull()
-        if key is None:
-            key, method = F.when(hit, F.col(f"key{i}")), F.when(hit, F.lit(name))
-            conf, n = F.when(hit, F.lit(c)), F.when(hit, F.col(f"n{i}"))
-        else:
-            key, method = key.when(hit, F.col(f"key{i}")), method.when(hit, F.lit(name))
-            conf, n = conf.when(hit, F.lit(c)), n.when(hit, F.col(f"n{i}"))
-    out = j.select("patient_id", key.alias("billing_patient_key"), method.otherwise("Exception").alias("match_method"),
+    # the number of parts follows the number of records, so that a task's memory doesn't
+    parts = (patient.count() + dim_patient.count()) // TASK_ROWS + 1
+    t1 = _exact_tier(p, b, [F.col("mrn")], [F.col("patient_number")], 1, parts)
+    t2 = _exact_tier(p, b, [F.col("dob"), F.col("_last")], [F.col("dob"), F.col("_last")], 2, parts)
+    t3 = _exact_tier(p, b, [F.col("ssn")], [F.col("ssn")], 3, parts)
+    # one row per patient before the patients are joined, so that no task sorts every tier at once
+    hits = t1.unionByName(t2).unionByName(t3).repartition(parts, "patient_id").groupBy("patient_id").agg(*[
+        f(F.when(F.col("tier") == i, F.col(key))).alias(f"{key}{i}")
+        for i in (1, 2, 3) for f, key in ((F.min, "first_key"), (F.max, "last_key"))])
+    best = F.coalesce(*[F.when(F.col(f"first_key{i}").isNotNull(), F.struct(
+        F.lit(i).alias("tier"), F.col(f"first_key{i}").alias("first_key"), F.col(f"last_key{i}").alias("last_key")))
+        for i in (1, 2, 3)])
+    exact = p.select("patient_id", "dob", "_full").repartition(parts, "patient_id").join(
+        hits.select("patient_id", best.alias("_best")), "patient_id", "left")
+    exact = materialize(exact.select("patient_id", "dob", "_full", "_best.*"), "exact_identities")
+    is_open = F.col("tier").isNull() & F.col("dob").isNotNull() & F.col("_full").isNotNull()
+    open_p = exact.where(is_open).select("patient_id", "dob", "_full")
+    fuzzy = open_p.join(_fuzzy_tier(open_p, b, max_edits, parts), ["dob", "_full"], "left")
+    j = exact.where(~is_open).unionByName(fuzzy)
+    method, conf = (F.coalesce(*[F.when(F.col("tier") == i, F.lit(t[n])) for i, t in enumerate(TIERS, start=1)])
+                    for n in (0, 1))
+    out = j.select("patient_id", F.col("first_key").alias("billing_patient_key"),
+                   F.coalesce(method, F.lit("Exception")).alias("match_method"),
                    conf.cast("decimal(3,2)").alias("match_confidence"),
-                   F.when(n > 1, 1).otherwise(0).cast("int").alias("multiple"))
+                   F.when(F.col("last_key") > F.col("first_key"), 1).otherwise(0).cast("int").alias("multiple"))
     flagged = F.col("match_method").isin("Fuzzy_Match", "Exception") | (F.col("multiple") == 1)
     return out.select("*", flagged.cast("int").alias("flagged"))
 

@@ -1,8 +1,9 @@
 import math
 
 import pytest
-from builder import dec, write_tables
+from builder import d, dec, write_tables
 from conftest import ODD, SF, assert_same, duck_for
+from pyspark.sql import functions as F
 
 from carelens.plans import identity as I
 from carelens.plans.sql import load
@@ -14,6 +15,46 @@ def test_resolution_matches_reference_sql(spark, tmp_path, folder):
                 load("resolve_patient_identity"))
 
 
+@pytest.fixture(scope="module")
+def namesakes(spark, tmp_path_factory):
+    """Made-up people, most of them born on one day, with repeated, similar and missing names and numbers."""
+    names = ["Hale", "Hall", "Halle", "Holm", "Hume", "Haleigh", None]
+
+    def person(k: int, side: str) -> dict:
+        last = names[k % 7]
+        return {"first_name": "Ann" if k % 3 else "Anna", "last_name": last if last in ("Hume", None) else last + side,
+                "dob": None if k % 11 == 0 else d("1900-01-01") if k % 5 else d("1980-06-01"),
+                "ssn": f"made-up {k}" if k % 13 == 0 else None}
+
+    return write_tables(
+        spark, tmp_path_factory.mktemp("namesakes"),
+        patient=[{"patient_id": k, "mrn": f"M{k % 150}" if k % 4 == 0 else None, **person(k, "")} for k in range(400)],
+        dim_patient=[{"patient_key": 1000 + k, "patient_number": f"M{k}" if k % 3 == 0 else None, **person(k, "s")}
+                     for k in range(300)])
+
+
+@pytest.mark.parametrize("task_rows", [50, 200_000])
+def test_namesakes_match_reference_sql(spark, namesakes, tmp_path, monkeypatch, task_rows):
+    monkeypatch.setattr(I, "TASK_ROWS", task_rows)
+    got = I.resolve_patient_identity(spark, namesakes, output_dir=str(tmp_path / "r"))
+    assert {r[0] for r in got.select("match_method").distinct().collect()} == {
+        "Exact_MRN", "DOB_Name", "SSN", "Fuzzy_Match", "Exception"}
+    assert_same(got, duck_for(namesakes), load("resolve_patient_identity"))
+
+
+def test_a_task_matches_no_more_patients_when_there_are_more(spark, namesakes, monkeypatch):
+    largest, store = [], I.materialize
+
+    def measured(rows, label):
+        largest.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return store(rows, label)
+
+    monkeypatch.setattr(I, "materialize", measured)
+    monkeypatch.setattr(I, "TASK_ROWS", 50)
+    I.resolve(*(spark.read.parquet(f"{namesakes}/{t}.parquet") for t in ("patient", "dim_patient")))
+    assert largest and max(largest) <= 2 * 50
+
+
 def _components(con):
     """Brute-force union-find over the same edges."""
     parent = {}
